@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.plans import analysis, cleaning, quality, refresh, reports, warehouse
+from wardline.plans import analysis, cleaning, forecast, modeling, quality, refresh, reports, warehouse
 from wardline.plans.inputs import CleanInputs
+from wardline.sources.tables import write_parquet
 from wardline.sources.workspace import dataset_folder
 
 
@@ -204,3 +205,39 @@ approx_distinct_patients = _analysis(analysis.approx_distinct_patients)
 def flagship(spark: SparkSession, input_dir: str) -> DataFrame:
     """The yearly KPI report, end to end from raw extracts."""
     return kpi_summary(spark, input_dir)
+
+
+# ------------------------------------------------------------------- models
+
+
+def _modeling(fn):
+    def run(spark: SparkSession, input_dir: str) -> DataFrame:
+        return fn(_inputs(spark, input_dir))
+
+    run.__name__ = fn.__name__
+    run.__doc__ = fn.__doc__
+    return run
+
+
+readmission_labels = _modeling(modeling.readmission_labels)
+readmission_rate = _modeling(modeling.readmission_rate)
+label_encoding_maps = _modeling(modeling.label_encoding_maps)
+readmission_split = _modeling(modeling.readmission_split)
+explanation_sample = _modeling(modeling.explanation_sample)
+readmission_smote_oversample = _modeling(modeling.readmission_smote_oversample)
+readmission_model_training = _modeling(modeling.readmission_model_training)
+readmission_threshold_sweep = _modeling(modeling.readmission_threshold_sweep)
+er_wait_model_training = _modeling(modeling.er_wait_model_training)
+risk_scoring = _modeling(modeling.risk_scoring)
+risk_explanations = _modeling(modeling.risk_explanations)
+readmission_contributions = _modeling(modeling.readmission_contributions)
+er_wait_contributions = _modeling(modeling.er_wait_contributions)
+feature_importance = _modeling(modeling.feature_importance)
+
+
+def wait_trend_line_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Trend forecasts of every median-wait series, written for the dashboard."""
+    out = forecast.trend_forecast(_inputs(spark, input_dir).wait_times)
+    path = dataset_folder(spark, input_dir, "forecast", "wait_trend_line")
+    write_parquet(out, path)
+    return spark.read.parquet(path)

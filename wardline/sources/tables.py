@@ -109,3 +109,20 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short tag that changes when any input path's files change (size or modification time)."""
+    import hashlib
+
+    parts = []
+    for path in paths:
+        fs, p = _hadoop_path(spark, path)
+        if not fs.exists(p):
+            parts.append(f"{path}:missing")
+            continue
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:12]
