@@ -114,14 +114,18 @@ def readmission_threshold_sweep(inputs: CleanInputs, trees: int = readmission.TR
     return metrics.threshold_sweep(scored, LABEL, "p", readmission.SWEEP_THRESHOLDS)
 
 
-def deployed_bundle(inputs: CleanInputs) -> readmission.Bundle:
-    """The saved readmission bundle for this input, fitting the logistic model when none exists."""
-    spark = inputs.spark
+def deployed_bundle_path(inputs: CleanInputs) -> str:
+    """Folder of the saved readmission bundle for this input, fitting the logistic model when none exists."""
     path = _model_dir(inputs, "readmission")
-    if not readmission.bundle_exists(spark, path):
+    if not readmission.bundle_exists(inputs.spark, path):
         train, _, codes = _train_test(inputs)
         readmission.fit_logistic(train, codes).save(path)
-    return readmission.Bundle.load(spark, path)
+    return path
+
+
+def deployed_bundle(inputs: CleanInputs) -> readmission.Bundle:
+    """The saved readmission bundle for this input."""
+    return readmission.Bundle.load(inputs.spark, deployed_bundle_path(inputs))
 
 
 def risk_scoring(inputs: CleanInputs) -> DataFrame:
