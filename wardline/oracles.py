@@ -1,3 +1,26 @@
-"""DuckDB statements that state what a query returns, used as independent checks."""
+"""Reference DuckDB statements of the queries whose result SQL can state, by query name."""
 
-ORACLE_SQL: dict[str, str] = {}
+from wardline.plans import cleaning, reports, warehouse
+
+ORACLE_SQL: dict[str, str] = {
+    "admissions_ingest": cleaning.CLEAN_ADMISSIONS_SQL,
+    "er_visits_ingest": cleaning.CLEAN_ER_VISITS_SQL,
+    "wait_times_ingest": cleaning.CLEAN_WAIT_TIMES_SQL,
+    "dim_date": warehouse.DIM_DATE_SQL,
+    "dim_patient": warehouse.DIM_PATIENT_SQL,
+    "dim_hospital": warehouse.DIM_HOSPITAL_SQL,
+    "dim_condition": warehouse.DIM_CONDITION_SQL,
+    "dim_region": warehouse.DIM_REGION_SQL,
+    "dim_procedure": warehouse.DIM_PROCEDURE_SQL,
+    "fact_admissions": warehouse.FACT_ADMISSIONS_SQL,
+    "fact_er_visits": warehouse.FACT_ER_VISITS_SQL,
+    "fact_provincial_wait_times": warehouse.FACT_PROVINCIAL_WAIT_TIMES_SQL,
+    "warehouse_row_counts": warehouse.DIMENSION_ROW_COUNTS_SQL,
+    "unmatched_foreign_keys": warehouse.UNMATCHED_FOREIGN_KEYS_SQL,
+    "shared_hospital_names": warehouse.SHARED_HOSPITAL_NAMES_SQL,
+    "kpi_summary": reports.YEARLY_KPI_SQL,
+    "er_performance_by_region": reports.ER_REGION_PERFORMANCE_SQL,
+    "billing_by_condition": reports.BILLING_BY_CONDITION_SQL,
+    "provincial_wait_trends": reports.PROVINCIAL_WAIT_TRENDS_SQL,
+    "patient_risk_profile": reports.PATIENT_RISK_PROFILE_SQL,
+}

@@ -17,6 +17,7 @@ from wardline.functions.dates import parse_date, parse_datetime_ntz
 from wardline.functions.exact import round_half_even
 from wardline.functions.text import canonical_label, clean_label, title_case, trim_space
 from wardline.operators.keys import number_by_integer_key
+from wardline.plans import sql_text as _q
 from wardline.sources.schemas import WAIT_TIMES_REQUIRED
 from wardline.sources.tables import read_raw, write_parquet
 
@@ -306,3 +307,96 @@ def ingest_wait_times(spark: SparkSession, input_dir: str, out_path: str) -> Ing
     """Read the sheet rows (failing with the list of missing columns), clean, write Parquet, count drops."""
     raw = read_raw(spark, input_dir, "wait_times", required=WAIT_TIMES_REQUIRED)
     return _ingest(spark, "wait_times", clean_wait_times(raw), wait_drop_counts(raw), out_path)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+
+_ADM_LABELS = ",\n    ".join(f"{_q.label(c)} AS {c}" for c in ["name", *ADMISSION_LABELS] if c != "blood_type")
+
+# Clean admissions over the raw ``admissions`` view.
+CLEAN_ADMISSIONS_SQL = f"""
+WITH typed AS (
+  SELECT source_row, age, doctor, hospital, room_number,
+    {_ADM_LABELS},
+    replace({_q.label('blood_type')}, 'Ab', 'AB') AS blood_type,
+    {_q.strict_date('date_of_admission')} AS date_of_admission,
+    {_q.strict_date('discharge_date')} AS discharge_date,
+    {_q.half_even('billing_amount', 2)} AS billing_amount
+  FROM admissions
+), derived AS (
+  SELECT *, CAST(date_diff('day', date_of_admission, discharge_date) AS INTEGER) AS length_of_stay_days,
+    CASE WHEN age IS NULL OR age < 0 THEN 'Unknown' WHEN age < 18 THEN '0-17' WHEN age < 35 THEN '18-34'
+         WHEN age < 55 THEN '35-54' WHEN age < 75 THEN '55-74' ELSE '75+' END AS age_group
+  FROM typed
+), kept AS (
+  SELECT * FROM derived
+  WHERE (length_of_stay_days IS NULL OR length_of_stay_days >= 0) AND (billing_amount IS NULL OR billing_amount >= 0)
+)
+SELECT CAST(row_number() OVER (ORDER BY source_row) AS BIGINT) AS admission_id, source_row, name, age, gender,
+  blood_type, medical_condition, date_of_admission, doctor, hospital, insurance_provider, billing_amount,
+  room_number, admission_type, discharge_date, medication, test_results, length_of_stay_days, age_group
+FROM kept
+"""
+
+_ER_LABELS = ",\n    ".join(f"{_q.label(c)} AS {c}" for c in ER_LABELS)
+
+# Clean ER visits over the raw ``er_visits`` view.
+CLEAN_ER_VISITS_SQL = f"""
+WITH parsed AS (
+  SELECT *, {_q.strict_datetime('visit_date')} AS visit_datetime FROM er_visits
+), typed AS (
+  SELECT source_row, visit_id, patient_id, hospital_id, hospital_name,
+    {_ER_LABELS},
+    visit_datetime,
+    nurse_to_patient_ratio AS nurse_patient_ratio, specialist_availability AS specialist_count,
+    facility_size_beds AS facility_beds,
+    CASE WHEN time_to_registration_min >= 0 THEN time_to_registration_min END AS time_to_registration_min,
+    CASE WHEN time_to_triage_min >= 0 THEN time_to_triage_min END AS time_to_triage_min,
+    CASE WHEN time_to_medical_professional_min >= 0 THEN time_to_medical_professional_min END AS time_to_doctor_min,
+    CASE WHEN total_wait_time_min >= 0 THEN total_wait_time_min END AS total_wait_time_min,
+    patient_satisfaction
+  FROM parsed WHERE visit_datetime IS NOT NULL
+)
+SELECT source_row, visit_id, patient_id, hospital_id, hospital_name, region, visit_datetime, day_of_week, season,
+  time_of_day, urgency_level, nurse_patient_ratio, specialist_count, facility_beds, time_to_registration_min,
+  time_to_triage_min, time_to_doctor_min, total_wait_time_min, patient_outcome, patient_satisfaction,
+  CAST(visit_datetime AS DATE) AS visit_date, CAST(year(visit_datetime) AS INTEGER) AS visit_year,
+  CAST(month(visit_datetime) AS INTEGER) AS visit_month, CAST(hour(visit_datetime) AS INTEGER) AS visit_hour,
+  CASE WHEN total_wait_time_min IS NULL THEN 'Unknown' WHEN total_wait_time_min <= 30 THEN 'Fast (<=30 min)'
+       WHEN total_wait_time_min <= 120 THEN 'Moderate (31-120 min)' WHEN total_wait_time_min <= 240 THEN 'Slow (121-240 min)'
+       ELSE 'Critical (>240 min)' END AS wait_time_category,
+  COALESCE(time_to_doctor_min <= CASE urgency_level WHEN 'Critical' THEN 0 WHEN 'High' THEN 15
+       WHEN 'Medium' THEN 30 WHEN 'Low' THEN 60 END, false) AS benchmark_met
+FROM typed
+"""
+
+# Clean provincial wait rows over the raw ``wait_times`` view.
+CLEAN_WAIT_TIMES_SQL = f"""
+WITH typed AS (
+  SELECT source_row,
+    {_q.label('reporting_level')} AS reporting_level,
+    {_q.label('province')} AS province,
+    {_q.title(f"COALESCE({_q.trim('region')}, 'Provincial')")} AS region,
+    {_q.label('indicator')} AS indicator0,
+    {_q.trim('metric')} AS metric0,
+    CASE WHEN regexp_full_match({_q.trim('data_year')}, '\\d{{4}}') THEN TRY_CAST({_q.trim('data_year')} AS INTEGER) END AS data_year,
+    {_q.trim('unit_of_measurement')} AS unit0,
+    CASE WHEN regexp_full_match({_q.trim('indicator_result')}, '[+-]?\\d+(\\.\\d+)?')
+         THEN TRY_CAST({_q.trim('indicator_result')} AS DOUBLE) END AS indicator_result
+  FROM wait_times
+), kept AS (
+  SELECT source_row, reporting_level, province, region,
+    CASE indicator0 WHEN 'Cabg' THEN 'CABG' WHEN 'Ct Scan' THEN 'CT Scan' WHEN 'Mri Scan' THEN 'MRI Scan' ELSE indicator0 END AS indicator,
+    CASE lower(metric0) WHEN '50th percentile' THEN '50th Percentile' WHEN '90th percentile' THEN '90th Percentile'
+         WHEN 'volume' THEN 'Volume' WHEN '% meeting benchmark' THEN '% Meeting Benchmark' ELSE metric0 END AS metric,
+    data_year,
+    CASE lower(unit0) WHEN 'days' THEN 'Days' WHEN 'number of cases' THEN 'Number of cases'
+         WHEN 'percent' THEN 'Percent' WHEN '%' THEN 'Percent' ELSE unit0 END AS unit_of_measurement,
+    indicator_result
+  FROM typed WHERE data_year IS NOT NULL
+)
+SELECT CAST(row_number() OVER (ORDER BY source_row) AS BIGINT) AS wait_time_id, source_row, reporting_level, province,
+  region, indicator, metric, data_year, unit_of_measurement, indicator_result
+FROM kept
+"""

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.exact import cents, percent, rounded_ratio
+from wardline.plans import sql_text as _q
+from wardline.plans.warehouse import _star_sql
 
 # Performance ratings on the unrounded mean total wait: (inclusive upper bound, label).
 RATING_BANDS = [(60, "Good"), (120, "Acceptable")]
@@ -201,3 +203,91 @@ def patient_risk_profile(fact_admissions: DataFrame, dim_patient: DataFrame) ->
         "avg_los_days",
         tier.alias("risk_tier"),
     ).orderBy(F.desc("pct_abnormal"), F.desc("total_patients"))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+_rr = _q.rounded_ratio
+
+
+def _cents(col: str) -> str:
+    return f"CAST({col} * 100 AS HUGEINT)"
+
+
+YEARLY_KPI_SQL = _star_sql(f"""
+SELECT CAST(d.year AS INTEGER) AS admission_year, CAST(count(*) AS BIGINT) AS total_admissions,
+  {_rr(f"sum({_cents('f.billing_amount')})", "count(f.billing_amount) * 100", 2, 12)} AS avg_billing_cad,
+  {_rr("sum(f.length_of_stay_days)", "count(f.length_of_stay_days)", 1, 6)} AS avg_los_days,
+  {_rr("count(*) FILTER (WHERE f.test_results = 'Normal') * 100", "count(*)", 1, 5)} AS pct_normal,
+  {_rr("count(*) FILTER (WHERE f.test_results = 'Abnormal') * 100", "count(*)", 1, 5)} AS pct_abnormal,
+  {_rr("count(*) FILTER (WHERE f.test_results = 'Inconclusive') * 100", "count(*)", 1, 5)} AS pct_inconclusive,
+  CAST(sum(f.billing_amount) AS DECIMAL(15,2)) AS total_billing_cad
+FROM fact_admissions f JOIN dim_date d ON d.date_id = f.admission_date_id
+GROUP BY d.year
+""")
+
+ER_REGION_PERFORMANCE_SQL = _star_sql(f"""
+SELECT r.region_name AS region, f.urgency_level, CAST(count(*) AS BIGINT) AS total_visits,
+  {_rr("sum(f.total_wait_time_min)", "count(f.total_wait_time_min)", 1, 10)} AS avg_total_wait_min,
+  {_rr("sum(f.time_to_doctor_min)", "count(f.time_to_doctor_min)", 1, 10)} AS avg_time_to_doctor_min,
+  CAST(count(*) FILTER (WHERE f.benchmark_met) AS BIGINT) AS visits_meeting_benchmark,
+  {_rr("count(*) FILTER (WHERE f.benchmark_met) * 100", "count(*)", 1, 5)} AS pct_benchmark_met,
+  min(f.total_wait_time_min) AS min_wait_min, max(f.total_wait_time_min) AS max_wait_min,
+  CASE WHEN count(f.total_wait_time_min) = 0 THEN 'Needs Improvement'
+       WHEN sum(f.total_wait_time_min) <= 60 * count(f.total_wait_time_min) THEN 'Good'
+       WHEN sum(f.total_wait_time_min) <= 120 * count(f.total_wait_time_min) THEN 'Acceptable'
+       ELSE 'Needs Improvement' END AS performance_rating
+FROM fact_er_visits f JOIN dim_region r ON r.region_id = f.region_id
+GROUP BY r.region_name, f.urgency_level
+""")
+
+BILLING_BY_CONDITION_SQL = _star_sql(f"""
+SELECT c.condition_name AS condition, f.admission_type, CAST(count(*) AS BIGINT) AS total_admissions,
+  {_rr(f"sum({_cents('f.billing_amount')})", "count(f.billing_amount) * 100", 2, 12)} AS avg_billing_cad,
+  CAST(min(f.billing_amount) AS DECIMAL(12,2)) AS min_billing_cad,
+  CAST(max(f.billing_amount) AS DECIMAL(12,2)) AS max_billing_cad,
+  CAST(sum(f.billing_amount) AS DECIMAL(15,2)) AS total_billing_cad,
+  {_rr("sum(f.length_of_stay_days)", "count(f.length_of_stay_days)", 1, 6)} AS avg_los_days,
+  CAST(rank() OVER (PARTITION BY f.admission_type
+       ORDER BY sum({_cents('f.billing_amount')}) / count(f.billing_amount) DESC NULLS LAST) AS INTEGER) AS billing_rank_within_type
+FROM fact_admissions f JOIN dim_condition c ON c.condition_id = f.condition_id
+GROUP BY c.condition_name, f.admission_type
+""")
+
+PROVINCIAL_WAIT_TRENDS_SQL = _star_sql(f"""
+, kept AS (
+  SELECT r.region_name AS province, p.procedure_name, f.data_year, f.indicator_result AS p50
+  FROM fact_provincial_wait_times f JOIN dim_region r ON r.region_id = f.region_id
+  JOIN dim_procedure p ON p.procedure_id = f.procedure_id
+  WHERE p.procedure_name IN ('Hip Replacement', 'Knee Replacement') AND f.metric = '50th Percentile'
+    AND r.region_name <> 'Canada'
+), lagged AS (
+  SELECT *, lag(p50) OVER (PARTITION BY province, procedure_name ORDER BY data_year) AS prior FROM kept
+)
+SELECT province, procedure_name, CAST(data_year AS INTEGER) AS data_year, CAST(p50 AS DECIMAL(10,2)) AS p50_wait_days,
+  CAST(prior AS DECIMAL(10,2)) AS prior_year_p50_wait_days, CAST(p50 - prior AS DECIMAL(10,2)) AS yoy_change_days,
+  {_rr(f"{_cents('(p50 - prior)')} * 100", _cents('prior'), 1, 6)} AS yoy_pct_change,
+  CASE WHEN p50 - prior IS NULL THEN 'Baseline Year' WHEN p50 - prior > 30 THEN 'Significant Increase'
+       WHEN p50 - prior < -30 THEN 'Significant Decrease' ELSE 'Stable' END AS trend_flag
+FROM lagged
+""").replace("\n)\n\n, kept AS", "\n), kept AS")
+
+PATIENT_RISK_PROFILE_SQL = _star_sql(f"""
+, groups AS (
+  SELECT p.age_group, f.admission_type, count(*) AS n, count(*) FILTER (WHERE f.test_results = 'Abnormal') AS ab,
+    sum({_cents('f.billing_amount')}) AS sc, count(f.billing_amount) AS nb,
+    sum(f.length_of_stay_days) AS sl, count(f.length_of_stay_days) AS nl
+  FROM fact_admissions f JOIN dim_patient p ON p.patient_id = f.patient_id
+  GROUP BY p.age_group, f.admission_type
+), overall AS (
+  SELECT {_rr("sum(ab) * 100", "sum(n)", 1, 5)} AS overall_pct FROM groups
+), shown AS (
+  SELECT g.*, {_rr("g.ab * 100", "g.n", 1, 5)} AS pct, o.overall_pct FROM groups g, overall o WHERE g.n >= 100
+)
+SELECT age_group, admission_type, CAST(n AS BIGINT) AS total_patients, CAST(ab AS BIGINT) AS abnormal_count,
+  pct AS pct_abnormal, overall_pct AS overall_pct_abnormal, CAST(pct - overall_pct AS DECIMAL(5,1)) AS pct_points_vs_average,
+  {_rr("sc", "nb * 100", 2, 12)} AS avg_billing_cad, {_rr("sl", "nl", 1, 6)} AS avg_los_days,
+  CASE WHEN pct >= overall_pct + 5 THEN 'High Risk' WHEN pct >= overall_pct THEN 'Above Average'
+       ELSE 'Normal Range' END AS risk_tier
+FROM shown
+""").replace("\n)\n\n, groups AS", "\n), groups AS")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from wardline.functions.dates import calendar_columns
 from wardline.operators.keys import number_by_order
 from wardline.operators.relational import keep_first, lookup_key, source_label
+from wardline.plans import cleaning
 
 COUNTRY = "Canada"
 
@@ -337,3 +338,153 @@ def shared_hospital_names(admissions: DataFrame, er_visits: DataFrame) -> DataFr
     a = admissions.select(F.col("hospital").alias("hospital_name")).where(F.col("hospital_name").isNotNull())
     e = er_visits.select("hospital_name").where(F.col("hospital_name").isNotNull())
     return a.intersect(e)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+_DIM_LEVEL_RANK = "CASE reporting_level WHEN 'Provincial' THEN 1 WHEN 'Regional' THEN 2 WHEN 'National' THEN 3 ELSE 4 END"
+
+# The clean datasets, the six dimensions and the three facts as DuckDB CTEs
+# over the raw views; each reference statement below selects from them.
+STAR_CTES_SQL = f"""
+clean_admissions AS ({cleaning.CLEAN_ADMISSIONS_SQL}),
+clean_er_visits AS ({cleaning.CLEAN_ER_VISITS_SQL}),
+clean_wait_times AS ({cleaning.CLEAN_WAIT_TIMES_SQL}),
+all_dates AS (
+  SELECT date_of_admission AS d FROM clean_admissions UNION SELECT discharge_date FROM clean_admissions
+  UNION SELECT visit_date FROM clean_er_visits
+),
+dim_date AS (
+  SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_id, d AS full_date,
+    CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month_num,
+    strftime(d, '%B') AS month_name, CAST(day(d) AS INTEGER) AS day_of_month,
+    CAST(isodow(d) - 1 AS INTEGER) AS day_of_week, strftime(d, '%A') AS day_name,
+    isodow(d) >= 6 AS is_weekend, isodow(d) < 6 AS is_weekday
+  FROM all_dates WHERE d IS NOT NULL
+),
+first_by_name AS (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY source_row) AS rn FROM clean_admissions WHERE name IS NOT NULL
+),
+dim_patient AS (
+  SELECT CAST(row_number() OVER (ORDER BY name) AS BIGINT) AS patient_id, name AS patient_name, age, age_group, gender, blood_type
+  FROM first_by_name WHERE rn = 1
+),
+er_first_hospital AS (
+  SELECT hospital_name, region, facility_beds FROM (
+    SELECT *, row_number() OVER (PARTITION BY hospital_name ORDER BY source_row) AS rn FROM clean_er_visits
+    WHERE hospital_name IS NOT NULL) WHERE rn = 1
+),
+hospital_names AS (
+  SELECT name, bool_or(src = 'a') AS in_a, bool_or(src = 'e') AS in_e FROM (
+    SELECT hospital AS name, 'a' AS src FROM clean_admissions WHERE hospital IS NOT NULL
+    UNION ALL SELECT hospital_name, 'e' FROM clean_er_visits WHERE hospital_name IS NOT NULL) GROUP BY name
+),
+dim_hospital AS (
+  SELECT CAST(row_number() OVER (ORDER BY h.name) AS BIGINT) AS hospital_id, h.name AS hospital_name, f.region,
+    f.facility_beds, CASE WHEN in_a AND in_e THEN 'both' WHEN in_a THEN 'admissions' ELSE 'er' END AS source
+  FROM hospital_names h LEFT JOIN er_first_hospital f ON f.hospital_name = h.name
+),
+first_by_condition AS (
+  SELECT *, row_number() OVER (PARTITION BY medical_condition ORDER BY source_row) AS rn FROM clean_admissions
+  WHERE medical_condition IS NOT NULL
+),
+dim_condition AS (
+  SELECT CAST(row_number() OVER (ORDER BY medical_condition) AS BIGINT) AS condition_id,
+    medical_condition AS condition_name, medication AS typical_medication
+  FROM first_by_condition WHERE rn = 1
+),
+region_rows AS (
+  SELECT DISTINCT region AS region_name, CAST(NULL AS VARCHAR) AS province FROM clean_er_visits WHERE region IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT province, province FROM clean_wait_times WHERE province IS NOT NULL
+),
+dim_region AS (
+  SELECT CAST(row_number() OVER (ORDER BY province ASC NULLS LAST, region_name) AS BIGINT) AS region_id,
+    region_name, province, 'Canada' AS country
+  FROM region_rows
+),
+dim_procedure AS (
+  SELECT CAST(row_number() OVER (ORDER BY indicator) AS BIGINT) AS procedure_id, indicator AS procedure_name,
+    CAST(NULL AS INTEGER) AS benchmark_days, CAST(NULL AS VARCHAR) AS procedure_category
+  FROM (SELECT DISTINCT indicator FROM clean_wait_times WHERE indicator IS NOT NULL)
+),
+fact_admissions AS (
+  SELECT a.admission_id, p.patient_id, h.hospital_id, c.condition_id, d1.date_id AS admission_date_id,
+    d2.date_id AS discharge_date_id, a.doctor, a.insurance_provider, a.admission_type, a.room_number,
+    CAST(a.billing_amount AS DECIMAL(10,2)) AS billing_amount, a.length_of_stay_days, a.medication, a.test_results
+  FROM clean_admissions a
+  JOIN dim_patient p ON p.patient_name = a.name
+  JOIN dim_hospital h ON h.hospital_name = a.hospital
+  JOIN dim_condition c ON c.condition_name = a.medical_condition
+  JOIN dim_date d1 ON d1.full_date = a.date_of_admission
+  JOIN dim_date d2 ON d2.full_date = a.discharge_date
+),
+fact_er_visits AS (
+  SELECT v.source_row, v.visit_id, v.patient_id, h.hospital_id, r.region_id, d.date_id AS visit_date_id, v.visit_hour,
+    v.visit_year, v.visit_month, v.day_of_week, v.season, v.time_of_day, v.urgency_level, v.nurse_patient_ratio,
+    v.specialist_count, v.facility_beds, v.time_to_registration_min, v.time_to_triage_min, v.time_to_doctor_min,
+    v.total_wait_time_min, v.wait_time_category, v.benchmark_met, v.patient_outcome, v.patient_satisfaction
+  FROM clean_er_visits v
+  JOIN dim_hospital h ON h.hospital_name = v.hospital_name
+  JOIN dim_region r ON r.region_name = v.region AND r.province IS NULL
+  JOIN dim_date d ON d.full_date = v.visit_date
+),
+wait_resolved AS (
+  SELECT w.*, p.procedure_id, r.region_id, {_DIM_LEVEL_RANK} AS level_rank
+  FROM clean_wait_times w
+  JOIN dim_procedure p ON p.procedure_name = w.indicator
+  JOIN dim_region r ON r.region_name = w.province AND r.province IS NOT NULL
+),
+wait_best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY procedure_id, region_id, data_year, metric
+                                 ORDER BY level_rank, wait_time_id) AS rn FROM wait_resolved) WHERE rn = 1
+),
+fact_provincial_wait_times AS (
+  SELECT CAST(row_number() OVER (ORDER BY level_rank, wait_time_id) AS BIGINT) AS wait_time_id, procedure_id, region_id,
+    reporting_level, data_year, metric, unit_of_measurement, CAST(indicator_result AS DECIMAL(10,2)) AS indicator_result
+  FROM wait_best
+)
+"""
+
+
+def _star_sql(select: str) -> str:
+    return f"WITH {STAR_CTES_SQL}\n{select}"
+
+
+DIM_DATE_SQL = _star_sql("SELECT * FROM dim_date")
+DIM_PATIENT_SQL = _star_sql("SELECT * FROM dim_patient")
+DIM_HOSPITAL_SQL = _star_sql("SELECT * FROM dim_hospital")
+DIM_CONDITION_SQL = _star_sql("SELECT * FROM dim_condition")
+DIM_REGION_SQL = _star_sql("SELECT * FROM dim_region")
+DIM_PROCEDURE_SQL = _star_sql("SELECT * FROM dim_procedure")
+FACT_ADMISSIONS_SQL = _star_sql("SELECT * FROM fact_admissions")
+FACT_ER_VISITS_SQL = _star_sql("SELECT * FROM fact_er_visits")
+FACT_PROVINCIAL_WAIT_TIMES_SQL = _star_sql("SELECT * FROM fact_provincial_wait_times")
+
+DIMENSION_ROW_COUNTS_SQL = _star_sql(
+    " UNION ALL ".join(f"SELECT '{n}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {n}" for n in DIMENSIONS)
+)
+
+UNMATCHED_FOREIGN_KEYS_SQL = _star_sql("""
+SELECT 'fact_admissions' AS fact, k AS key_column, CAST(n AS BIGINT) AS unmatched_rows FROM (
+  SELECT 'patient_id' AS k, count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dim_patient p WHERE p.patient_name = a.name)) AS n FROM clean_admissions a
+  UNION ALL SELECT 'hospital_id', count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dim_hospital h WHERE h.hospital_name = a.hospital)) FROM clean_admissions a
+  UNION ALL SELECT 'condition_id', count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dim_condition c WHERE c.condition_name = a.medical_condition)) FROM clean_admissions a
+  UNION ALL SELECT 'admission_date_id', count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.full_date = a.date_of_admission)) FROM clean_admissions a
+  UNION ALL SELECT 'discharge_date_id', count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.full_date = a.discharge_date)) FROM clean_admissions a)
+UNION ALL
+SELECT 'fact_er_visits', k, CAST(n AS BIGINT) FROM (
+  SELECT 'hospital_id' AS k, count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dim_hospital h WHERE h.hospital_name = v.hospital_name)) AS n FROM clean_er_visits v
+  UNION ALL SELECT 'region_id', count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dim_region r WHERE r.region_name = v.region AND r.province IS NULL)) FROM clean_er_visits v
+  UNION ALL SELECT 'visit_date_id', count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.full_date = v.visit_date)) FROM clean_er_visits v)
+UNION ALL
+SELECT 'fact_provincial_wait_times', k, CAST(n AS BIGINT) FROM (
+  SELECT 'procedure_id' AS k, count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dim_procedure p WHERE p.procedure_name = w.indicator)) AS n FROM clean_wait_times w
+  UNION ALL SELECT 'region_id', count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dim_region r WHERE r.region_name = w.province AND r.province IS NOT NULL)) FROM clean_wait_times w)
+""")
+
+SHARED_HOSPITAL_NAMES_SQL = _star_sql("""
+SELECT hospital AS hospital_name FROM clean_admissions WHERE hospital IS NOT NULL
+INTERSECT SELECT hospital_name FROM clean_er_visits WHERE hospital_name IS NOT NULL
+""")
