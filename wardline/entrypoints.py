@@ -20,7 +20,7 @@ def _inputs(spark: SparkSession, input_dir: str) -> CleanInputs:
 
 
 def _star(spark: SparkSession, input_dir: str) -> warehouse.Star:
-    i = _inputs(spark, input_dir)
+    i = CleanInputs(spark, input_dir, reuse=True)
     return warehouse.build_star(i.admissions, i.er_visits, i.wait_times)
 
 

@@ -12,21 +12,24 @@ _DATETIME_TEXT = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
 
 
 def parse_date(col: Column | str) -> Column:
-    """Trimmed ``yyyy-MM-dd`` text to a date; anything else (``2023-02-30``, ``N/A``) is null."""
+    """Trimmed ``yyyy-MM-dd`` text to a date; anything else (``2023-02-30``, ``N/A``) is null.
+
+    The pattern check makes the layout strict; the cast then rejects
+    impossible calendar dates.
+    """
     t = trim_space(col)
-    return F.when(t.rlike(_DATE_TEXT), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(_DATE_TEXT), t.try_cast("date"))
 
 
 def parse_datetime_ntz(col: Column | str) -> Column:
     """Trimmed ``yyyy-MM-dd HH:mm:ss`` text to a zone-free timestamp; invalid text is null.
 
-    The text is validated before conversion so the result never depends on the
-    session time zone (a wall-clock time inside a daylight-saving gap stays as
-    written).
+    The pattern check makes the layout strict; the cast to a zone-free
+    timestamp rejects impossible dates and never depends on the session time
+    zone (a wall-clock time inside a daylight-saving gap stays as written).
     """
     t = trim_space(col)
-    valid = t.rlike(_DATETIME_TEXT) & F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd").isNotNull()
-    return F.when(valid, F.to_timestamp_ntz(t, F.lit("yyyy-MM-dd HH:mm:ss")))
+    return F.when(t.rlike(_DATETIME_TEXT), t.try_cast("timestamp_ntz"))
 
 
 def date_key(d: Column) -> Column:

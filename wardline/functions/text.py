@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 # no-break space and the other Unicode space separators.
 _EDGE_SPACE = r"^[\s\p{Z}\u0085]+|[\s\p{Z}\u0085]+$"
 
-# A value splits into alternating runs of letters and non-letters; the first
-# character of every run is upper-cased after the whole value is lower-cased.
-_RUNS = r"(\p{L}+|\P{L}+)"
-
 
 def trim_space(col: Column | str) -> Column:
     """Strip leading and trailing spaces, tabs and no-break spaces; null stays null."""
@@ -23,15 +19,17 @@ def trim_space(col: Column | str) -> Column:
 def title_case(col: Column | str) -> Column:
     """Lower-case, then upper-case each letter that starts the value or follows a non-letter.
 
-    ``o'bRIEN-smith jr.`` becomes ``O'Brien-Smith Jr.``. Unlike ``initcap`` a
-    letter after an apostrophe or hyphen is capitalised. Null stays null.
+    ``o'bRIEN-smith jr.`` becomes ``O'Brien-Smith Jr.``; unlike plain
+    ``initcap`` a letter after an apostrophe or hyphen is capitalised. A
+    space is put after every non-letter so that ``initcap`` (which starts
+    words after spaces) capitalises exactly those letters, and the added
+    spaces are then removed. All steps are native string functions. Null
+    stays null.
     """
     c = F.col(col) if isinstance(col, str) else col
-    runs = F.regexp_extract_all(F.lower(c), F.lit(_RUNS), 1)
-    capped = F.transform(
-        runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.substring(r, 2, 1 << 30))
-    )
-    return F.when(c.isNotNull(), F.array_join(capped, ""))
+    marked = F.regexp_replace(F.lower(c), r"(\P{L})", "$1 ")
+    capped = F.initcap(marked)
+    return F.regexp_replace(capped, r"(\P{L}) ", "$1")
 
 
 def clean_label(col: Column | str) -> Column:

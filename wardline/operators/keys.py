@@ -13,19 +13,19 @@ from pyspark.sql import functions as F
 
 from wardline.sources.workspace import checkpoint_root
 
-# Rows per bucket when numbering by a unique integer key: a bucket is a
-# contiguous range of key values, so it never holds more rows than this.
-KEY_BUCKET_WIDTH = 1 << 20
+# A bucket is a contiguous range of 2^KEY_BUCKET_BITS key values, so it
+# never holds more than that many rows of a unique integer key.
+KEY_BUCKET_BITS = 20
 
 
-def number_by_integer_key(df: DataFrame, key: str, name: str, bucket_width: int = KEY_BUCKET_WIDTH) -> DataFrame:
+def number_by_integer_key(df: DataFrame, key: str, name: str, bucket_bits: int = KEY_BUCKET_BITS) -> DataFrame:
     """Add ``name`` = 1..N in ascending order of a unique integer column ``key``.
 
     Buckets are fixed ranges of the key, so the result does not depend on how
     the input is partitioned and needs no materialisation. Each bucket is
     numbered by its own window; the offsets come from a per-bucket count.
     """
-    bucket = F.floor(F.col(key) / F.lit(bucket_width)).cast("long")
+    bucket = F.shiftright(F.col(key).cast("long"), bucket_bits)
     tagged = df.withColumn("_bucket", bucket)
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

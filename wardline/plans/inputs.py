@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.plans import cleaning
@@ -21,11 +22,17 @@ class CleanInputs:
 
     spark: SparkSession
     input_dir: str
+    reuse: bool = False
     _cache: dict[str, DataFrame] = field(default_factory=dict)
 
     def _get(self, name: str, build) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = build()
+            df = build()
+            if self.reuse and not name.startswith("raw_"):
+                # Jobs that read a clean table several times (the star build numbers
+                # each dimension separately) keep it in memory, spilling to disk.
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._cache[name] = df
         return self._cache[name]
 
     def raw(self, name: str) -> DataFrame:

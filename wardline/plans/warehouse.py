@@ -13,6 +13,7 @@ keeps a sort-merge join whose skewed partitions it splits.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -261,60 +262,82 @@ def fact_provincial_wait_times(wait_times: DataFrame, procedures: DataFrame, reg
 # ------------------------------------------------------------------ the star
 
 
-@dataclass
 class Star:
-    """All nine tables of the star schema, built from the three clean datasets."""
-
-    dim_date: DataFrame
-    dim_patient: DataFrame
-    dim_hospital: DataFrame
-    dim_condition: DataFrame
-    dim_region: DataFrame
-    dim_procedure: DataFrame
-    admissions: FactBuild
-    er_visits: FactBuild
-    waits: FactBuild
+    """The nine tables of the star schema over three clean datasets, each built on first use.
+
+    Building a dimension numbers its keys (one job), so a report that needs
+    two dimensions builds only those two.
+    """
+
+    def __init__(self, admissions: DataFrame, er_visits: DataFrame, wait_times: DataFrame):
+        self._adm, self._er, self._wait = admissions, er_visits, wait_times
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return dim_date(self._adm, self._er)
+
+    @cached_property
+    def dim_patient(self) -> DataFrame:
+        return dim_patient(self._adm)
+
+    @cached_property
+    def dim_hospital(self) -> DataFrame:
+        return dim_hospital(self._adm, self._er)
+
+    @cached_property
+    def dim_condition(self) -> DataFrame:
+        return dim_condition(self._adm)
+
+    @cached_property
+    def dim_region(self) -> DataFrame:
+        return dim_region(self._er, self._wait)
+
+    @cached_property
+    def dim_procedure(self) -> DataFrame:
+        return dim_procedure(self._wait)
+
+    @cached_property
+    def admissions_build(self) -> FactBuild:
+        return fact_admissions(self._adm, self.dim_patient, self.dim_hospital, self.dim_condition, self.dim_date)
+
+    @cached_property
+    def er_visits_build(self) -> FactBuild:
+        return fact_er_visits(self._er, self.dim_hospital, self.dim_region, self.dim_date)
+
+    @cached_property
+    def waits_build(self) -> FactBuild:
+        return fact_provincial_wait_times(self._wait, self.dim_procedure, self.dim_region)
 
     @property
     def fact_admissions(self) -> DataFrame:
-        return self.admissions.fact
+        return self.admissions_build.fact
 
     @property
     def fact_er_visits(self) -> DataFrame:
-        return self.er_visits.fact
+        return self.er_visits_build.fact
 
     @property
     def fact_provincial_wait_times(self) -> DataFrame:
-        return self.waits.fact
+        return self.waits_build.fact
+
+    def dimensions(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in DIMENSIONS}
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in DIMENSIONS + FACTS}
 
     def fact_builds(self) -> list[FactBuild]:
-        return [self.admissions, self.er_visits, self.waits]
+        return [self.admissions_build, self.er_visits_build, self.waits_build]
 
 
 def build_dimensions(admissions: DataFrame, er_visits: DataFrame, wait_times: DataFrame) -> dict[str, DataFrame]:
-    """The six dimensions. Each is materialised once in the checkpoint folder by its key numbering."""
-    return {
-        "dim_date": dim_date(admissions, er_visits),
-        "dim_patient": dim_patient(admissions),
-        "dim_hospital": dim_hospital(admissions, er_visits),
-        "dim_condition": dim_condition(admissions),
-        "dim_region": dim_region(er_visits, wait_times),
-        "dim_procedure": dim_procedure(wait_times),
-    }
+    """The six dimensions."""
+    return Star(admissions, er_visits, wait_times).dimensions()
 
 
 def build_star(admissions: DataFrame, er_visits: DataFrame, wait_times: DataFrame) -> Star:
-    """Build the dimensions, then the three facts against them."""
-    d = build_dimensions(admissions, er_visits, wait_times)
-    return Star(
-        **d,
-        admissions=fact_admissions(admissions, d["dim_patient"], d["dim_hospital"], d["dim_condition"], d["dim_date"]),
-        er_visits=fact_er_visits(er_visits, d["dim_hospital"], d["dim_region"], d["dim_date"]),
-        waits=fact_provincial_wait_times(wait_times, d["dim_procedure"], d["dim_region"]),
-    )
+    """The star schema over the three clean datasets; tables are built when first used."""
+    return Star(admissions, er_visits, wait_times)
 
 
 def dimension_row_counts(dims: dict[str, DataFrame]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardline.sources.schemas import RAW_SCHEMAS
@@ -71,7 +72,21 @@ def read_declared(
     if missing:
         raise MissingInputError(f"{path} lacks required columns: {', '.join(missing)}")
     present = StructType([f for f in schema.fields if f.name in stored])
-    return spark.read.schema(present).parquet(path)
+    return spread(spark.read.schema(present).parquet(path), present.fields[0].name)
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Spread a scan that lands in far fewer tasks than the cluster has cores.
+
+    A large file written as one row group is read by a single task, which
+    would then run every row-level cleaning rule alone. Such a scan is
+    hash-partitioned on its unique key column (no sort, unlike a round-robin
+    split); a scan that already has enough splits is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores, F.col(key))
+    return df
 
 
 def read_raw(spark: SparkSession, input_dir: str, name: str, required: list[str] | None = None) -> DataFrame:
