@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 # The UDFs below travel to executors by value, so workers need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -108,13 +109,13 @@ def _nullable(values: pd.Series) -> pd.Series:
     return values.where(~values.isna(), None)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _two_sided_p_udf(t: pd.Series, df: pd.Series) -> pd.Series:
     out = [two_sided_p(float(a), float(b)) if pd.notna(a) and pd.notna(b) else np.nan for a, b in zip(t, df)]
     return _nullable(pd.Series(out, dtype="float64"))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _quantile_udf(prob: pd.Series, df: pd.Series) -> pd.Series:
     cache: dict[tuple[float, float], float] = {}
     out = []
