@@ -1,4 +1,4 @@
-"""Shared helpers for tests: DuckDB reference runs and order-insensitive comparison."""
+"""Shared helpers for tests: DuckDB check runs and order-insensitive comparison."""
 
 from __future__ import annotations
 
@@ -43,10 +43,10 @@ def normalise(rows, places: int = 6) -> list[tuple]:
 
 
 def assert_same_rows(spark_df, input_dir: str, sql: str, places: int = 6) -> None:
-    """The Spark result and the DuckDB reference hold the same rows (any order)."""
+    """The Spark result and the DuckDB statement hold the same rows (any order)."""
     cols, expected = duck_rows(input_dir, sql)
     got = spark_df.select(*cols).collect()
     a, b = normalise(got, places), normalise(expected, places)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
     bad = [(x, y) for x, y in zip(a, b) if x != y]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"

@@ -1,4 +1,4 @@
-"""Each job against its reference DuckDB statement over the same raw tables."""
+"""Each job against its independent DuckDB statement over the same raw tables."""
 
 from __future__ import annotations
 
@@ -17,12 +17,12 @@ ODD_SUBSET = ["admissions_ingest", "er_visits_ingest", "wait_times_ingest", "fac
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, tiny_dir, name):
+def test_job_matches_duckdb_sql(spark, tiny_dir, name):
     assert_same_rows(getattr(ep, name)(spark, tiny_dir), tiny_dir, ORACLE_SQL[name])
 
 
 @pytest.mark.parametrize("name", ODD_SUBSET)
-def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
+def test_job_matches_duckdb_sql_on_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
         odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")

@@ -17,16 +17,15 @@ def stratified_split(df: DataFrame, key: str, label: str, seed: int = SEED, frac
     The total test count is ``ceil(fraction * rows)``. The assignment depends
     only on the keys and the seed.
     """
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
-    quotas = test_quotas(counts, [label], fraction)
-    tagged = hash_select(df, key, seed, quotas, [label], flag="_test")
+    tagged = hash_select(df, key, seed, lambda counts: test_quotas(counts, [label], fraction), [label], flag="_test")
     return tagged.withColumn("split", F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train"))).drop("_test")
 
 
 def random_split(df: DataFrame, key: str, seed: int = SEED, fraction: float = TEST_FRACTION) -> DataFrame:
     """Add ``split`` with exactly ``ceil(fraction * rows)`` test rows chosen by hash of ``key``."""
-    counts = df.agg(F.count(F.lit(1)).alias("n")).withColumn("_g", F.lit(0))
-    quotas = test_quotas(counts, ["_g"], fraction).drop("_g")
+    def quotas(counts: DataFrame) -> DataFrame:
+        return test_quotas(counts.withColumn("_g", F.lit(0)), ["_g"], fraction).drop("_g")
+
     tagged = hash_select(df, key, seed, quotas, None, flag="_test")
     return tagged.withColumn("split", F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train"))).drop("_test")
 

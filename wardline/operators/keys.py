@@ -27,13 +27,18 @@ def number_by_integer_key(df: DataFrame, key: str, name: str, bucket_bits: int =
     """
     bucket = F.shiftright(F.col(key).cast("long"), bucket_bits)
     tagged = df.withColumn("_bucket", bucket)
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    within = Window.partitionBy("_bucket").orderBy(F.col(key))
+    whole = Window.partitionBy("_bucket")
+    # Row numbers and bucket sizes come from the same windowed pass, so the
+    # offsets below reuse its shuffle instead of reading the input again.
+    numbered = tagged.withColumn("_rn", F.row_number().over(within)).withColumn(
+        "_rows", F.count(F.lit(1)).over(whole)
+    )
+    counts = numbered.groupBy("_bucket").agg(F.max("_rows").alias("_rows"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(F.col(key))
-    numbered = tagged.withColumn("_rn", F.row_number().over(within)).join(offsets, "_bucket")
-    out = numbered.withColumn(name, (F.col("_offset") + F.col("_rn")).cast("long"))
-    return out.drop("_bucket", "_rn", "_offset")
+    out = numbered.join(offsets, "_bucket").withColumn(name, (F.col("_offset") + F.col("_rn")).cast("long"))
+    return out.drop("_bucket", "_rn", "_rows", "_offset")
 
 
 def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:

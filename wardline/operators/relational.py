@@ -25,17 +25,16 @@ def lookup_key(
     key: str,
     as_name: str | None = None,
 ) -> DataFrame:
-    """Left-join ``dim``'s surrogate ``key`` onto ``df`` by natural key; no match gives null.
+    """Left-join ``dim``'s surrogate ``key`` onto ``df`` by natural key; no match (or a null key) gives null.
 
-    Rows whose natural key is null cannot match; they skip the join so that
-    they never pile up in the single partition that a null key hashes to.
+    Rows with a null natural key all hash to one shuffle partition; when that
+    partition is large, adaptive execution's skew-join handling splits it
+    (supported for the streamed side of a left outer join). A small
+    dimension is broadcast by adaptive execution from its measured size.
     """
     out_name = as_name or key
     lookup = dim.select(F.col(dim_natural).alias("_nk"), F.col(key).alias(out_name))
-    has_key = df.filter(F.col(natural).isNotNull())
-    no_key = df.filter(F.col(natural).isNull()).withColumn(out_name, F.lit(None).cast(dim.schema[key].dataType))
-    joined = has_key.join(lookup, has_key[natural] == lookup["_nk"], "left").drop("_nk")
-    return joined.unionByName(no_key)
+    return df.join(lookup, df[natural] == lookup["_nk"], "left").drop("_nk")
 
 
 def source_label(a: DataFrame, b: DataFrame, key: str, label_a: str, label_b: str) -> DataFrame:

@@ -14,12 +14,14 @@ ranked.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.operators.relational import attach_row
+from wardline.sources.workspace import checkpoint_root
 
 DEFAULT_BITS = 16
 
@@ -53,20 +55,33 @@ def hash_select(
     df: DataFrame,
     key: str,
     seed: int,
-    quotas: DataFrame,
+    quotas: DataFrame | Callable[[DataFrame], DataFrame],
     group_cols: list[str] | None = None,
     flag: str = "selected",
     bits: int = DEFAULT_BITS,
 ) -> DataFrame:
     """Add boolean ``flag``: the row is among its group's ``quota`` lowest-hash rows.
 
-    ``quotas`` holds ``group_cols`` and ``quota`` (one row per group; with no
-    group columns, a single row). ``key`` must be unique within a group.
+    ``quotas`` holds ``group_cols`` and ``quota`` (one row per group), or is a
+    function from per-group counts (``group_cols`` and ``n``) to such a
+    table. ``key`` must be unique within a group. The keys, groups and
+    hashes are materialised once in the checkpoint folder, since both the
+    bucket counts and the selection read them.
     """
     groups = list(group_cols or [])
+    checkpoint_root(df.sparkSession)
     h = F.xxhash64(F.lit(seed), F.col(key))
-    hashed = df.withColumn("_h", h).withColumn("_hb", F.shiftright(F.col("_h"), 64 - bits))
+    hashed = (
+        df.select(key, *groups)
+        .withColumn("_h", h)
+        .withColumn("_hb", F.shiftright(F.col("_h"), 64 - bits))
+        .checkpoint(eager=True)
+    )
     per_bucket = hashed.groupBy(*groups, "_hb").agg(F.count(F.lit(1)).alias("_c"))
+    if callable(quotas):
+        counts = per_bucket.groupBy(*groups).agg(F.sum("_c").alias("n")) if groups else per_bucket.agg(
+            F.sum("_c").alias("n"))
+        quotas = quotas(counts)
     part = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(1))
     running = part.orderBy("_hb").rowsBetween(Window.unboundedPreceding, 0)
     cum = per_bucket.withColumn("_cum", F.sum("_c").over(running))
@@ -89,7 +104,8 @@ def hash_select(
     edge = tagged.filter(F.col("_status") == "edge")
     within = Window.partitionBy(*groups, "_hb").orderBy("_h", key)
     edge = edge.withColumn(flag, F.row_number().over(within) <= F.col("_need"))
-    return settled.unionByName(edge).drop("_h", "_hb", "_status", "_need")
+    chosen = settled.unionByName(edge).select(key, *groups, flag)
+    return df.join(chosen, [key, *groups])
 
 
 def sample_exact(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference DuckDB statements of the queries whose result SQL can state, by query name."""
+"""Independent DuckDB statements stating what a job returns, by job name."""
 
 from wardline.plans import cleaning, reports, warehouse
 

@@ -309,7 +309,7 @@ def ingest_wait_times(spark: SparkSession, input_dir: str, out_path: str) -> Ing
     return _ingest(spark, "wait_times", clean_wait_times(raw), wait_drop_counts(raw), out_path)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- check SQL (DuckDB)
 
 
 _ADM_LABELS = ",\n    ".join(f"{_q.label(c)} AS {c}" for c in ["name", *ADMISSION_LABELS] if c != "blood_type")

@@ -205,7 +205,7 @@ def patient_risk_profile(fact_admissions: DataFrame, dim_patient: DataFrame) ->
     ).orderBy(F.desc("pct_abnormal"), F.desc("total_patients"))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- check SQL (DuckDB)
 
 _rr = _q.rounded_ratio
 

@@ -1,7 +1,7 @@
-"""Builders of DuckDB SQL text for the reference statements kept beside each job.
+"""Builders of DuckDB SQL text for the check statements kept beside each job.
 
 They spell the cleaning rules as SQL expressions so that each job's
-reference statement can be composed from the same pieces.
+check statement can be composed from the same pieces.
 """
 
 from __future__ import annotations

@@ -363,12 +363,12 @@ def shared_hospital_names(admissions: DataFrame, er_visits: DataFrame) -> DataFr
     return a.intersect(e)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- check SQL (DuckDB)
 
 _DIM_LEVEL_RANK = "CASE reporting_level WHEN 'Provincial' THEN 1 WHEN 'Regional' THEN 2 WHEN 'National' THEN 3 ELSE 4 END"
 
 # The clean datasets, the six dimensions and the three facts as DuckDB CTEs
-# over the raw views; each reference statement below selects from them.
+# over the raw views; each check statement below selects from them.
 STAR_CTES_SQL = f"""
 clean_admissions AS ({cleaning.CLEAN_ADMISSIONS_SQL}),
 clean_er_visits AS ({cleaning.CLEAN_ER_VISITS_SQL}),

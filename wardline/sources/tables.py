@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardline.sources.schemas import RAW_SCHEMAS
+from wardline.sources.workspace import checkpoint_root
 
 
 class MissingInputError(FileNotFoundError):
@@ -81,11 +82,15 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     A large file written as one row group is read by a single task, which
     would then run every row-level cleaning rule alone. Such a scan is
     hash-partitioned on its unique key column (no sort, unlike a round-robin
-    split); a scan that already has enough splits is left as it is.
+    split) and materialised in the checkpoint folder, so that filters are not
+    pushed back into the single scan task. A scan that already has enough
+    splits is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores, F.col(key))
+        checkpoint_root(spark)
+        return df.repartition(cores, F.col(key)).checkpoint(eager=True)
     return df
 
 
