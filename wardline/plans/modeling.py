@@ -7,6 +7,8 @@ model instead of refitting it; a changed input gets a fresh fit.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -161,8 +163,10 @@ def er_wait_model_training(inputs: CleanInputs, trees: int = er_wait.TREES) -> D
     spark = inputs.spark
     data = _er_frame(inputs).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
-    lin, means, stds = er_wait.fit_linear(train)
-    gbt = er_wait.fit_boosted(train, trees=trees)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        linear_job = pool.submit(er_wait.fit_linear, train)
+        boosted_job = pool.submit(er_wait.fit_boosted, train, ER_FEATURES, trees)
+        (lin, means, stds), gbt = linear_job.result(), boosted_job.result()
     path = _model_dir(inputs, "er_wait")
     gbt.write().overwrite().save(f"{path}/boosted")
     lin_scored = er_wait.predict_linear(lin, means, stds, test)
