@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from wardline.functions.exact import round_half_even
 from wardline.operators import stats
 from wardline.plans import cleaning
+from wardline.plans import sql_text as _q
 from wardline.plans.inputs import CleanInputs
+from wardline.sources.schemas import RAW_SCHEMAS
 from wardline.sources.tables import read_stored
 
 RAW_TABLES = ["admissions", "er_visits", "wait_times"]
@@ -327,3 +329,219 @@ def cleaning_reconciliation(inputs: CleanInputs) -> DataFrame:
         ["rows_in", "non_calendar_year", "suppressed_result", "rows_out"],
     )
     return _union([adm, er, wt])
+
+
+# ------------------------------------------------- check SQL (DuckDB)
+
+_CLEAN_CTES = (
+    f"clean_admissions AS ({cleaning.CLEAN_ADMISSIONS_SQL}),\n"
+    f"clean_er_visits AS ({cleaning.CLEAN_ER_VISITS_SQL}),\n"
+    f"clean_wait_times AS ({cleaning.CLEAN_WAIT_TIMES_SQL})"
+)
+
+
+def _with_clean(select: str) -> str:
+    """Prefix the clean-table CTEs; a statement starting with ``, name AS (...)`` adds its own CTEs."""
+    return f"WITH {_CLEAN_CTES}\n{select.lstrip()}"
+
+
+def _profile_sql(expr: str) -> str:
+    parts = []
+    for table in RAW_TABLES:
+        for field in RAW_SCHEMAS[table].fields:
+            parts.append(expr.format(t=table, c=field.name, ty=field.dataType.simpleString()))
+    return "\nUNION ALL ".join(parts)
+
+
+NULL_PROFILE_SQL = _profile_sql(
+    "SELECT '{t}' AS table_name, '{c}' AS column_name, '{ty}' AS data_type, CAST(count(*) AS BIGINT) AS rows, "
+    "CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls, "
+    "CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / count(*) AS null_share FROM {t}"
+)
+
+DISTINCT_PROFILE_SQL = _profile_sql(
+    "SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_values FROM {t}"
+)
+
+EMPTY_COLUMNS_SQL = f"SELECT table_name, column_name FROM ({NULL_PROFILE_SQL}) WHERE nulls = rows"
+
+
+def _frequencies(table: str, dataset: str, columns: list[str]) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{dataset}' AS dataset, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, "
+        f"CAST(count(*) AS BIGINT) AS rows FROM {table} WHERE {c} IS NOT NULL GROUP BY {c}"
+        for c in columns
+    )
+
+
+CATEGORY_FREQUENCIES_SQL = _with_clean(
+    _frequencies("clean_admissions", "admissions", ADMISSION_CATEGORIES)
+    + "\nUNION ALL "
+    + _frequencies("clean_er_visits", "er_visits", ER_CATEGORIES)
+)
+
+NUMERIC_SUMMARY_SQL = _with_clean("\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, "
+    f"CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS median, "
+    f"quantile_cont({c}, 0.75) AS q75, CAST(max({c}) AS DOUBLE) AS max FROM clean_er_visits"
+    for c in ER_NUMERIC
+))
+
+BILLING_DISTRIBUTION_SQL = _with_clean("""
+, v AS (SELECT billing_amount AS x FROM clean_admissions WHERE billing_amount IS NOT NULL),
+m AS (SELECT count(*) AS n, avg(x) AS mean FROM v),
+c AS (SELECT avg(power(x - m.mean, 2)) AS m2, avg(power(x - m.mean, 3)) AS m3 FROM v, m)
+SELECT CAST(m.n AS BIGINT) AS n, m.mean, (SELECT quantile_cont(x, 0.5) FROM v) AS median,
+  (SELECT stddev_samp(x) FROM v) AS std,
+  CASE WHEN m.n > 2 THEN c.m3 / power(c.m2, 1.5) * sqrt(m.n * (m.n - 1)) / (m.n - 2) END AS skew
+FROM m, c
+""").replace(")\n, v AS", "), v AS")
+
+
+def _center_spread(table: str, group: str, value: str, names: tuple[str, str, str]) -> str:
+    return _with_clean(
+        f"SELECT {group}, {_q.half_even(f'quantile_cont({value}, 0.5)', 1)} AS {names[0]}, "
+        f"{_q.half_even(f'avg({value})', 1)} AS {names[1]}, {_q.half_even(f'stddev_samp({value})', 1)} AS {names[2]} "
+        f"FROM {table} WHERE {group} IS NOT NULL GROUP BY {group}"
+    )
+
+
+STAY_BY_CONDITION_SQL = _center_spread("clean_admissions", "medical_condition", "length_of_stay_days",
+                                       ("median_days", "mean_days", "std_days"))
+WAIT_BY_URGENCY_SQL = _center_spread("clean_er_visits", "urgency_level", "total_wait_time_min",
+                                     ("median_min", "mean_min", "std_min"))
+
+BILLING_HISTOGRAM_SQL = _with_clean("""
+, v AS (SELECT billing_amount AS x FROM clean_admissions WHERE billing_amount IS NOT NULL),
+b AS (SELECT min(x) AS lo, max(x) AS hi FROM v),
+counted AS (
+  SELECT CAST(CASE WHEN b.hi = b.lo THEN 0 ELSE least(floor((x - b.lo) / ((b.hi - b.lo) / 50)), 49) END AS INTEGER) AS bin,
+         count(*) AS rows
+  FROM v, b GROUP BY 1
+)
+SELECT CAST(g.bin AS INTEGER) AS bin, b.lo + g.bin * ((b.hi - b.lo) / 50) AS bin_start,
+  b.lo + (g.bin + 1) * ((b.hi - b.lo) / 50) AS bin_end, CAST(COALESCE(c.rows, 0) AS BIGINT) AS rows
+FROM b, (SELECT range AS bin FROM range(50)) g LEFT JOIN counted c ON c.bin = g.bin
+""")
+
+
+def _box(table: str, group: str, value: str) -> str:
+    return _with_clean(f"""
+, v AS (SELECT {group} AS g, CAST({value} AS DOUBLE) AS x FROM {table} WHERE {group} IS NOT NULL AND {value} IS NOT NULL),
+q AS (SELECT g, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3 FROM v GROUP BY g)
+SELECT q.g AS {group}, q.q1, q.median, q.q3,
+  min(x) FILTER (WHERE x >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+  max(x) FILTER (WHERE x <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+  CAST(count(*) FILTER (WHERE x < q.q1 - 1.5 * (q.q3 - q.q1) OR x > q.q3 + 1.5 * (q.q3 - q.q1)) AS BIGINT) AS outliers
+FROM v JOIN q ON q.g = v.g GROUP BY q.g, q.q1, q.median, q.q3
+""")
+
+
+STAY_BOX_BY_CONDITION_SQL = _box("clean_admissions", "medical_condition", "length_of_stay_days")
+BILLING_BOX_BY_ADMISSION_TYPE_SQL = _box("clean_admissions", "admission_type", "billing_amount")
+
+WAIT_DENSITY_BY_URGENCY_SQL = _with_clean("""
+, v AS (SELECT urgency_level AS u, CAST(total_wait_time_min AS DOUBLE) AS x FROM clean_er_visits
+        WHERE urgency_level IS NOT NULL AND total_wait_time_min IS NOT NULL),
+s AS (SELECT u, count(*) AS n, stddev_samp(x) * power(count(*), -0.2) AS h, min(x) AS lo, max(x) AS hi
+      FROM v GROUP BY u HAVING count(*) >= 2 AND stddev_samp(x) > 0),
+grid AS (SELECT s.*, CAST(p.range AS INTEGER) AS point,
+         (lo - 2 * h) + p.range * ((hi + 2 * h) - (lo - 2 * h)) / 99 AS wait_min FROM s, range(100) p)
+SELECT grid.u AS urgency_level, grid.point, grid.wait_min,
+  sum(exp(-power((grid.wait_min - v.x) / grid.h, 2) / 2)) / (grid.n * grid.h * sqrt(2 * pi())) AS density
+FROM grid JOIN v ON v.u = grid.u GROUP BY grid.u, grid.point, grid.wait_min, grid.n, grid.h
+""")
+
+_MONTHLY_SELECT = (
+    "SELECT strftime(date_of_admission, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS admissions "
+    "FROM clean_admissions WHERE date_of_admission IS NOT NULL GROUP BY 1"
+)
+MONTHLY_ADMISSIONS_SQL = _with_clean(_MONTHLY_SELECT)
+
+ADMISSION_PEAK_TROUGH_SQL = _with_clean(f"""
+, m AS ({_MONTHLY_SELECT})
+SELECT 'peak' AS kind, month, admissions FROM (SELECT * FROM m ORDER BY admissions DESC, month LIMIT 1)
+UNION ALL
+SELECT 'trough', month, admissions FROM (SELECT * FROM m ORDER BY admissions, month LIMIT 1)
+""")
+
+ER_BENCHMARK_RATES_SQL = _with_clean(f"""
+SELECT 'All' AS scope, CAST(count(*) AS BIGINT) AS visits, CAST(count(*) FILTER (WHERE benchmark_met) AS BIGINT) AS met,
+  {_q.half_even("count(*) FILTER (WHERE benchmark_met) * 100.0 / count(*)", 1)} AS pct_met FROM clean_er_visits
+UNION ALL
+SELECT urgency_level, CAST(count(*) AS BIGINT), CAST(count(*) FILTER (WHERE benchmark_met) AS BIGINT),
+  {_q.half_even("count(*) FILTER (WHERE benchmark_met) * 100.0 / count(*)", 1)}
+FROM clean_er_visits WHERE urgency_level IS NOT NULL GROUP BY urgency_level
+""")
+
+_HIP_ROWS = ("FROM clean_wait_times WHERE indicator = 'Hip Replacement' AND metric = '50th Percentile' "
+             "AND province <> 'Canada' AND reporting_level = 'Provincial' AND indicator_result IS NOT NULL")
+
+PROVINCE_YEAR_MATRIX_SQL = _with_clean(
+    "SELECT province, "
+    + ", ".join(f"avg(indicator_result) FILTER (WHERE data_year = {y}) AS y{y}" for y in YEARS)
+    + f" {_HIP_ROWS} GROUP BY province"
+)
+
+PROVINCE_WAIT_CHANGE_SQL = _with_clean(f"""
+, m AS (SELECT province, avg(indicator_result) FILTER (WHERE data_year = 2008) AS w0,
+               avg(indicator_result) FILTER (WHERE data_year = 2024) AS w1 {_HIP_ROWS} GROUP BY province)
+SELECT province, w0 AS wait_2008, w1 AS wait_2024, w1 - w0 AS change_days,
+  CASE WHEN w0 <> 0 THEN {_q.half_even("(w1 - w0) * 100.0 / w0", 1)} END AS pct_change
+FROM m WHERE w0 IS NOT NULL AND w1 IS NOT NULL
+""")
+
+NATIONAL_TREND_SLOPES_SQL = _with_clean("""
+, p AS (SELECT indicator, CASE WHEN data_year <= 2019 THEN 'pre' WHEN data_year >= 2021 THEN 'post' END AS period,
+               CAST(data_year AS DOUBLE) AS x, indicator_result AS y
+        FROM clean_wait_times WHERE province = 'Canada' AND metric = '50th Percentile' AND reporting_level = 'National'
+          AND indicator IN ('Hip Replacement', 'Knee Replacement') AND indicator_result IS NOT NULL)
+SELECT indicator, period, regr_slope(y, x) AS slope,
+  CASE WHEN regr_slope(y, x) > 0 THEN 'increasing' ELSE 'decreasing' END AS direction
+FROM p WHERE period IS NOT NULL GROUP BY indicator, period HAVING count(DISTINCT x) >= 2
+""")
+
+ER_WAIT_HEATMAP_SQL = _with_clean(
+    "SELECT day_of_week, time_of_day, CAST(count(*) AS BIGINT) AS visits, avg(total_wait_time_min) AS mean_wait_min "
+    "FROM clean_er_visits WHERE day_of_week IS NOT NULL AND time_of_day IS NOT NULL GROUP BY 1, 2"
+)
+
+_MODELLED = " AND ".join(f"{c} IS NOT NULL" for c in ER_FEATURES + [ER_TARGET])
+ER_FEATURE_CORRELATION_SQL = _with_clean(
+    f"\n, kept AS (SELECT * FROM clean_er_visits WHERE {_MODELLED}),\ncoded AS (SELECT "
+    + ", ".join(f"CAST(dense_rank() OVER (ORDER BY {c}) - 1 AS DOUBLE) AS {c}" for c in ER_TEXT_FEATURES)
+    + ", " + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in ER_NUMBER_FEATURES)
+    + f", CAST({ER_TARGET} AS DOUBLE) AS y FROM kept)\n"
+    + "\nUNION ALL ".join(
+        f"SELECT '{c}' AS feature, CASE WHEN stddev_samp({c}) > 0 AND stddev_samp(y) > 0 THEN "
+        f"{_q.half_even(f'covar_samp({c}, y) / (stddev_samp({c}) * stddev_samp(y))', 3)} END AS correlation FROM coded"
+        for c in ER_FEATURES
+    )
+)
+
+CLEANING_RECONCILIATION_SQL = f"""
+WITH a AS (
+  SELECT count(*) AS rows_in,
+    count(*) FILTER (WHERE date_diff('day', {_q.strict_date('date_of_admission')}, {_q.strict_date('discharge_date')}) < 0) AS neg_stay,
+    count(*) FILTER (WHERE COALESCE(date_diff('day', {_q.strict_date('date_of_admission')}, {_q.strict_date('discharge_date')}) >= 0, true)
+                       AND {_q.half_even('billing_amount', 2)} < 0) AS neg_bill
+  FROM admissions),
+e AS (SELECT count(*) AS rows_in, count(*) FILTER (WHERE ({_q.strict_datetime('visit_date')}) IS NULL) AS bad FROM er_visits),
+w AS (
+  SELECT count(*) AS rows_in,
+    count(*) FILTER (WHERE NOT COALESCE(regexp_full_match({_q.trim('data_year')}, '\\d{{4}}'), false)) AS non_year,
+    count(*) FILTER (WHERE COALESCE(regexp_full_match({_q.trim('data_year')}, '\\d{{4}}'), false)
+                       AND NOT COALESCE(regexp_full_match({_q.trim('indicator_result')}, '[+-]?\\d+(\\.\\d+)?'), false)) AS suppressed
+  FROM wait_times)
+SELECT 'admissions' AS dataset, 'rows_in' AS measure, CAST(rows_in AS BIGINT) AS value FROM a
+UNION ALL SELECT 'admissions', 'negative_stay', neg_stay FROM a
+UNION ALL SELECT 'admissions', 'negative_billing', neg_bill FROM a
+UNION ALL SELECT 'admissions', 'rows_out', rows_in - neg_stay - neg_bill FROM a
+UNION ALL SELECT 'er_visits', 'rows_in', rows_in FROM e
+UNION ALL SELECT 'er_visits', 'bad_visit_time', bad FROM e
+UNION ALL SELECT 'er_visits', 'rows_out', rows_in - bad FROM e
+UNION ALL SELECT 'wait_times', 'rows_in', rows_in FROM w
+UNION ALL SELECT 'wait_times', 'non_calendar_year', non_year FROM w
+UNION ALL SELECT 'wait_times', 'suppressed_result', suppressed FROM w
+UNION ALL SELECT 'wait_times', 'rows_out', rows_in - non_year FROM w
+"""

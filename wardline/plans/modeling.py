@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wardline.ml import er_wait, features, readmission, smote, splits
 from wardline.ml.features import ER_FEATURES, ER_TARGET, LABEL, READMISSION_FEATURES
 from wardline.ml.metrics import regression_summary
+from wardline.plans import cleaning
 from wardline.plans.inputs import CleanInputs
 from wardline.sources.tables import fingerprint, path_exists, table_path, write_parquet
 from wardline.sources.workspace import dataset_folder
@@ -207,3 +208,44 @@ def feature_importance(inputs: CleanInputs) -> DataFrame:
     w = Window.partitionBy("model").orderBy(F.desc("mean_abs_shap"), "feature")
     top = means.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= IMPORTANCE_TOP)
     return top.select("feature", "mean_abs_shap", "model")
+
+
+# ------------------------------------------------- check SQL (DuckDB)
+
+READMISSION_LABELS_SQL = f"""
+WITH clean_admissions AS ({cleaning.CLEAN_ADMISSIONS_SQL}),
+nxt AS (
+  SELECT admission_id, name, date_of_admission, discharge_date,
+    CASE WHEN name IS NULL THEN NULL ELSE lead(date_of_admission) OVER (
+      PARTITION BY name ORDER BY date_of_admission ASC NULLS LAST, admission_id) END AS next_admission_date
+  FROM clean_admissions
+)
+SELECT admission_id, name, date_of_admission, discharge_date, next_admission_date,
+  CAST(date_diff('day', discharge_date, next_admission_date) AS INTEGER) AS days_to_readmission,
+  CAST(COALESCE(date_diff('day', discharge_date, next_admission_date) BETWEEN 0 AND 30, false) AS INTEGER) AS readmitted_30d
+FROM nxt
+"""
+
+READMISSION_RATE_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS admissions, CAST(sum(readmitted_30d) AS BIGINT) AS readmitted,
+  sum(readmitted_30d) * 100.0 / count(*) AS rate_pct
+FROM ({READMISSION_LABELS_SQL})
+"""
+
+
+def _codes_sql(model: str, table: str, columns: list[str]) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{model}' AS model, '{c}' AS feature, value, CAST(row_number() OVER (ORDER BY value) - 1 AS INTEGER) AS code "
+        f"FROM (SELECT DISTINCT CAST({c} AS VARCHAR) AS value FROM {table} WHERE {c} IS NOT NULL)"
+        for c in columns
+    )
+
+
+_MODELLED_ROWS = " AND ".join(f"{c} IS NOT NULL" for c in ER_FEATURES + [ER_TARGET])
+LABEL_ENCODING_MAPS_SQL = f"""
+WITH clean_admissions AS ({cleaning.CLEAN_ADMISSIONS_SQL}),
+clean_er_visits AS ({cleaning.CLEAN_ER_VISITS_SQL}),
+modelled AS (SELECT * FROM clean_er_visits WHERE {_MODELLED_ROWS})
+{_codes_sql("readmission", "clean_admissions", features.READMISSION_TEXT)}
+UNION ALL {_codes_sql("er_wait", "modelled", features.ER_TEXT)}
+"""
