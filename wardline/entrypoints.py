@@ -212,7 +212,7 @@ def flagship(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _modeling(fn):
     def run(spark: SparkSession, input_dir: str) -> DataFrame:
-        return fn(_inputs(spark, input_dir))
+        return fn(CleanInputs(spark, input_dir, reuse=True))
 
     run.__name__ = fn.__name__
     run.__doc__ = fn.__doc__

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.plans import cleaning
 from wardline.sources.schemas import WAIT_TIMES_REQUIRED
 from wardline.sources.tables import read_raw
+from wardline.sources.workspace import checkpoint_root
 
 
 @dataclass
@@ -30,8 +30,10 @@ class CleanInputs:
             df = build()
             if self.reuse and not name.startswith("raw_"):
                 # Jobs that read a clean table several times (the star build numbers
-                # each dimension separately) keep it in memory, spilling to disk.
-                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+                # each dimension separately) materialise it once in the checkpoint
+                # folder: later reads are plain file scans and hold no memory.
+                checkpoint_root(self.spark)
+                df = df.checkpoint(eager=True)
             self._cache[name] = df
         return self._cache[name]
 

@@ -82,16 +82,17 @@ def readmission_smote_oversample(inputs: CleanInputs) -> DataFrame:
     return _smote_rows(train)
 
 
-def _train_test(inputs: CleanInputs) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _train_test(inputs: CleanInputs) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Complete coded rows (kept in memory for the iterative fits; the caller unpersists), train, test, codes."""
     encoded, codes = _readmission_frame(inputs)
     usable = readmission.complete(encoded).persist(StorageLevel.MEMORY_AND_DISK)
-    return usable.where(F.col("split") == "train"), usable.where(F.col("split") == "test"), codes
+    return usable, usable.where(F.col("split") == "train"), usable.where(F.col("split") == "test"), codes
 
 
 def readmission_model_training(inputs: CleanInputs, trees: int = readmission.TREES) -> DataFrame:
     """Train the five variants, save the deployed bundle, reload it and check its test scores."""
     spark = inputs.spark
-    train, test, codes = _train_test(inputs)
+    usable, train, test, codes = _train_test(inputs)
     smote_train = _smote_rows(train)
     result = readmission.compare_models(train, test, smote_train, codes, trees)
     path = _model_dir(inputs, "readmission")
@@ -100,6 +101,7 @@ def readmission_model_training(inputs: CleanInputs, trees: int = readmission.TRE
     write_parquet(result.sweep, f"{path}/threshold_sweep")
     write_parquet(result.confusion, f"{path}/confusion")
     write_parquet(result.summary, f"{path}/comparison")
+    usable.unpersist()
     return spark.read.parquet(f"{path}/comparison")
 
 
@@ -110,19 +112,22 @@ def readmission_threshold_sweep(inputs: CleanInputs, trees: int = readmission.TR
     path = _model_dir(inputs, "readmission")
     if path_exists(inputs.spark, f"{path}/threshold_sweep/_SUCCESS"):
         return inputs.spark.read.parquet(f"{path}/threshold_sweep")
-    train, test, _ = _train_test(inputs)
+    usable, train, test, _ = _train_test(inputs)
     pos, neg = [int(v) for v in train.agg(F.count_if(F.col(LABEL) == 1), F.count_if(F.col(LABEL) != 1)).first()]
     gbt = readmission.fit_boosted(train, neg / pos if pos else 1.0, trees)
     scored = readmission._positive_probability(gbt, test)
-    return metrics.threshold_sweep(scored, LABEL, "p", readmission.SWEEP_THRESHOLDS)
+    write_parquet(metrics.threshold_sweep(scored, LABEL, "p", readmission.SWEEP_THRESHOLDS), f"{path}/threshold_sweep")
+    usable.unpersist()
+    return inputs.spark.read.parquet(f"{path}/threshold_sweep")
 
 
 def deployed_bundle_path(inputs: CleanInputs) -> str:
     """Folder of the saved readmission bundle for this input, fitting the logistic model when none exists."""
     path = _model_dir(inputs, "readmission")
     if not readmission.bundle_exists(inputs.spark, path):
-        train, _, codes = _train_test(inputs)
+        usable, train, _, codes = _train_test(inputs)
         readmission.fit_logistic(train, codes).save(path)
+        usable.unpersist()
     return path
 
 
