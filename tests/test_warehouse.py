@@ -66,3 +66,38 @@ def test_trend_flags(spark):
     assert [r.trend_flag for r in rows] == ["Baseline Year", "Stable", "Significant Increase", "Baseline Year",
                                             "Baseline Year", "Significant Increase"]
     assert rows[5].yoy_pct_change is None
+
+
+def test_constraint_audit_counts_and_null_checks(spark):
+    from wardline.plans import audit
+
+    d = spark.createDataFrame
+    tables = {
+        "dim_date": d([(20240101, None)], "date_id int, full_date date"),
+        # A made-up patient with an impossible age and one with no age (a null check passes).
+        "dim_patient": d([(1, "A", 130, "75+", "Male", "O+"), (2, "B", None, "Unknown", "Male", "O+")],
+                         "patient_id long, patient_name string, age long, age_group string, gender string, blood_type string"),
+        "dim_hospital": d([(1, "H", None, None, "both")], "hospital_id long, hospital_name string, region string, "
+                                                          "facility_beds long, source string"),
+        "dim_condition": d([(1, "C", None)], "condition_id long, condition_name string, typical_medication string"),
+        "dim_region": d([(1, "R", None, "Canada")], "region_id long, region_name string, province string, country string"),
+        "dim_procedure": d([(1, "P", None, None)], "procedure_id long, procedure_name string, benchmark_days int, "
+                                                   "procedure_category string"),
+        "fact_admissions": d([(1, 1, 1, 1, 20240101, 20240101, "Urgent", 5.0, 0, "Normal"),
+                              (1, 9, 1, 1, 20240101, 20240101, "Urgent", 5.0, 0, "Normal")],
+                             "admission_id long, patient_id long, hospital_id long, condition_id long, admission_date_id int, "
+                             "discharge_date_id int, admission_type string, billing_amount double, "
+                             "length_of_stay_days int, test_results string"),
+        "fact_er_visits": d([("V", 1, 1, 20240101, 3, 1)], "visit_id string, hospital_id long, region_id long, "
+                                                           "visit_date_id int, visit_hour int, visit_month int"),
+        "fact_provincial_wait_times": d([(1, 1, 1, 2024, "Volume")], "wait_time_id long, procedure_id long, "
+                                                                      "region_id long, data_year int, metric string"),
+    }
+    checks = [c for c in audit.CHECKS if c[1] in ("CHK_dim_patient_age", "CHK_fact_er_visits_hour")]
+    result = audit.constraint_audit(tables, checks=checks, required={"dim_patient": ["age"]}, lengths={})
+    got = {r.constraint_name: r.violations for r in result.collect()}
+    assert got["CHK_dim_patient_age"] == 1
+    assert got["NN_dim_patient_age"] == 1
+    assert got["PK_fact_admissions"] == 1
+    assert got["FK_fact_admissions_patient"] == 1
+    assert got["CHK_fact_er_visits_hour"] == 0

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.plans import analysis, cleaning, forecast, modeling, quality, refresh, reports, warehouse
+from wardline.plans import analysis, audit, cleaning, forecast, modeling, quality, refresh, reports, warehouse
 from wardline.plans.inputs import CleanInputs
 from wardline.sources.tables import write_parquet
 from wardline.sources.workspace import dataset_folder
@@ -241,3 +241,8 @@ def wait_trend_line_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     path = dataset_folder(spark, input_dir, "forecast", "wait_trend_line")
     write_parquet(out, path)
     return spark.read.parquet(path)
+
+
+def warehouse_constraint_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Audit the nine star tables against their declared constraints; one row per constraint."""
+    return audit.constraint_audit(_star(spark, input_dir).tables())

@@ -1,6 +1,6 @@
 """Independent DuckDB statements stating what a job returns, by job name."""
 
-from wardline.plans import analysis, cleaning, modeling, quality, reports, warehouse
+from wardline.plans import analysis, audit, cleaning, modeling, quality, reports, warehouse
 
 ORACLE_SQL: dict[str, str] = {
     "admissions_ingest": cleaning.CLEAN_ADMISSIONS_SQL,
@@ -18,6 +18,7 @@ ORACLE_SQL: dict[str, str] = {
     "warehouse_row_counts": warehouse.DIMENSION_ROW_COUNTS_SQL,
     "unmatched_foreign_keys": warehouse.UNMATCHED_FOREIGN_KEYS_SQL,
     "shared_hospital_names": warehouse.SHARED_HOSPITAL_NAMES_SQL,
+    "warehouse_constraint_audit": audit.CONSTRAINT_AUDIT_SQL,
     "kpi_summary": reports.YEARLY_KPI_SQL,
     "er_performance_by_region": reports.ER_REGION_PERFORMANCE_SQL,
     "billing_by_condition": reports.BILLING_BY_CONDITION_SQL,
