@@ -400,3 +400,12 @@ SELECT CAST(row_number() OVER (ORDER BY source_row) AS BIGINT) AS wait_time_id,
   region, indicator, metric, data_year, unit_of_measurement, indicator_result
 FROM kept
 """
+
+
+def ingest_wait_time_workbooks(spark: SparkSession, folder: str, out_path: str) -> IngestResult:
+    """Read sheet ``Table 1`` (header on its second row) of every workbook in ``folder``, clean and write it."""
+    from wardline.sources.workbooks import read_workbooks
+
+    text_columns = [c for c in WAIT_TIMES_REQUIRED if c != "source_row"]
+    raw = read_workbooks(spark, folder, text_columns, required=text_columns).drop("source_file")
+    return _ingest(spark, "wait_times", clean_wait_times(raw), wait_drop_counts(raw), out_path)
