@@ -131,3 +131,12 @@ def test_smote_neighbours_are_exact_and_samples_between_parents(spark):
     synth = np.array([[r.f0, r.f1, r.f2] for r in out.where("row_kind = 'synthetic'").collect()])
     lo, hi = pts.min(axis=0), pts.max(axis=0)
     assert ((synth >= lo - 1e-9) & (synth <= hi + 1e-9)).all()
+
+
+def test_classification_report_known_answer(spark):
+    counts = spark.createDataFrame([("m", 57, 5089, 59, 5874)], "model string, tp long, fp long, fn long, tn long")
+    rows = {r.label: r for r in metrics.classification_report(counts).collect()}
+    assert (round(rows["1"].precision, 3), round(rows["1"].recall, 3), round(rows["1"].f1, 3)) == (0.011, 0.491, 0.022)
+    assert rows["1"].support == 116 and rows["0"].support == 10963
+    assert abs(rows["accuracy"].f1 - (57 + 5874) / 11079) < 1e-12
+    assert abs(rows["macro avg"].recall - (rows["0"].recall + rows["1"].recall) / 2) < 1e-12

@@ -90,7 +90,13 @@ def _train_test(inputs: CleanInputs) -> tuple[DataFrame, DataFrame, DataFrame, D
 
 
 def readmission_model_training(inputs: CleanInputs, trees: int = readmission.TREES) -> DataFrame:
-    """Train the five variants, save the deployed bundle, reload it and check its test scores."""
+    """Train the five variants, save the deployed bundle, reload it and check its test scores.
+
+    Beside the comparison, the confusion counts and a per-class
+    classification report of every variant are written to the model folder.
+    """
+    from wardline.ml import metrics
+
     spark = inputs.spark
     usable, train, test, codes = _train_test(inputs)
     smote_train = _smote_rows(train)
@@ -100,6 +106,7 @@ def readmission_model_training(inputs: CleanInputs, trees: int = readmission.TRE
     readmission.verify_reload(spark, result.bundle, path, test)
     write_parquet(result.sweep, f"{path}/threshold_sweep")
     write_parquet(result.confusion, f"{path}/confusion")
+    write_parquet(metrics.classification_report(spark.read.parquet(f"{path}/confusion")), f"{path}/classification_report")
     write_parquet(result.summary, f"{path}/comparison")
     usable.unpersist()
     return spark.read.parquet(f"{path}/comparison")
