@@ -246,3 +246,11 @@ def wait_trend_line_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
 def warehouse_constraint_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Audit the nine star tables against their declared constraints; one row per constraint."""
     return audit.constraint_audit(_star(spark, input_dir).tables())
+
+
+def wait_trend_changepoint_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Piecewise-linear (changepoint) trend forecasts of every median-wait series, written for the dashboard."""
+    out = forecast.changepoint_forecast(_inputs(spark, input_dir).wait_times)
+    path = dataset_folder(spark, input_dir, "forecast", "wait_trend_changepoint")
+    write_parquet(out, path)
+    return spark.read.parquet(path)
