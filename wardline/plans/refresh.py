@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardline.plans import cleaning, quality, reports, warehouse
 from wardline.plans.inputs import CleanInputs
-from wardline.sources.tables import path_exists, read_text, write_csv, write_parquet, write_text
+from wardline.sources.tables import path_exists, read_csv, read_text, write_csv, write_parquet, write_text
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +50,7 @@ def export_clean_csv(inputs: CleanInputs, target: str) -> DataFrame:
         write_csv(df, path)
         if not path_exists(spark, path):
             raise OSError(f"export folder missing after write: {path}")
-        rows.append((name, spark.read.schema(df.schema).option("header", True).csv(path).count()))
+        rows.append((name, read_csv(spark, path, df.schema).count()))
     return spark.createDataFrame(rows, "dataset string, rows_written bigint")
 
 

@@ -112,9 +112,18 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+# Values keep their padding: some columns are carried raw, spaces included.
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headed CSV folder (no index column) and confirm that it exists."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
     spark = df.sparkSession
     if not path_exists(spark, path + "/_SUCCESS"):
         raise OSError(f"CSV export did not complete: {path}")
@@ -122,13 +131,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed CSV folder back with its declared schema."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**_CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:

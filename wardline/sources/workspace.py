@@ -32,7 +32,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder that every executor can read"
         )
     scratch = tempfile.mkdtemp(prefix="run-")
-    spark.conf.set("spark.checkpoint.dir", scratch)
     sc.setCheckpointDir(scratch)
     return sc.getCheckpointDir() or scratch
 
