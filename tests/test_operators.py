@@ -118,3 +118,21 @@ def test_gaussian_density_integrates_to_about_one(spark):
     xs = np.array([r.wait_min for r in rows])
     ys = np.array([r.density for r in rows])
     assert len(rows) == 100 and abs(np.trapezoid(ys, xs) - 1.0) < 0.05
+
+
+def test_column_name_rules_and_empty_columns(spark):
+    df = spark.createDataFrame([(1, None, "x")], "` Billing Amount ` long, `Wait (min)` string, keep string")
+    assert relational.normalize_column_names(df).columns == ["billing_amount", "wait_min", "keep"]
+    clash = spark.createDataFrame([(1, 2)], "`A b` long, `a_b` long")
+    try:
+        relational.normalize_column_names(clash)
+        raise AssertionError("expected a collision error")
+    except ValueError as err:
+        assert "a_b" in str(err)
+    assert relational.drop_empty_columns(df).columns == [" Billing Amount ", "keep"]
+
+
+def test_category_order_shows_absent_categories(spark):
+    df = spark.createDataFrame([("Low", 5), ("Critical", 1), ("Other", 2), (None, 3)], "u string, n long")
+    rows = [(r.u, r.n) for r in relational.ordered_by_category(df, "u", ["Critical", "High", "Medium", "Low"]).collect()]
+    assert rows == [("Critical", 1), ("High", None), ("Medium", None), ("Low", 5), ("Other", 2), (None, 3)]

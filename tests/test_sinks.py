@@ -49,3 +49,21 @@ def test_refresh_publishes_all_or_nothing(spark, tiny_dir, tmp_path):
     again = refresh.refresh_warehouse(star, target)
     assert {r.table_name: r.row_count for r in again.collect()} == counts
     assert os.path.isdir(os.path.join(target, "versions"))
+
+
+def test_csv_export_reader_maps_null_tokens(spark, tmp_path):
+    from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+    from wardline.sources.tables import MissingInputError, read_csv_export
+
+    path = tmp_path / "export.csv"
+    # A made-up export with suppression tokens in text and number columns.
+    path.write_text("name,age,bill\nAnn,40,12.5\nn/a,nan,--\nBob,N/A,7\n")
+    schema = StructType([StructField("name", StringType()), StructField("age", LongType()),
+                         StructField("bill", DoubleType())])
+    rows = [tuple(r) for r in read_csv_export(spark, str(path), schema).collect()]
+    assert rows == [("Ann", 40, 12.5), (None, None, None), ("Bob", None, 7.0)]
+    with pytest.raises(MissingInputError, match="lacks required columns: ward"):
+        read_csv_export(spark, str(path), StructType(schema.fields + [StructField("ward", StringType())]))
+    with pytest.raises(MissingInputError):
+        read_csv_export(spark, str(tmp_path / "absent.csv"), schema)

@@ -58,3 +58,38 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """
     right = one_row.withColumn("_one", F.lit(1))
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(right), "_one").drop("_one")
+
+
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """Strip and lower-case column names, spaces to ``_``, drop characters outside ``[a-z0-9_]``.
+
+    Raises if two columns would get the same name.
+    """
+    import re
+
+    names = [re.sub(r"[^a-z0-9_]", "", c.strip().lower().replace(" ", "_")) for c in df.columns]
+    seen: dict[str, str] = {}
+    for old, new in zip(df.columns, names):
+        if new in seen:
+            raise ValueError(f"columns {seen[new]!r} and {old!r} both normalise to {new!r}")
+        seen[new] = old
+    return df.toDF(*names)
+
+
+def drop_empty_columns(df: DataFrame) -> DataFrame:
+    """Drop the columns that are null in every row (one aggregation; one count per column reaches the driver)."""
+    counts = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"_{i}") for i, c in enumerate(df.columns)]).first()
+    keep = [c for i, c in enumerate(df.columns) if counts[f"_{i}"] > 0]
+    return df.select(*[F.col(f"`{c}`") for c in keep])
+
+
+def ordered_by_category(df: DataFrame, col: str, order: list[str], keep_absent: bool = True) -> DataFrame:
+    """Rows ordered by a given category order (others after, then nulls); absent categories appear as null rows.
+
+    The order list is a small literal table joined to the data.
+    """
+    spark = df.sparkSession
+    ranks = spark.createDataFrame([(v, i) for i, v in enumerate(order)], f"`{col}` string, _ord int")
+    how = "full" if keep_absent else "left"
+    joined = df.join(ranks, col, how)
+    return joined.orderBy(F.col("_ord").asc_nulls_last(), F.col(col).asc_nulls_last()).drop("_ord")
