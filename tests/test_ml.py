@@ -140,3 +140,15 @@ def test_classification_report_known_answer(spark):
     assert rows["1"].support == 116 and rows["0"].support == 10963
     assert abs(rows["accuracy"].f1 - (57 + 5874) / 11079) < 1e-12
     assert abs(rows["macro avg"].recall - (rows["0"].recall + rows["1"].recall) / 2) < 1e-12
+
+
+def test_smote_neighbours_with_many_duplicates(spark):
+    # Made-up minority rows: forty identical copies plus a few distinct rows.
+    rows = [(i, 100.0, 1.0) for i in range(40)] + [(100 + i, 100.0 + 7 * i, 2.0) for i in range(1, 6)]
+    df = spark.createDataFrame(rows, "id long, b double, c double")
+    nn = smote.nearest_neighbours(df, "id", ["b", "c"], "b", 5).collect()
+    by_x = {}
+    for r in nn:
+        by_x.setdefault(r.x_key, []).append(r.distance)
+    assert all(len(v) == 5 for v in by_x.values()) and len(by_x) == 45
+    assert all(max(by_x[i]) == 0.0 for i in range(40))
