@@ -10,13 +10,14 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.ml import er_wait, features, readmission, smote, splits
+from wardline.ml import er_wait, features, metrics, readmission, smote, splits
 from wardline.ml.features import ER_FEATURES, ER_TARGET, LABEL, READMISSION_FEATURES
 from wardline.ml.metrics import regression_summary
 from wardline.plans import cleaning
+from wardline.operators.stats import apply_codes
 from wardline.plans.inputs import CleanInputs
 from wardline.sources.tables import fingerprint, path_exists, table_path, write_parquet
 from wardline.sources.workspace import dataset_folder
@@ -95,8 +96,6 @@ def readmission_model_training(inputs: CleanInputs, trees: int = readmission.TRE
     Beside the comparison, the confusion counts and a per-class
     classification report of every variant are written to the model folder.
     """
-    from wardline.ml import metrics
-
     spark = inputs.spark
     usable, train, test, codes = _train_test(inputs)
     smote_train = _smote_rows(train)
@@ -114,8 +113,6 @@ def readmission_model_training(inputs: CleanInputs, trees: int = readmission.TRE
 
 def readmission_threshold_sweep(inputs: CleanInputs, trees: int = readmission.TREES) -> DataFrame:
     """Precision, recall and F1 of the boosted model at the five thresholds."""
-    from wardline.ml import metrics
-
     path = _model_dir(inputs, "readmission")
     if path_exists(inputs.spark, f"{path}/threshold_sweep/_SUCCESS"):
         return inputs.spark.read.parquet(f"{path}/threshold_sweep")
@@ -163,8 +160,6 @@ def readmission_contributions(inputs: CleanInputs) -> DataFrame:
 def _er_frame(inputs: CleanInputs) -> DataFrame:
     rows = features.modelled_visits(inputs.er_visits)
     codes = features.codes_for(label_encoding_maps(inputs), "er_wait")
-    from wardline.operators.stats import apply_codes
-
     coded = apply_codes(rows, codes, features.ER_TEXT)
     coded = coded.withColumns({c: F.col(c).cast("double") for c in ER_FEATURES})
     split = splits.random_split(coded.select("source_row"), "source_row")
@@ -210,8 +205,6 @@ def er_wait_contributions(inputs: CleanInputs) -> DataFrame:
 
 def feature_importance(inputs: CleanInputs) -> DataFrame:
     """Top ten features per model by mean absolute contribution, stacked."""
-    from pyspark.sql import Window
-
     readm = readmission_contributions(inputs).withColumn("model", F.lit("readmission"))
     er = er_wait_contributions(inputs).drop("source_row").withColumn("model", F.lit("er_wait"))
     both = readm.drop("admission_id").unionByName(er)
