@@ -54,7 +54,7 @@ def unique(column: str) -> Rule:
 
 
 def run_rules(df: DataFrame, dataset: str, rules: list[Rule]) -> DataFrame:
-    """Evaluate every rule in one pass; one row per rule with its violations and verdict."""
+    """Evaluate every rule in one pass; one row per rule with its violations and a pass flag."""
     aggs = [r.violations.cast("long").alias(f"v{i}") for i, r in enumerate(rules)]
     counts = df.agg(*aggs)
     stack = ", ".join(f"'{r.check}', '{r.column}', v{i}" for i, r in enumerate(rules))

@@ -147,7 +147,7 @@ def constraint_audit(
     lengths: dict[str, dict[str, int]] = LENGTHS,
     keys: list[tuple[str, str, str, list[str]]] = KEYS,
 ) -> DataFrame:
-    """One row per declared constraint of the nine tables: kind, violating rows and verdict."""
+    """One row per declared constraint of the nine tables: kind, violating rows and a pass flag."""
     passes = [_table_pass(t, tables[t], checks, required, lengths, keys) for t in DIMENSIONS + FACTS]
     parts = [p for p in passes if p is not None]
     for (fact, col, dim, key), name in zip(FOREIGN_KEYS, FOREIGN_KEY_NAMES):
