@@ -55,14 +55,29 @@ def export_clean_csv(inputs: CleanInputs, target: str) -> DataFrame:
 
 
 def orphan_counts(tables: dict[str, DataFrame]) -> list[tuple[str, str, int]]:
-    """Fact rows per foreign key whose key is null or absent from its dimension."""
-    out = []
+    """Fact rows per foreign key whose key is null or absent from its dimension (one job for all keys)."""
+    parts = []
     for fact, col, dim, key in FOREIGN_KEYS:
         keys = tables[dim].select(F.col(key).alias("_k"))
         f = tables[fact].select(F.col(col).alias("_fk"))
-        orphans = f.join(keys, f["_fk"] == keys["_k"], "left_anti").count()
-        out.append((fact, col, orphans))
-    return out
+        orphans = f.join(keys, f["_fk"] == keys["_k"], "left_anti").agg(F.count(F.lit(1)).alias("n"))
+        parts.append(orphans.select(F.lit(fact).alias("fact"), F.lit(col).alias("col"), "n"))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    # Ten one-row counts reach the driver.
+    found = {(r.fact, r.col): int(r.n) for r in union.collect()}
+    return [(fact, col, found[(fact, col)]) for fact, col, _, _ in FOREIGN_KEYS]
+
+
+def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table with its row count, computed in one job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+             for n, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("table_name", F.col("row_count").cast("long"))
 
 
 def _marker(target: str) -> str:
@@ -107,7 +122,7 @@ def refresh_warehouse(star: warehouse.Star, target: str) -> DataFrame:
     write_text(spark, _marker(target), version)
     for n, df in staged.items():
         df.createOrReplaceTempView(n)
-    counts = [(n, df.count()) for n, df in staged.items()]
+    counts = [(r.table_name, r.row_count) for r in row_counts(staged).collect()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
