@@ -152,3 +152,25 @@ def test_smote_neighbours_with_many_duplicates(spark):
         by_x.setdefault(r.x_key, []).append(r.distance)
     assert all(len(v) == 5 for v in by_x.values()) and len(by_x) == 45
     assert all(max(by_x[i]) == 0.0 for i in range(40))
+
+
+def test_readmission_split_quotas_and_partition_independence(spark, tiny_dir):
+    import math
+
+    from wardline.ml import splits
+    from wardline.plans.inputs import CleanInputs
+
+    labels = features.readmission_labels(CleanInputs(spark, tiny_dir).admissions).select("admission_id", "readmitted_30d")
+    a = splits.stratified_split(labels, "admission_id", "readmitted_30d")
+    b = splits.stratified_split(labels.repartition(7), "admission_id", "readmitted_30d")
+    rows = a.collect()
+    assert {(r.admission_id, r.split) for r in rows} == {(r.admission_id, r.split) for r in b.collect()}
+    total = len(rows)
+    test = [r for r in rows if r.split == "test"]
+    assert len(test) == math.ceil(0.2 * total)
+    for label in (0, 1):
+        n = sum(1 for r in rows if r.readmitted_30d == label)
+        t = sum(1 for r in test if r.readmitted_30d == label)
+        assert abs(t - 0.2 * n) < 1
+    sample = splits.explanation_sample(a.where("split = 'test'"), "admission_id", 100).collect()
+    assert len(sample) == 100 and {r.admission_id for r in sample} <= {r.admission_id for r in test}
