@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.llm import line_frequency
 from wardline.llm.packing import pack
 from wardline.llm.storage import table
 from wardline.llm.web_archive import read_archives, write_archives
@@ -40,3 +41,8 @@ def archived_pages(spark: SparkSession, input_dir: str) -> DataFrame:
         "record_type",
         "refers_to",
     )
+
+
+def quality_rules(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Measures of every document's text, and whether the quality rules keep it."""
+    return line_frequency.judged(table(spark, input_dir, "documents"))
