@@ -25,6 +25,11 @@ def table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{input_dir.rstrip('/')}/{name}.parquet")
 
 
+def small_or_not(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """Mark a stored table for broadcast if it has at most ``most_rows`` narrow rows; else Spark shuffles both sides."""
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
     """Whole texts of at most ``per_class`` documents of each label value 0 and 1.
 

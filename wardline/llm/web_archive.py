@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.llm.storage import small_or_not, stored
+
 MAGIC = "WARC/1.1\r\n"
 BREAK = "\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -41,6 +43,7 @@ def write_archives(pages: DataFrame, folder: str, records_per_file: int = 20_000
     line breaks within a url become spaces. Of repeated rows with one page_id,
     each is written. The text writer ends each row with the separator that
     ends a WARC record, so archives are written by Spark to any file system.
+    Each file is compressed as a whole and has at most ``records_per_file``.
     """
     page = revisits(pages)
     headers = F.concat(
@@ -59,7 +62,7 @@ def write_archives(pages: DataFrame, folder: str, records_per_file: int = 20_000
         F.concat(F.lit("Content-Length: "), F.octet_length(block)),
     ]
     record = F.concat(F.lit(MAGIC), F.concat_ws("\r\n", *lines), F.lit(BREAK), block)
-    page.select(record.alias("value")).write.option("lineSep", BREAK).option("maxRecordsPerFile", records_per_file).text(folder)
+    page.select(record.alias("value")).write.option("lineSep", BREAK).option("maxRecordsPerFile", records_per_file).option("compression", "gzip").text(folder)
 
 
 def follow(starts: np.ndarray, successors: np.ndarray) -> np.ndarray:
@@ -99,7 +102,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     header says where the next record would begin. Following these links from
     the start of the file reaches the true records alone, and what lies between
     two of them belongs to the payload. The links of one archive, 40 bytes a
-    record, are followed in one task; payloads stay where they are.
+    record, are followed in one task. Payloads stay where they are, but for the
+    few that hold the magic and are joined again.
     """
     pieces = spark.read.option("lineSep", MAGIC).text(folder).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"), "value"
@@ -111,8 +115,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         (F.octet_length("value") + len(MAGIC)).cast("long").alias("length"),
         (F.octet_length(header) + declared + len(MAGIC) + 2 * len(BREAK)).cast("long").alias("record_length"),
     )
-    joints = links.groupBy("file").applyInPandas(_chains, "file string, row long, owner long")
-    marked = pieces.join(joints, ["file", "row"], "left")
+    joints = stored(links.groupBy("file").applyInPandas(_chains, "file string, row long, owner long"), "joints")
+    marked = pieces.join(small_or_not(joints), ["file", "row"], "left")
     whole = marked.where(F.col("owner").isNull()).select("value")
     parts = marked.where(F.col("owner").isNotNull()).groupBy("file", "owner").agg(F.sort_array(F.collect_list(F.struct("row", "value"))).alias("parts"))
     records = whole.union(parts.select(F.array_join("parts.value", MAGIC)))
