@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import line_frequency
+from wardline.llm import line_frequency, near_duplicates, near_lines
 from wardline.llm.packing import pack
 from wardline.llm.storage import table
 from wardline.llm.web_archive import read_archives, write_archives
@@ -46,3 +46,13 @@ def archived_pages(spark: SparkSession, input_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measures of every document's text, and whether the quality rules keep it."""
     return line_frequency.judged(table(spark, input_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The class of exact and near copies that every document belongs to."""
+    return near_duplicates.near_duplicate_classes(table(spark, input_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier line of the corpus."""
+    return near_lines.without_repeated_lines(table(spark, input_dir, "documents"))
