@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import line_frequency, near_duplicates, near_lines
+from wardline.llm import decontamination, line_frequency, near_duplicates, near_lines, quality_model
 from wardline.llm.packing import pack
 from wardline.llm.storage import table
 from wardline.llm.web_archive import read_archives, write_archives
@@ -56,3 +56,21 @@ def near_duplicate_documents(spark: SparkSession, input_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier line of the corpus."""
     return near_lines.without_repeated_lines(table(spark, input_dir, "documents"))
+
+
+def leaked_benchmark_questions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The documents that hold a benchmark question, word for word or with other values."""
+    return decontamination.leaked_questions(table(spark, input_dir, "documents"), table(spark, input_dir, "benchmark"))
+
+
+def with_holdout(spark: SparkSession, input_dir: str, parts: int, held: int, score) -> DataFrame:
+    """Score all documents with a model that never sees the labels of one part of the ids."""
+    docs, labels = table(spark, input_dir, "documents"), table(spark, input_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == held
+    scores = score(docs, labels.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How likely every document is of good quality; a quarter of the labels is held out for testing."""
+    return with_holdout(spark, input_dir, 4, 2, quality_model.scored)

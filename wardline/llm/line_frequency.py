@@ -22,6 +22,16 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(text, WHITE_SPACE), lambda w: w != "")
 
 
+def window_hashes(words: Column, size: int) -> Column:
+    """The hash of every run of ``size`` words, in order."""
+
+    def windows(hashed: Column) -> Column:
+        whole = F.slice(hashed, 1, F.greatest(F.size(hashed) - (size - 1), F.lit(0)))
+        return F.transform(whole, lambda h, i: F.xxhash64(h, *[F.get(hashed, i + k) for k in range(1, size)]))
+
+    return bound(F.transform(words, lambda w: F.xxhash64(w)), windows)
+
+
 def repeated_words(words: Column) -> Column:
     """Number of words that lie in a run of ``WINDOW`` words found twice or more in the text.
 
@@ -41,11 +51,7 @@ def repeated_words(words: Column) -> Column:
         placed = F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long")).otherwise(bound(F.sort_array(placed), repeats))
 
-    def windows(hashed: Column) -> Column:
-        whole = F.slice(hashed, 1, F.greatest(F.size(hashed) - (WINDOW - 1), F.lit(0)))
-        return F.transform(whole, lambda h, i: F.xxhash64(h, *[F.get(hashed, i + k) for k in range(1, WINDOW)]))
-
-    return bound(F.transform(words, lambda w: F.xxhash64(w)), lambda hashed: bound(windows(hashed), count))
+    return bound(window_hashes(words, WINDOW), count)
 
 
 def measured(docs: DataFrame) -> DataFrame:

@@ -54,8 +54,8 @@ class Words:
         inside[-1] = False
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.start, self.end = edges[::2], edges[1::2]
-        begins = np.cumsum([0] + [len(e) + 1 for e in encoded])
-        self.bounds = np.searchsorted(self.start, begins)
+        self.begins = np.cumsum([0] + [len(e) + 1 for e in encoded])
+        self.bounds = np.searchsorted(self.start, self.begins)
         up, self._down = _powers(1 << int(len(self.data)).bit_length())
         self._total = np.concatenate([[np.uint64(0)], np.cumsum((self.data + np.uint64(1)) * up[: len(self.data)], dtype=np.uint64)])
 
