@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import decontamination, line_frequency, near_duplicates, near_lines, quality_model
+from wardline.llm import decontamination, line_frequency, near_duplicates, near_lines, quality_model, repeated_bytes, toxicity
 from wardline.llm.packing import pack
 from wardline.llm.storage import table
 from wardline.llm.web_archive import read_archives, write_archives
@@ -74,3 +74,20 @@ def with_holdout(spark: SparkSession, input_dir: str, parts: int, held: int, sco
 def document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     """How likely every document is of good quality; a quarter of the labels is held out for testing."""
     return with_holdout(spark, input_dir, 4, 2, quality_model.scored)
+
+
+def document_toxicity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How likely every document is toxic; a third of the labels is held out for testing."""
+    return with_holdout(spark, input_dir, 3, 1, toxicity.scored)
+
+
+def repeated_byte_removal(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much of every document repeats earlier strings of 100 bytes, and a checksum of the rest."""
+    found = repeated_bytes.removed_repeats(table(spark, input_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
