@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import decontamination, line_frequency, near_duplicates, near_lines, quality_model, repeated_bytes, toxicity
+from wardline.llm import decontamination, line_frequency, near_duplicates, near_lines, page_text, quality_model, repeated_bytes, toxicity
 from wardline.llm.packing import pack
 from wardline.llm.storage import table
 from wardline.llm.web_archive import read_archives, write_archives
@@ -91,3 +91,8 @@ def repeated_byte_removal(spark: SparkSession, input_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def extracted_pages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.main_text(table(spark, input_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

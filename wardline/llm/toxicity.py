@@ -20,6 +20,8 @@ LEXICON = (
 #: Word beginnings of so many bytes are patterns that can vote; None stands for the whole word.
 BEGINNINGS = (None, 4, 5, 6, 7)
 MAX_VOTERS = 400
+#: Least log odds of a vote. It keeps the model from taking one language's voters for signs of clean text.
+LEAST_TRUST = 3.0
 
 
 def marks(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +90,7 @@ def label_model(cast: np.ndarray, prior: float, rounds: int = 25) -> np.ndarray:
         np.fill_diagonal(shared, 1)
         weight = 1 / shared.sum(0)
         silent = prior * np.clip((posterior * ~cast.any(1)).sum() / max(posterior.sum(), 1e-9), 0.05, 1)
-        odds = np.log(silent / (1 - prior)) + seen @ (weight * np.log(hit / slip))
+        odds = np.log(silent / (1 - prior)) + seen @ (weight * np.maximum(np.log(hit / slip), LEAST_TRUST))
         posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return posterior
 
