@@ -20,8 +20,8 @@ LEXICON = (
 #: Word beginnings of so many bytes are patterns that can vote; None stands for the whole word.
 BEGINNINGS = (None, 4, 5, 6, 7)
 MAX_VOTERS = 400
-#: Least log odds of a vote. It keeps the model from taking one language's voters for signs of clean text.
-LEAST_TRUST = 3.0
+#: Least log odds of a vote, enough to outweigh the silence of the others. It keeps the model from taking one language's voters for signs of clean text.
+LEAST_TRUST = 6.0
 
 
 def marks(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
