@@ -240,6 +240,11 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
     idx = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
         F.least(F.floor((F.col("_v") - F.col("lo")) / width), F.lit(bins - 1))
     )
+    # Division and the returned edges can round apart, by one bin at most.
+    idx = idx.cast("int")
+    idx = F.when((idx > 0) & (F.col("_v") < F.col("lo") + idx * width), idx - 1).when(
+        (idx < bins - 1) & (F.col("_v") >= F.col("lo") + (idx + 1) * width) & (F.col("hi") > F.col("lo")), idx + 1
+    ).otherwise(idx)
     counted = attach_row(vals, bounds).select(idx.cast("int").alias("bin")).groupBy("bin").agg(
         F.count(F.lit(1)).alias("rows")
     )
@@ -348,24 +353,9 @@ def ordinal_codes(df: DataFrame, columns: list[str]) -> DataFrame:
 def apply_codes(df: DataFrame, codes: DataFrame, columns: list[str], unseen: int = 0) -> DataFrame:
     """Replace each text column by its code from ``codes``; null and unseen values get ``unseen``.
 
-    The code table is collected to build a literal map only when it is small
-    (it has one row per distinct category); otherwise it is joined.
+    Each column is one join, which adaptive execution turns into a broadcast
+    when the codes are measured small.
     """
-    rows = codes.select("feature", "value", "code").collect() if codes.count() <= 100_000 else None
-    if rows is not None:
-        by_feature: dict[str, list] = {}
-        for r in rows:
-            by_feature.setdefault(r.feature, []).append((r.value, r.code))
-        out = {}
-        for c in columns:
-            pairs = by_feature.get(c, [])
-            if pairs:
-                m = F.create_map(*[F.lit(x) for kv in pairs for x in kv])
-                out[c] = F.coalesce(F.try_element_at(m, F.col(c).cast("string")), F.lit(unseen))
-            else:
-                out[c] = F.lit(unseen)
-            out[c] = out[c].cast("double")
-        return df.withColumns(out)
     result = df
     for c in columns:
         m = codes.where(F.col("feature") == c).select(F.col("value").alias(f"_val_{c}"), F.col("code").alias(f"_code_{c}"))
@@ -391,7 +381,3 @@ def least_squares(df: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
     )
     sse = F.greatest(F.col("syy") - F.col("slope") * F.col("sxy"), F.lit(0.0))
     return m.withColumn("sse", sse)
-
-
-def first_and_last(col: Column) -> tuple[Column, Column]:
-    return F.min(col), F.max(col)

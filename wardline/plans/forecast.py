@@ -77,7 +77,6 @@ def trend_forecast(wait_times: DataFrame, horizon: int = HORIZON_YEARS, interval
 
 CHANGEPOINT_PRIOR = 0.3
 CHANGEPOINT_RANGE = 0.8
-MAX_CHANGEPOINTS = 25
 
 
 def fit_piecewise(years: np.ndarray, values: np.ndarray, prior_scale: float = CHANGEPOINT_PRIOR) -> dict:
@@ -95,7 +94,7 @@ def fit_piecewise(years: np.ndarray, values: np.ndarray, prior_scale: float = CH
     scale = float(np.max(np.abs(values))) or 1.0
     y = values / scale
     distinct = np.unique(t)
-    cps = distinct[(distinct > 0) & (distinct <= CHANGEPOINT_RANGE)][:MAX_CHANGEPOINTS]
+    cps = distinct[(distinct > 0) & (distinct <= CHANGEPOINT_RANGE)]
     base = np.column_stack([np.ones_like(t), t])
     hinge = np.column_stack([np.maximum(t - c, 0.0) for c in cps]) if len(cps) else np.zeros((len(t), 0))
     line, *_ = np.linalg.lstsq(base, y, rcond=None)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardline.sources.schemas import RAW_SCHEMAS
-from wardline.sources.workspace import checkpoint_root
 
 
 class MissingInputError(FileNotFoundError):
@@ -35,9 +34,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    # An overwriting rename: readers see the old marker or the new one, never none.
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(p.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(fs.makeQualified(tmp), fs.makeQualified(p), options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -73,25 +74,7 @@ def read_declared(
     if missing:
         raise MissingInputError(f"{path} lacks required columns: {', '.join(missing)}")
     present = StructType([f for f in schema.fields if f.name in stored])
-    return spread(spark.read.schema(present).parquet(path), present.fields[0].name)
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Spread a scan that lands in far fewer tasks than the cluster has cores.
-
-    A large file written as one row group is read by a single task, which
-    would then run every row-level cleaning rule alone. Such a scan is
-    hash-partitioned on its unique key column (no sort, unlike a round-robin
-    split) and materialised in the checkpoint folder, so that filters are not
-    pushed back into the single scan task. A scan that already has enough
-    splits is left as it is.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        checkpoint_root(spark)
-        return df.repartition(cores, F.col(key)).checkpoint(eager=True)
-    return df
+    return spark.read.schema(present).parquet(path)
 
 
 def read_raw(spark: SparkSession, input_dir: str, name: str, required: list[str] | None = None) -> DataFrame:
@@ -118,6 +101,7 @@ _CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "multiLine": True,
 }
 
 
