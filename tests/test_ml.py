@@ -174,3 +174,19 @@ def test_readmission_split_quotas_and_partition_independence(spark, tiny_dir):
         assert abs(t - 0.2 * n) < 1
     sample = splits.explanation_sample(a.where("split = 'test'"), "admission_id", 100).collect()
     assert len(sample) == 100 and {r.admission_id for r in sample} <= {r.admission_id for r in test}
+
+
+def test_smote_keeps_training_rows_with_missing_numbers(spark):
+    rows = [(i, float(i), 1.0, 1) for i in range(8)] + [(50, None, 2.0, 1), (51, 3.0, None, 0)]
+    rows += [(100 + i, float(i), 0.0, 0) for i in range(30)]
+    df = spark.createDataFrame(rows, "id long, f0 double, f1 double, y int")
+    out = smote.oversample(df, "id", "y", ["f0", "f1"], "f0")
+    assert out.where("row_kind = 'original'").count() == len(rows)
+    assert out.where("y = 1").count() == out.where("y = 0").count() == 31
+    assert out.where("row_kind = 'synthetic' and (f0 is null or f1 is null)").count() == 0
+
+
+def test_confusion_cells_hold_every_pair_of_classes(spark):
+    counts = spark.createDataFrame([("m", 3, 0, 2, 9)], "model string, tp long, fp long, fn long, tn long")
+    got = {tuple(r) for r in metrics.confusion_cells(counts).collect()}
+    assert got == {("m", 0, 0, 9), ("m", 0, 1, 0), ("m", 1, 0, 2), ("m", 1, 1, 3)}

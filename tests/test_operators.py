@@ -136,3 +136,12 @@ def test_category_order_shows_absent_categories(spark):
     df = spark.createDataFrame([("Low", 5), ("Critical", 1), ("Other", 2), (None, 3)], "u string, n long")
     rows = [(r.u, r.n) for r in relational.ordered_by_category(df, "u", ["Critical", "High", "Medium", "Low"]).collect()]
     assert rows == [("Critical", 1), ("High", None), ("Medium", None), ("Low", 5), ("Other", 2), (None, 3)]
+
+
+def test_exact_quantiles_of_heavily_tied_values(spark):
+    vals = [3.0] * 5000 + [1.0] * 40 + [7.0] * 2000 + [float(i) / 7 for i in range(300)]
+    df = spark.createDataFrame([(v,) for v in vals], "v double").repartition(5)
+    probs = [0.0, 0.25, 0.5, 0.713, 1.0]
+    out = stats.exact_quantiles(df, [], "v", probs)
+    assert np.allclose([out.first()[f"q{i}"] for i in range(5)], np.quantile(vals, probs))
+    assert "collect_list" not in out._jdf.queryExecution().toString()

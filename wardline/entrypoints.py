@@ -7,13 +7,17 @@ else beside ``spark.checkpoint.dir``), in a subfolder named after the input.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.plans import analysis, audit, cleaning, forecast, modeling, quality, refresh, reports, warehouse
+from wardline.plans import analysis, audit, capacity, cleaning, forecast, modeling, quality, refresh, reports, warehouse
 from wardline.plans.inputs import CleanInputs
 from wardline.sources.tables import write_parquet
 from wardline.sources.workspace import dataset_folder
 
+log = logging.getLogger(__name__)
+
 
 def _inputs(spark: SparkSession, input_dir: str) -> CleanInputs:
     return CleanInputs(spark, input_dir)
@@ -66,9 +70,22 @@ def wait_times_quality_checks(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per-dataset summary of the 50 checks (the rows are returned even when checks fail)."""
+    """Per-dataset summary of the 50 checks, returned even when checks fail.
+
+    Every failing check is logged; ``all_passed`` tells whether loading may go on.
+    """
+    i = _inputs(spark, input_dir)
+    path = dataset_folder(spark, input_dir, "quality_checks")
+    write_parquet(quality.all_checks(i.admissions, i.er_visits, i.wait_times), path)
+    results = spark.read.parquet(path)
+    quality.log_failures(results)
+    return quality.gate_summary(results)
+
+
+def failed_check_details(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The unexpected values or the extreme behind every failed quality check."""
     i = _inputs(spark, input_dir)
-    return quality.gate_summary(quality.all_checks(i.admissions, i.er_visits, i.wait_times))
+    return quality.failed_check_details(i.admissions, i.er_visits, i.wait_times)
 
 
 # --------------------------------------------------------------- warehouse
@@ -101,16 +118,25 @@ def dim_procedure(spark: SparkSession, input_dir: str) -> DataFrame:
     return warehouse.dim_procedure(_inputs(spark, input_dir).wait_times)
 
 
+def _fact(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """A fact table; clean rows whose keys did not resolve are written to ``quarantine`` and counted in the log."""
+    build = next(b for b in _star(spark, input_dir).fact_builds() if b.name == name)
+    path = dataset_folder(spark, input_dir, "quarantine", name)
+    write_parquet(build.unresolved, path)
+    log.info("%s: %d rows with unresolved keys in %s", name, spark.read.parquet(path).count(), path)
+    return build.fact
+
+
 def fact_admissions(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _star(spark, input_dir).fact_admissions
+    return _fact(spark, input_dir, "fact_admissions")
 
 
 def fact_er_visits(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _star(spark, input_dir).fact_er_visits
+    return _fact(spark, input_dir, "fact_er_visits")
 
 
 def fact_provincial_wait_times(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _star(spark, input_dir).fact_provincial_wait_times
+    return _fact(spark, input_dir, "fact_provincial_wait_times")
 
 
 def warehouse_row_counts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -189,6 +215,7 @@ billing_histogram = _analysis(analysis.billing_histogram)
 stay_box_by_condition = _analysis(analysis.stay_box_by_condition)
 billing_box_by_admission_type = _analysis(analysis.billing_box_by_admission_type)
 wait_density_by_urgency = _analysis(analysis.wait_density_by_urgency)
+cleaning_report = _analysis(analysis.cleaning_report)
 monthly_admissions = _analysis(analysis.monthly_admissions)
 admission_peak_trough = _analysis(analysis.admission_peak_trough)
 er_benchmark_rates = _analysis(analysis.er_benchmark_rates)
@@ -202,9 +229,13 @@ approx_wait_quantiles = _analysis(analysis.approx_wait_quantiles)
 approx_distinct_patients = _analysis(analysis.approx_distinct_patients)
 
 
-def flagship(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The yearly KPI report, end to end from raw extracts."""
-    return kpi_summary(spark, input_dir)
+def hospital_monthly_volume(spark: SparkSession, input_dir: str) -> DataFrame:
+    i = _inputs(spark, input_dir)
+    return capacity.monthly_volume(i.admissions, i.er_visits)
+
+
+def hospital_daily_census(spark: SparkSession, input_dir: str) -> DataFrame:
+    return capacity.daily_census(_inputs(spark, input_dir).admissions)
 
 
 # ------------------------------------------------------------------- models
@@ -226,6 +257,10 @@ readmission_split = _modeling(modeling.readmission_split)
 explanation_sample = _modeling(modeling.explanation_sample)
 readmission_smote_oversample = _modeling(modeling.readmission_smote_oversample)
 readmission_model_training = _modeling(modeling.readmission_model_training)
+readmission_confusion_matrix = _modeling(modeling.readmission_confusion_matrix)
+readmission_classification_report = _modeling(modeling.readmission_classification_report)
+readmission_fairness_audit = _modeling(modeling.readmission_fairness_audit)
+er_wait_test_predictions = _modeling(modeling.er_wait_test_predictions)
 readmission_threshold_sweep = _modeling(modeling.readmission_threshold_sweep)
 er_wait_model_training = _modeling(modeling.er_wait_model_training)
 risk_scoring = _modeling(modeling.risk_scoring)

@@ -15,11 +15,17 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Rule:
-    """A named check on one column and the aggregate that counts its violations."""
+    """A named check on one column and the aggregate that counts its violations.
+
+    ``unexpected`` marks the rows whose value a failed check lists, and
+    ``extreme`` is the aggregate that shows how far a bound was missed.
+    """
 
     check: str
     column: str
     violations: Column
+    unexpected: Column | None = None
+    extreme: Column | None = None
 
 
 def not_null(column: str) -> Rule:
@@ -30,17 +36,17 @@ def not_null(column: str) -> Rule:
 def in_set(column: str, allowed: list[str]) -> Rule:
     """Violations are values outside ``allowed`` (exact match); a null is a violation."""
     inside = F.coalesce(F.col(column).isin(*allowed), F.lit(False))
-    return Rule("in_set", column, F.count_if(~inside))
+    return Rule("in_set", column, F.count_if(~inside), unexpected=~inside)
 
 
 def at_least(column: str, bound: float) -> Rule:
     """Violations are values below ``bound``; nulls pass."""
-    return Rule("min", column, F.count_if(F.col(column) < bound))
+    return Rule("min", column, F.count_if(F.col(column) < bound), extreme=F.min(column))
 
 
 def at_most(column: str, bound: float) -> Rule:
     """Violations are values above ``bound``; nulls pass."""
-    return Rule("max", column, F.count_if(F.col(column) > bound))
+    return Rule("max", column, F.count_if(F.col(column) > bound), extreme=F.max(column))
 
 
 def between(column: str, low: float, high: float) -> list[Rule]:
@@ -66,3 +72,33 @@ def run_rules(df: DataFrame, dataset: str, rules: list[Rule]) -> DataFrame:
         F.col("violations").cast("long"),
         (F.col("violations") == 0).alias("passed"),
     )
+
+
+def failure_details(df: DataFrame, dataset: str, rules: list[Rule]) -> DataFrame:
+    """What each failed rule found: every unexpected value with its rows, or one row with the extreme."""
+    listed = [r for r in rules if r.unexpected is not None]
+    others = [r for r in rules if r.unexpected is None]
+    cells = [
+        F.when(r.unexpected, F.struct(F.lit(r.check).alias("check"), F.lit(r.column).alias("column"), F.col(r.column).cast("string").alias("value")))
+        for r in listed
+    ]
+    values = (
+        df.select(F.explode(F.array_compact(F.array(*cells))).alias("_c"))
+        .groupBy("_c.check", "_c.column", "_c.value")
+        .agg(F.count(F.lit(1)).alias("violations"))
+        .withColumn("found", F.lit(None).cast("double"))
+    )
+    measured = df.agg(
+        *[
+            F.struct(
+                F.lit(r.check).alias("check"),
+                F.lit(r.column).alias("column"),
+                F.lit(None).cast("string").alias("value"),
+                r.violations.cast("long").alias("violations"),
+                (F.lit(None) if r.extreme is None else r.extreme).cast("double").alias("found"),
+            ).alias(f"r{i}")
+            for i, r in enumerate(others)
+        ]
+    )
+    rows = measured.select(F.inline(F.array(*measured.columns))).where("violations > 0")
+    return values.unionByName(rows).select(F.lit(dataset).alias("dataset"), "*")

@@ -89,9 +89,10 @@ def exact_quantiles(
     ``percentile`` keeps every distinct value of a group in one task, which
     does not scale for continuous values. Instead: (1) ``percentile_approx``
     brackets each wanted rank within a rank error of ``n / accuracy``;
-    (2) one pass counts the values below each bracket and gathers the few
-    values inside it; (3) the exact order statistics are read from the
-    sorted bracket. Returns ``group_cols``, ``n`` and ``q0``, ``q1``, ... .
+    (2) one pass counts the rows below each bracket and at each distinct
+    value inside it, so tied values collapse before the shuffle; (3) running
+    totals over the few values of a bracket give the exact order statistics.
+    Returns ``group_cols``, ``n`` and ``q0``, ``q1``, ... .
     A bracket that misses its rank (not expected) falls back to the exact
     ``percentile`` aggregate for that quantile.
     """
@@ -117,29 +118,37 @@ def exact_quantiles(
         bounds += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}")]
     first = first.select(*groups, "n", *bounds)
     joined = vals.join(first, groups, "inner") if groups else attach_row(vals, first)
-    second_aggs = []
-    for i, _ in enumerate(probs):
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        inside = (F.col("_v") >= lo) & (F.col("_v") <= hi)
-        second_aggs += [
-            F.count_if(F.col("_v") < lo).alias(f"_below{i}"),
-            F.sort_array(F.collect_list(F.when(inside, F.col("_v")))).alias(f"_in{i}"),
+    # One entry per wanted rank: the value when inside its bracket, null when below it, none when above.
+    v = F.col("_v")
+    entries = [
+        F.when(v <= F.col(f"_hi{i}"), F.struct(F.lit(i).alias("i"), F.when(v >= F.col(f"_lo{i}"), v).alias("at")))
+        for i in range(len(probs))
+    ]
+    counted = (
+        joined.select(*groups, "n", F.explode(F.array(*entries)).alias("_e"))
+        .where(F.col("_e").isNotNull())
+        .groupBy(*groups, "n", F.col("_e.i").alias("_i"), F.col("_e.at").alias("_at"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    upwards = Window.partitionBy(*groups, "_i").orderBy(F.col("_at").asc_nulls_first())
+    counted = counted.withColumn("_upto", F.sum("_rows").over(upwards))
+    aggs = []
+    for i, p in enumerate(probs):
+        pos = (F.col("n") - 1) * F.lit(p)
+        mine, k_lo, k_hi = F.col("_i") == i, F.floor(pos), F.ceil(pos)
+        aggs += [
+            F.coalesce(F.max(F.when(mine & F.col("_at").isNull(), F.col("_rows"))), F.lit(0)).alias(f"_below{i}"),
+            F.min(F.when(mine & (F.col("_upto") > k_lo), F.col("_at"))).alias(f"_vlo{i}"),
+            F.min(F.when(mine & (F.col("_upto") > k_hi), F.col("_at"))).alias(f"_vhi{i}"),
         ]
-    second = joined.groupBy(*groups, "n").agg(*second_aggs)
+    found = counted.groupBy(*groups, "n").agg(*aggs)
     outs = []
     for i, p in enumerate(probs):
         pos = (F.col("n") - 1) * F.lit(p)
-        k_lo = F.floor(pos).cast("long")
-        k_hi = F.ceil(pos).cast("long")
-        frac = pos - k_lo
-        arr, below = F.col(f"_in{i}"), F.col(f"_below{i}")
-        size = F.size(arr)
-        ok = (k_lo >= below) & (k_hi - below < size)
-        v_lo = F.when(ok, F.element_at(arr, (k_lo - below + 1).cast("int")))
-        v_hi = F.when(ok, F.element_at(arr, (k_hi - below + 1).cast("int")))
-        outs.append((v_lo + (v_hi - v_lo) * frac).alias(f"q{i}"))
-        outs.append(ok.alias(f"_ok{i}"))
-    result = second.select(*groups, "n", *outs)
+        lo, hi = F.col(f"_vlo{i}"), F.col(f"_vhi{i}")
+        outs.append((lo + (hi - lo) * (pos - F.floor(pos))).alias(f"q{i}"))
+        outs.append(((F.col(f"_below{i}") <= F.floor(pos)) & hi.isNotNull()).alias(f"_ok{i}"))
+    result = found.select(*groups, "n", *outs)
     return _fallback(result, vals, groups, probs)
 
 

@@ -305,6 +305,48 @@ def approx_distinct_patients(inputs: CleanInputs, rsd: float = 0.01) -> DataFram
     )
 
 
+# ------------------------------------------------- what cleaning leaves
+
+
+def _measures(df: DataFrame, dataset: str, measured: list[tuple[str, str]]) -> DataFrame:
+    """The given measures of a clean table, and the nulls of every column that has any, in one pass."""
+    of = {"min": F.min, "max": F.max, "mean": F.avg, "distinct": F.count_distinct}
+    types = dict(df.dtypes)
+    cells = []
+    for measure, column in measured:
+        result = of[measure](column)
+        is_day = types[column] == "date"
+        cells.append((measure, column, F.lit(None) if is_day else result, result if is_day else F.lit(None)))
+    cells += [("nulls", c, F.count_if(F.col(c).isNull()), F.lit(None)) for c in df.columns]
+    one = df.agg(
+        *[
+            F.struct(
+                F.lit(m).alias("measure"),
+                F.lit(c).alias("column_name"),
+                value.cast("double").alias("value"),
+                day.cast("date").alias("day"),
+            ).alias(f"m{i}")
+            for i, (m, c, value, day) in enumerate(cells)
+        ]
+    )
+    rows = one.select(F.lit(dataset).alias("dataset"), F.inline(F.array(*one.columns)))
+    return rows.where("measure <> 'nulls' or value > 0")
+
+
+def cleaning_report(inputs: CleanInputs) -> DataFrame:
+    """What each clean table holds: date or year range, mean measures, distinct provinces and procedures, nulls left."""
+    admissions = [("min", "date_of_admission"), ("max", "date_of_admission"), ("mean", "billing_amount"), ("mean", "length_of_stay_days")]
+    visits = [("mean", "total_wait_time_min"), ("mean", "time_to_doctor_min")]
+    waits = [("min", "data_year"), ("max", "data_year"), ("distinct", "province"), ("distinct", "indicator")]
+    return _union(
+        [
+            _measures(inputs.admissions, "admissions", admissions),
+            _measures(inputs.er_visits, "er_visits", visits),
+            _measures(inputs.wait_times, "wait_times", waits),
+        ]
+    )
+
+
 # ----------------------------------------------------------- reconciliation
 
 

@@ -7,6 +7,7 @@ The only shuffle numbers the surviving rows (admission and wait-time ids).
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from wardline.sources.schemas import WAIT_TIMES_REQUIRED
 from wardline.sources.tables import read_raw, write_parquet
 from wardline.sources.workbooks import read_workbooks
 
+log = logging.getLogger(__name__)
+
 # ---------------------------------------------------------------- admissions
 
 ADMISSION_LABELS = [
@@ -279,7 +282,7 @@ def wait_drop_counts(raw: DataFrame) -> DataFrame:
 
 @dataclass
 class IngestResult:
-    """A written clean table and the row accounting of its cleaning."""
+    """A written clean table and the written row accounting of its cleaning."""
 
     dataset: str
     path: str
@@ -289,7 +292,10 @@ class IngestResult:
 
 def _ingest(spark: SparkSession, dataset: str, clean: DataFrame, report: DataFrame, out: str) -> IngestResult:
     write_parquet(clean, out)
-    return IngestResult(dataset, out, spark.read.parquet(out), report)
+    write_parquet(report, f"{out}_report")
+    written = spark.read.parquet(f"{out}_report")
+    log.info("%s ingest: %s", dataset, written.first().asDict())
+    return IngestResult(dataset, out, spark.read.parquet(out), written)
 
 
 def ingest_admissions(spark: SparkSession, input_dir: str, out_path: str) -> IngestResult:

@@ -25,6 +25,8 @@ from wardline.sources.workspace import dataset_folder
 RISK_TOP_FEATURES = 8
 IMPORTANCE_TOP = 10
 SAMPLE_SIZE = 500
+CLASS_NAMES = {"0": "Not Readmitted", "1": "Readmitted"}
+AUDITED_GROUPS = ["gender", "age_group", "insurance_provider"]
 
 
 def _model_dir(inputs: CleanInputs, *parts: str) -> str:
@@ -79,8 +81,7 @@ def _smote_rows(train: DataFrame) -> DataFrame:
 
 def readmission_smote_oversample(inputs: CleanInputs) -> DataFrame:
     encoded, _ = _readmission_frame(inputs)
-    train = readmission.complete(encoded.where(F.col("split") == "train"))
-    return _smote_rows(train)
+    return _smote_rows(encoded.where(F.col("split") == "train"))
 
 
 def _train_test(inputs: CleanInputs) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
@@ -111,6 +112,62 @@ def readmission_model_training(inputs: CleanInputs, trees: int = readmission.TRE
     return spark.read.parquet(f"{path}/comparison")
 
 
+def _trained(inputs: CleanInputs, table: str) -> DataFrame:
+    """A table that the readmission training job writes, training first when it is missing."""
+    path = f"{_model_dir(inputs, 'readmission')}/{table}"
+    if not path_exists(inputs.spark, f"{path}/_SUCCESS"):
+        readmission_model_training(inputs)
+    return inputs.spark.read.parquet(path)
+
+
+def readmission_confusion_matrix(inputs: CleanInputs) -> DataFrame:
+    """Test admissions of every model by actual and predicted class, empty cells as 0."""
+    return metrics.confusion_cells(_trained(inputs, "confusion"))
+
+
+def readmission_classification_report(inputs: CleanInputs) -> DataFrame:
+    """Precision, recall, F1 and support of every model by class, with accuracy and means.
+
+    The accuracy row holds the accuracy in ``f1`` and no precision or recall.
+    """
+    names = F.create_map(*[F.lit(x) for pair in CLASS_NAMES.items() for x in pair])
+    report = metrics.classification_report(_trained(inputs, "confusion"))
+    per_class = F.col("label") != "accuracy"
+    return report.select(
+        "model",
+        F.coalesce(names[F.col("label")], F.col("label")).alias("class"),
+        F.when(per_class, F.col("precision")).alias("precision"),
+        F.when(per_class, F.col("recall")).alias("recall"),
+        "f1",
+        "support",
+    )
+
+
+def readmission_fairness_audit(inputs: CleanInputs) -> DataFrame:
+    """Errors of the deployed model on the test admissions of each patient group."""
+    bundle = deployed_bundle(inputs)
+    groups = inputs.admissions.select("admission_id", *[F.col(a).alias(f"_{a}") for a in AUDITED_GROUPS])
+    encoded, _ = _readmission_frame(inputs)
+    test = readmission.complete(encoded.where(F.col("split") == "test"))
+    scored = readmission.score_rows(bundle, test).join(groups, "admission_id")
+    attribute = F.explode(
+        F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(f"_{a}").alias("value")) for a in AUDITED_GROUPS])
+    )
+    actual, flagged = F.col(LABEL) == 1, F.col("flagged")
+    return (
+        scored.select(attribute.alias("_g"), LABEL, (F.col("readmission_probability") >= readmission.DEFAULT_THRESHOLD).alias("flagged"))
+        .groupBy("_g.attribute", "_g.value")
+        .agg(
+            F.count(F.lit(1)).alias("scored"),
+            F.count_if(actual).alias("readmitted"),
+            F.count_if(flagged).alias("flagged"),
+            F.avg(F.when(actual, flagged.cast("double"))).alias("recall"),
+            F.avg(F.when(~actual, flagged.cast("double"))).alias("false_positive_rate"),
+            F.avg(F.when(flagged, actual.cast("double"))).alias("precision"),
+        )
+    )
+
+
 def readmission_threshold_sweep(inputs: CleanInputs, trees: int = readmission.TREES) -> DataFrame:
     """Precision, recall and F1 of the boosted model at the five thresholds."""
     path = _model_dir(inputs, "readmission")
@@ -183,10 +240,26 @@ def er_wait_model_training(inputs: CleanInputs, trees: int = er_wait.TREES) -> D
         regression_summary(gbt_scored, "boosted_trees", ER_TARGET, "prediction")
     )
     write_parquet(out, f"{path}/comparison")
+    predictions = gbt_scored.withColumnRenamed("prediction", "boosted_trees_min")
+    predictions = er_wait.predict_linear(lin, means, stds, predictions).select(
+        "source_row",
+        F.col(ER_TARGET).cast("long"),
+        F.col("prediction").alias("linear_regression_min"),
+        "boosted_trees_min",
+    )
+    write_parquet(predictions, f"{path}/test_predictions")
     data.unpersist()
     return spark.read.parquet(f"{path}/comparison")
 
 
+def er_wait_test_predictions(inputs: CleanInputs) -> DataFrame:
+    """Actual wait and both models' predictions for every test visit, training first when there are none."""
+    path = _model_dir(inputs, "er_wait", "test_predictions")
+    if not path_exists(inputs.spark, f"{path}/_SUCCESS"):
+        er_wait_model_training(inputs)
+    return inputs.spark.read.parquet(path)
+
+
 def _boosted_path(inputs: CleanInputs) -> str:
     spark = inputs.spark
     path = _model_dir(inputs, "er_wait", "boosted")

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.quality import Rule, at_least, between, in_set, not_null, run_rules, unique
+from wardline.operators.quality import Rule, at_least, between, failure_details, in_set, not_null, run_rules, unique
 from wardline.plans import cleaning
 
 log = logging.getLogger(__name__)
@@ -99,6 +99,15 @@ def all_checks(admissions: DataFrame, er_visits: DataFrame, wait_times: DataFram
     )
 
 
+def failed_check_details(admissions: DataFrame, er_visits: DataFrame, wait_times: DataFrame) -> DataFrame:
+    """The unexpected values or the extreme that every failed check found."""
+    return (
+        failure_details(admissions, "admissions", admission_rules())
+        .unionByName(failure_details(er_visits, "er_visits", er_visit_rules()))
+        .unionByName(failure_details(wait_times, "wait_times", wait_time_rules()))
+    )
+
+
 def gate_summary(results: DataFrame) -> DataFrame:
     """Per dataset: checks run, passed, failed, and whether all passed."""
     return results.groupBy("dataset").agg(
@@ -118,15 +127,18 @@ class QualityGateFailed(RuntimeError):
         super().__init__("quality gate failed:\n  " + "\n  ".join(lines))
 
 
-def enforce(results: DataFrame) -> DataFrame:
-    """Collect the (at most 50) failing checks, log each, and raise if there is any.
-
-    Returns the per-dataset summary when every check passes.
-    """
+def log_failures(results: DataFrame) -> list[tuple[str, str, str, int]]:
+    """The failing checks (at most 50) with their violations, each logged as a warning."""
     failing = results.where(~F.col("passed")).select("dataset", "check", "column", "violations").collect()
     failures = [(r.dataset, r.check, r.column, int(r.violations)) for r in failing]
     for f in failures:
         log.warning("quality check failed: %s.%s(%s) with %d violations", *f)
+    return failures
+
+
+def enforce(results: DataFrame) -> DataFrame:
+    """Raise if any check fails, after logging each; returns the per-dataset summary when all pass."""
+    failures = log_failures(results)
     if failures:
         raise QualityGateFailed(failures)
     return gate_summary(results)

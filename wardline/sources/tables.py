@@ -26,6 +26,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob pattern whose write job has committed."""
+    fs, p = _hadoop_path(spark, f"{pattern}/_SUCCESS")
+    return [str(found.getPath().getParent()) for found in fs.globStatus(p) or []]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file atomically: a temporary file renamed into place."""
     fs, p = _hadoop_path(spark, path)
