@@ -8,7 +8,7 @@ import zipfile
 import pytest
 
 from wardline.plans import cleaning
-from wardline.sources.workbooks import normalise_header, read_workbooks
+from wardline.sources.workbooks import normalise_header, number_text, parse_workbooks, read_workbooks
 
 _NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _R = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -88,3 +88,35 @@ def test_missing_column_fails_clearly(spark, tmp_path):
     write_workbook(str(folder / "c.xlsx"), [["title"], ["Province", "Metric"], ["A", "Volume"]])
     with pytest.raises(Exception, match="lacks required columns: reporting_level"):
         read_workbooks(spark, str(folder), ["province"], required=["reporting_level", "province"]).collect()
+
+
+def test_numbers_are_written_out():
+    assert [number_text(x) for x in ("2019", "2019.0", "81.50", "1.2E3", "-0.5", "1E-3", "x")] == ["2019", "2019", "81.5", "1200", "-0.5", "0.001", "x"]
+
+
+def test_unusable_workbooks_are_set_aside(spark, tmp_path):
+    # Made-up workbooks: a good one, one cut off, one without the sheet, one without a column, one empty.
+    write_workbook(str(tmp_path / "good"), [["title"], ["Metric", "Province"], ["Volume", "A"], [None, "B"]])
+    write_workbook(str(tmp_path / "other"), [["title"], ["Metric", "Province"]], sheet="Table 2")
+    write_workbook(str(tmp_path / "short"), [["title"], ["Province"], ["A"]])
+    good = (tmp_path / "good").read_bytes()
+    books = [(1, good), (2, good[:200]), (3, (tmp_path / "other").read_bytes()), (4, (tmp_path / "short").read_bytes()), (5, None), (6, good)]
+    df = spark.createDataFrame([(i, None if b is None else bytearray(b)) for i, b in books], "id long, content binary")
+    rows = parse_workbooks(df, "id", ["province", "metric"], required=["province", "metric"]).collect()
+    kept = sorted((r.id, r.sheet_row, r.province, r.metric) for r in rows if r.rejected is None)
+    assert [k[:3] for k in kept] == [(1, 3, "A"), (1, 4, "B"), (6, 3, "A"), (6, 4, "B")] and kept[1][3] is None
+    why = {r.id: (r.rejected, r.missing_columns) for r in rows if r.rejected is not None}
+    assert set(why) == {2, 3, 4, 5}
+    assert why[2][0].startswith("unreadable") and "not found" in why[3][0] and why[4][1] == ["metric"] and why[5][0] == "no content"
+
+
+def test_delivery_is_cleaned_like_sheet_rows(spark, tiny_dir, tmp_path):
+    out = cleaning.ingest_delivered_workbooks(spark, tiny_dir, str(tmp_path / "clean"))
+    report = out.report.first()
+    assert out.table.count() == report.rows_out > 0
+    assert out.table.where("indicator_result is null").count() == report.suppressed_result
+    assert out.table.select("workbook_id", "sheet_row").distinct().count() == report.rows_out
+    rejected = spark.read.parquet(str(tmp_path / "clean_rejected"))
+    given = spark.read.parquet(f"{tiny_dir}/wait_workbooks.parquet")
+    assert 0 < rejected.count() < given.count()
+    assert rejected.join(out.table, "workbook_id").count() == 0

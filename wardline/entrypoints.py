@@ -11,7 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.plans import analysis, audit, capacity, cleaning, forecast, modeling, quality, refresh, reports, warehouse
+from wardline.plans import analysis, audit, capacity, cleaning, drift, forecast, modeling, quality, refresh, reports, warehouse
 from wardline.plans.inputs import CleanInputs
 from wardline.sources.tables import write_parquet
 from wardline.sources.workspace import dataset_folder
@@ -46,6 +46,11 @@ def wait_times_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
     return cleaning.ingest_wait_times(spark, input_dir, dataset_folder(spark, input_dir, "clean", "wait_times")).table
 
 
+def wait_workbooks_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Clean a whole delivery of wait-time workbooks into one table; returns the written table."""
+    return cleaning.ingest_delivered_workbooks(spark, input_dir, dataset_folder(spark, input_dir, "clean", "wait_workbooks")).table
+
+
 def cleaning_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     return analysis.cleaning_reconciliation(_inputs(spark, input_dir))
 
@@ -158,6 +163,11 @@ def warehouse_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
     return refresh.refresh_warehouse(_star(spark, input_dir), dataset_folder(spark, input_dir, "warehouse"))
 
 
+def quarantine_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Load the warehouse from the rows that pass every quality check; returns the others with the checks they violate."""
+    return refresh.quarantine_refresh(_inputs(spark, input_dir), dataset_folder(spark, input_dir, "quarantined"))
+
+
 def full_refresh_run(spark: SparkSession, input_dir: str) -> DataFrame:
     """The scheduled run: ingest, gate, refresh, reports; one status row per stage."""
     return refresh.full_refresh_run(spark, input_dir, dataset_folder(spark, input_dir, "scheduled"))
@@ -264,6 +274,7 @@ er_wait_test_predictions = _modeling(modeling.er_wait_test_predictions)
 readmission_threshold_sweep = _modeling(modeling.readmission_threshold_sweep)
 er_wait_model_training = _modeling(modeling.er_wait_model_training)
 risk_scoring = _modeling(modeling.risk_scoring)
+risk_request_drift = _analysis(drift.risk_request_drift)
 risk_explanations = _modeling(modeling.risk_explanations)
 readmission_contributions = _modeling(modeling.readmission_contributions)
 er_wait_contributions = _modeling(modeling.er_wait_contributions)

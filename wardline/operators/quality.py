@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 class Rule:
     """A named check on one column and the aggregate that counts its violations.
 
-    ``unexpected`` marks the rows whose value a failed check lists, and
-    ``extreme`` is the aggregate that shows how far a bound was missed.
+    ``broken`` marks the rows that violate the check; a uniqueness check has
+    none, as it depends on other rows. ``unexpected`` marks the rows whose value
+    a failed check lists, and ``extreme`` is the aggregate that shows how far a
+    bound was missed.
     """
 
     check: str
@@ -26,27 +28,29 @@ class Rule:
     violations: Column
     unexpected: Column | None = None
     extreme: Column | None = None
+    broken: Column | None = None
 
 
 def not_null(column: str) -> Rule:
     """Violations are null cells."""
-    return Rule("not_null", column, F.count_if(F.col(column).isNull()))
+    missing = F.col(column).isNull()
+    return Rule("not_null", column, F.count_if(missing), broken=missing)
 
 
 def in_set(column: str, allowed: list[str]) -> Rule:
     """Violations are values outside ``allowed`` (exact match); a null is a violation."""
     inside = F.coalesce(F.col(column).isin(*allowed), F.lit(False))
-    return Rule("in_set", column, F.count_if(~inside), unexpected=~inside)
+    return Rule("in_set", column, F.count_if(~inside), unexpected=~inside, broken=~inside)
 
 
 def at_least(column: str, bound: float) -> Rule:
     """Violations are values below ``bound``; nulls pass."""
-    return Rule("min", column, F.count_if(F.col(column) < bound), extreme=F.min(column))
+    return Rule("min", column, F.count_if(F.col(column) < bound), extreme=F.min(column), broken=F.col(column) < bound)
 
 
 def at_most(column: str, bound: float) -> Rule:
     """Violations are values above ``bound``; nulls pass."""
-    return Rule("max", column, F.count_if(F.col(column) > bound), extreme=F.max(column))
+    return Rule("max", column, F.count_if(F.col(column) > bound), extreme=F.max(column), broken=F.col(column) > bound)
 
 
 def between(column: str, low: float, high: float) -> list[Rule]:
@@ -74,6 +78,25 @@ def run_rules(df: DataFrame, dataset: str, rules: list[Rule]) -> DataFrame:
     )
 
 
+def with_broken_rules(df: DataFrame, rules: list[Rule], order: str, name: str = "broken") -> DataFrame:
+    """Add ``name``: the checks that each row violates, as an array of (check, column).
+
+    A uniqueness check is violated by every row after the first of its value in
+    the order of the unique column ``order``, nulls being equal to each other.
+    Only repeated values are joined back, so unique columns cost one grouping.
+    """
+    cells, helpers = [], []
+    for i, rule in enumerate(rules):
+        broken = rule.broken
+        if broken is None:
+            repeats = df.groupBy(F.col(rule.column).alias(f"_v{i}")).agg(F.min(order).alias(f"_first{i}"), F.count(F.lit(1)).alias("_n"))
+            df = df.join(repeats.where("_n > 1").drop("_n"), F.col(rule.column).eqNullSafe(F.col(f"_v{i}")), "left")
+            broken = F.col(order) > F.col(f"_first{i}")
+            helpers += [f"_v{i}", f"_first{i}"]
+        cells.append(F.when(broken, F.struct(F.lit(rule.check).alias("check"), F.lit(rule.column).alias("column"))))
+    return df.withColumn(name, F.array_compact(F.array(*cells))).drop(*helpers)
+
+
 def failure_details(df: DataFrame, dataset: str, rules: list[Rule]) -> DataFrame:
     """What each failed rule found: every unexpected value with its rows, or one row with the extreme."""
     listed = [r for r in rules if r.unexpected is not None]

@@ -19,9 +19,9 @@ from wardline.functions.exact import round_half_even
 from wardline.functions.text import canonical_label, clean_label, title_case, trim_space
 from wardline.operators.keys import number_by_integer_key
 from wardline.plans import sql_text as _q
-from wardline.sources.schemas import WAIT_TIMES_REQUIRED
-from wardline.sources.tables import read_raw, write_parquet
-from wardline.sources.workbooks import read_workbooks
+from wardline.sources.schemas import RAW_ADMISSIONS, RAW_ER_VISITS, WAIT_TIMES_REQUIRED
+from wardline.sources.tables import read_csv_export, read_raw, write_parquet
+from wardline.sources.workbooks import parse_workbooks, read_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -242,13 +242,13 @@ def numeric_result(col: str):
     return F.when(t.rlike(_NUMBER_TEXT), t.try_cast("double"))
 
 
-def wait_row_rules(raw: DataFrame) -> DataFrame:
-    """Per-row cleaning of the sheet rows, keeping note rows and odd years (filtered later)."""
+def wait_row_rules(raw: DataFrame, keys: tuple[str, ...] = ("source_row",)) -> DataFrame:
+    """Per-row cleaning of the sheet rows that ``keys`` name, keeping note rows and odd years (filtered later)."""
     fixes = F.create_map(*[F.lit(x) for kv in INDICATOR_FIXES.items() for x in kv])
     indicator = clean_label("indicator")
     region = title_case(F.coalesce(trim_space("region"), F.lit("Provincial")))
     return raw.select(
-        "source_row",
+        *keys,
         clean_label("reporting_level").alias("reporting_level"),
         clean_label("province").alias("province"),
         region.alias("region"),
@@ -267,10 +267,9 @@ def clean_wait_times(raw: DataFrame) -> DataFrame:
     return numbered.select(*CLEAN_WAIT_COLUMNS)
 
 
-def wait_drop_counts(raw: DataFrame) -> DataFrame:
+def wait_drop_counts(raw: DataFrame, keys: tuple[str, ...] = ("source_row",)) -> DataFrame:
     """One row: rows in, rows dropped for a non-calendar year, kept rows with a suppressed result, rows out."""
-    rows = wait_row_rules(raw)
-    return rows.agg(
+    return wait_row_rules(raw, keys).agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(F.col("data_year").isNull()).alias("non_calendar_year"),
         F.count_if(F.col("data_year").isNotNull() & F.col("indicator_result").isNull()).alias("suppressed_result"),
@@ -316,6 +315,49 @@ def ingest_wait_times(spark: SparkSession, input_dir: str, out_path: str) -> Ing
     return _ingest(spark, "wait_times", clean_wait_times(raw), wait_drop_counts(raw), out_path)
 
 
+def ingest_wait_time_workbooks(spark: SparkSession, folder: str, out_path: str) -> IngestResult:
+    """Read sheet ``Table 1`` (header on its second row) of every workbook in ``folder``, clean and write it."""
+    text_columns = [c for c in WAIT_TIMES_REQUIRED if c != "source_row"]
+    raw = read_workbooks(spark, folder, text_columns, required=text_columns).drop("source_file")
+    return _ingest(spark, "wait_times", clean_wait_times(raw), wait_drop_counts(raw), out_path)
+
+
+def ingest_delivered_workbooks(spark: SparkSession, input_dir: str, out_path: str) -> IngestResult:
+    """Clean sheet ``Table 1`` of every workbook in the table ``wait_workbooks``, keyed by workbook and sheet row.
+
+    Workbooks that can't be used are written to ``<out_path>_rejected`` with the
+    reason and the columns that they lack; the others are not held up. Each
+    workbook is opened once: its rows are written as text, then cleaned.
+    """
+    columns = [c for c in WAIT_TIMES_REQUIRED if c != "source_row"]
+    books = read_raw(spark, input_dir, "wait_workbooks")
+    write_parquet(parse_workbooks(books, "workbook_id", columns, required=columns), f"{out_path}_sheets")
+    parsed = spark.read.parquet(f"{out_path}_sheets")
+    rejected = parsed.where("rejected is not null").select("workbook_id", F.col("rejected").alias("reason"), "missing_columns")
+    write_parquet(rejected.join(books.select("workbook_id", "file_name"), "workbook_id"), f"{out_path}_rejected")
+    rows, keys = parsed.where("rejected is null"), ("workbook_id", "sheet_row")
+    clean = wait_row_rules(rows, keys).where("data_year is not null")
+    return _ingest(spark, "wait_workbooks", clean, wait_drop_counts(rows, keys), out_path)
+
+
+def ingest_csv_exports(spark: SparkSession, admissions_csv: str, er_visits_csv: str, out_dir: str) -> tuple[IngestResult, IngestResult]:
+    """Clean the admissions and ER visit exports delivered as headed CSV files; writes both clean tables.
+
+    Both exports are checked before anything is written. A text field may hold
+    line breaks, so one CSV file is read by one task; each export is parsed once,
+    into ``<out_dir>/raw``, and cleaned from there.
+    """
+    exports = {"admissions": (admissions_csv, RAW_ADMISSIONS), "er_visits": (er_visits_csv, RAW_ER_VISITS)}
+    read = {name: read_csv_export(spark, path, schema) for name, (path, schema) in exports.items()}
+    for name, df in read.items():
+        write_parquet(df, f"{out_dir}/raw/{name}")
+    admissions, visits = (spark.read.parquet(f"{out_dir}/raw/{name}") for name in read)
+    return (
+        _ingest(spark, "admissions", clean_admissions(admissions), admissions_drop_counts(admissions), f"{out_dir}/admissions"),
+        _ingest(spark, "er_visits", clean_er_visits(visits), er_drop_counts(visits), f"{out_dir}/er_visits"),
+    )
+
+
 # ------------------------------------------------- check SQL (DuckDB)
 
 
@@ -407,10 +449,3 @@ SELECT CAST(row_number() OVER (ORDER BY source_row) AS BIGINT) AS wait_time_id,
   region, indicator, metric, data_year, unit_of_measurement, indicator_result
 FROM kept
 """
-
-
-def ingest_wait_time_workbooks(spark: SparkSession, folder: str, out_path: str) -> IngestResult:
-    """Read sheet ``Table 1`` (header on its second row) of every workbook in ``folder``, clean and write it."""
-    text_columns = [c for c in WAIT_TIMES_REQUIRED if c != "source_row"]
-    raw = read_workbooks(spark, folder, text_columns, required=text_columns).drop("source_file")
-    return _ingest(spark, "wait_times", clean_wait_times(raw), wait_drop_counts(raw), out_path)

@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.operators.quality import with_broken_rules
 from wardline.plans import cleaning, quality, reports, warehouse
 from wardline.plans.inputs import CleanInputs
 from wardline.sources.tables import path_exists, read_csv, read_text, write_csv, write_parquet, write_text
@@ -126,6 +127,33 @@ def refresh_warehouse(star: warehouse.Star, target: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def quarantine_refresh(inputs: CleanInputs, out_root: str) -> DataFrame:
+    """Set aside the clean rows that violate a quality check and load the warehouse from the others.
+
+    Writes the quarantined rows with their checks and the passing rows of each
+    dataset, runs all checks again on the passing rows, and refreshes the
+    warehouse only if they hold. Returns one row per quarantined row and check.
+    """
+    spark = inputs.spark
+    passing, found = {}, None
+    for name, df, rules in [
+        ("admissions", inputs.admissions, quality.admission_rules()),
+        ("er_visits", inputs.er_visits, quality.er_visit_rules()),
+        ("wait_times", inputs.wait_times, quality.wait_time_rules()),
+    ]:
+        # One judged copy of the rows feeds both outputs.
+        write_parquet(with_broken_rules(df, rules, "source_row"), f"{out_root}/judged/{name}")
+        judged = spark.read.parquet(f"{out_root}/judged/{name}")
+        write_parquet(judged.where(F.size("broken") > 0), f"{out_root}/quarantine/{name}")
+        write_parquet(judged.where(F.size("broken") == 0).drop("broken"), f"{out_root}/clean/{name}")
+        passing[name] = spark.read.parquet(f"{out_root}/clean/{name}")
+        rows = spark.read.parquet(f"{out_root}/quarantine/{name}").select(F.lit(name).alias("dataset"), "source_row", F.inline("broken"))
+        found = rows if found is None else found.unionByName(rows)
+    quality.enforce(quality.all_checks(**passing))
+    refresh_warehouse(warehouse.build_star(**passing), f"{out_root}/warehouse")
+    return found
+
+
 STAGES = [
     "admissions_ingest",
     "er_visits_ingest",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     DoubleType,
     LongType,
     StringType,
@@ -89,11 +90,18 @@ RISK_REQUESTS = _schema(
     ("medication", S),
 )
 
+WAIT_WORKBOOKS = _schema(
+    ("workbook_id", L),
+    ("file_name", S),
+    ("content", BinaryType()),
+)
+
 RAW_SCHEMAS = {
     "admissions": RAW_ADMISSIONS,
     "er_visits": RAW_ER_VISITS,
     "wait_times": RAW_WAIT_TIMES,
     "risk_requests": RISK_REQUESTS,
+    "wait_workbooks": WAIT_WORKBOOKS,
 }
 
 # Columns of the provincial sheet the cleaning job needs; the trailing

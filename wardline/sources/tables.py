@@ -141,12 +141,15 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:12]
 
 
-# Text read as missing when loading a CSV export.
-NULL_TOKENS = ["", "n/a", "N/A", "NA", "na", "nan", "NaN", "NULL", "null", "None", "--", "-"]
+# Text read as missing when loading a CSV export, besides an empty field.
+NULL_TOKENS = [
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType, null_tokens: list[str] | None = None) -> DataFrame:
-    """Read a headed CSV export with a declared schema, treating ``null_tokens`` as missing.
+    """Read a headed CSV export with a declared schema, treating empty fields and ``null_tokens`` as missing.
 
     Every column is first read as text so that a token such as ``n/a`` in a
     numeric column becomes null instead of failing the row; the text is then
@@ -159,11 +162,11 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType, null_tok
     missing = [f.name for f in schema.fields if f.name not in header]
     if missing:
         raise MissingInputError(f"{path} lacks required columns: {', '.join(missing)}")
-    tokens = NULL_TOKENS if null_tokens is None else null_tokens
+    tokens = ["", *(NULL_TOKENS if null_tokens is None else null_tokens)]
     text = spark.read.options(**_CSV_OPTIONS).option("nullValue", "\u0000").csv(path)
     cols = []
     for f in schema.fields:
         raw = F.col(f.name)
-        value = F.when(~raw.isin(*tokens), raw) if tokens else raw
+        value = F.when(~raw.isin(*tokens), raw)
         cols.append(value.try_cast(f.dataType).alias(f.name) if f.dataType.simpleString() != "string" else value.alias(f.name))
     return text.select(*cols)
