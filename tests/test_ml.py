@@ -190,3 +190,11 @@ def test_confusion_cells_hold_every_pair_of_classes(spark):
     counts = spark.createDataFrame([("m", 3, 0, 2, 9)], "model string, tp long, fp long, fn long, tn long")
     got = {tuple(r) for r in metrics.confusion_cells(counts).collect()}
     assert got == {("m", 0, 0, 9), ("m", 0, 1, 0), ("m", 1, 0, 2), ("m", 1, 1, 3)}
+
+
+def test_leaking_features_are_named(spark):
+    from wardline.plans.modeling import leaking_features
+
+    # Made-up waits: one feature is the target in other units, one only hints at it.
+    rows = spark.createDataFrame([(float(i), -2.0 * i, float(i % 7)) for i in range(50)], "wait double, units double, hint double")
+    assert leaking_features(rows, ["units", "hint"], "wait") == ["units"]

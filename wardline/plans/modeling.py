@@ -7,6 +7,7 @@ model instead of refitting it; a changed input gets a fresh fit.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -17,14 +18,18 @@ from wardline.ml import er_wait, features, metrics, readmission, smote, splits
 from wardline.ml.features import ER_FEATURES, ER_TARGET, LABEL, READMISSION_FEATURES
 from wardline.ml.metrics import regression_summary
 from wardline.plans import cleaning
-from wardline.operators.stats import apply_codes
+from wardline.operators.stats import apply_codes, pearson_with
 from wardline.plans.inputs import CleanInputs
 from wardline.sources.tables import fingerprint, path_exists, table_path, write_parquet
 from wardline.sources.workspace import dataset_folder
 
+log = logging.getLogger(__name__)
+
 RISK_TOP_FEATURES = 8
 IMPORTANCE_TOP = 10
 SAMPLE_SIZE = 500
+# A feature that follows the target this closely gives the answer away.
+LEAK_CORRELATION = 0.95
 CLASS_NAMES = {"0": "Not Readmitted", "1": "Readmitted"}
 AUDITED_GROUPS = ["gender", "age_group", "insurance_provider"]
 
@@ -223,10 +228,25 @@ def _er_frame(inputs: CleanInputs) -> DataFrame:
     return coded.join(split, "source_row")
 
 
+def leaking_features(rows: DataFrame, columns: list[str], target: str, limit: float = LEAK_CORRELATION) -> list[str]:
+    """The columns whose correlation with ``target`` is at least ``limit`` either way; each is logged."""
+    found = pearson_with(rows, columns, target).where(F.abs("correlation") >= limit).collect()
+    for r in found:
+        log.warning("%s leaks the target %s: correlation %.3f", r.feature, target, r.correlation)
+    return sorted(r.feature for r in found)
+
+
 def er_wait_model_training(inputs: CleanInputs, trees: int = er_wait.TREES) -> DataFrame:
-    """Fit the linear baseline and boosted trees; report test error; keep the boosted model."""
+    """Fit the linear baseline and boosted trees; report test error; keep the boosted model.
+
+    Fails before training if a feature leaks the target.
+    """
     spark = inputs.spark
     data = _er_frame(inputs).persist(StorageLevel.MEMORY_AND_DISK)
+    leaks = leaking_features(data, ER_FEATURES, ER_TARGET)
+    if leaks:
+        data.unpersist()
+        raise ValueError(f"features leak {ER_TARGET}: {', '.join(leaks)}")
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
     with ThreadPoolExecutor(max_workers=2) as pool:
         linear_job = pool.submit(er_wait.fit_linear, train)
