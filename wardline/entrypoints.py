@@ -24,8 +24,7 @@ def _inputs(spark: SparkSession, input_dir: str) -> CleanInputs:
 
 
 def _star(spark: SparkSession, input_dir: str) -> warehouse.Star:
-    i = CleanInputs(spark, input_dir, reuse=True)
-    return warehouse.build_star(i.admissions, i.er_visits, i.wait_times)
+    return warehouse.Star(CleanInputs(spark, input_dir, reuse=True))
 
 
 # ------------------------------------------------------------------ ingest
@@ -123,25 +122,24 @@ def dim_procedure(spark: SparkSession, input_dir: str) -> DataFrame:
     return warehouse.dim_procedure(_inputs(spark, input_dir).wait_times)
 
 
-def _fact(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+def _fact(spark: SparkSession, input_dir: str, build: warehouse.FactBuild) -> DataFrame:
     """A fact table; clean rows whose keys did not resolve are written to ``quarantine`` and counted in the log."""
-    build = next(b for b in _star(spark, input_dir).fact_builds() if b.name == name)
-    path = dataset_folder(spark, input_dir, "quarantine", name)
+    path = dataset_folder(spark, input_dir, "quarantine", build.name)
     write_parquet(build.unresolved, path)
-    log.info("%s: %d rows with unresolved keys in %s", name, spark.read.parquet(path).count(), path)
+    log.info("%s: %d rows with unresolved keys in %s", build.name, spark.read.parquet(path).count(), path)
     return build.fact
 
 
 def fact_admissions(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _fact(spark, input_dir, "fact_admissions")
+    return _fact(spark, input_dir, _star(spark, input_dir).admissions_build)
 
 
 def fact_er_visits(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _fact(spark, input_dir, "fact_er_visits")
+    return _fact(spark, input_dir, _star(spark, input_dir).er_visits_build)
 
 
 def fact_provincial_wait_times(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _fact(spark, input_dir, "fact_provincial_wait_times")
+    return _fact(spark, input_dir, _star(spark, input_dir).waits_build)
 
 
 def warehouse_row_counts(spark: SparkSession, input_dir: str) -> DataFrame:

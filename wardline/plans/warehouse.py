@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -266,11 +267,25 @@ class Star:
     """The nine tables of the star schema over three clean datasets, each built on first use.
 
     Building a dimension numbers its keys (one job), so a report that needs
-    two dimensions builds only those two.
+    two dimensions builds only those two. ``inputs`` holds the datasets as
+    ``admissions``, ``er_visits`` and ``wait_times``; each is asked for when a
+    table needs it, so a wait-time report never prepares the admissions.
     """
 
-    def __init__(self, admissions: DataFrame, er_visits: DataFrame, wait_times: DataFrame):
-        self._adm, self._er, self._wait = admissions, er_visits, wait_times
+    def __init__(self, inputs):
+        self._inputs = inputs
+
+    @property
+    def _adm(self) -> DataFrame:
+        return self._inputs.admissions
+
+    @property
+    def _er(self) -> DataFrame:
+        return self._inputs.er_visits
+
+    @property
+    def _wait(self) -> DataFrame:
+        return self._inputs.wait_times
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -332,12 +347,12 @@ class Star:
 
 def build_dimensions(admissions: DataFrame, er_visits: DataFrame, wait_times: DataFrame) -> dict[str, DataFrame]:
     """The six dimensions."""
-    return Star(admissions, er_visits, wait_times).dimensions()
+    return build_star(admissions, er_visits, wait_times).dimensions()
 
 
 def build_star(admissions: DataFrame, er_visits: DataFrame, wait_times: DataFrame) -> Star:
     """The star schema over the three clean datasets; tables are built when first used."""
-    return Star(admissions, er_visits, wait_times)
+    return Star(SimpleNamespace(admissions=admissions, er_visits=er_visits, wait_times=wait_times))
 
 
 def dimension_row_counts(dims: dict[str, DataFrame]) -> DataFrame:
