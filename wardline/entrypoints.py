@@ -24,7 +24,7 @@ def _inputs(spark: SparkSession, input_dir: str) -> CleanInputs:
 
 
 def _star(spark: SparkSession, input_dir: str) -> warehouse.Star:
-    return warehouse.Star(CleanInputs(spark, input_dir, reuse=True))
+    return warehouse.Star.over(CleanInputs(spark, input_dir, reuse=True))
 
 
 # ------------------------------------------------------------------ ingest

@@ -267,13 +267,22 @@ class Star:
     """The nine tables of the star schema over three clean datasets, each built on first use.
 
     Building a dimension numbers its keys (one job), so a report that needs
-    two dimensions builds only those two. ``inputs`` holds the datasets as
-    ``admissions``, ``er_visits`` and ``wait_times``; each is asked for when a
-    table needs it, so a wait-time report never prepares the admissions.
+    two dimensions builds only those two.
     """
 
-    def __init__(self, inputs):
-        self._inputs = inputs
+    def __init__(self, admissions: DataFrame, er_visits: DataFrame, wait_times: DataFrame):
+        self._inputs = SimpleNamespace(admissions=admissions, er_visits=er_visits, wait_times=wait_times)
+
+    @classmethod
+    def over(cls, inputs) -> Star:
+        """The star over an object with the three datasets as attributes.
+
+        Each is asked for when a table needs it, so a wait-time report never
+        prepares the admissions.
+        """
+        star = cls.__new__(cls)
+        star._inputs = inputs
+        return star
 
     @property
     def _adm(self) -> DataFrame:
@@ -352,7 +361,7 @@ def build_dimensions(admissions: DataFrame, er_visits: DataFrame, wait_times: Da
 
 def build_star(admissions: DataFrame, er_visits: DataFrame, wait_times: DataFrame) -> Star:
     """The star schema over the three clean datasets; tables are built when first used."""
-    return Star(SimpleNamespace(admissions=admissions, er_visits=er_visits, wait_times=wait_times))
+    return Star(admissions, er_visits, wait_times)
 
 
 def dimension_row_counts(dims: dict[str, DataFrame]) -> DataFrame:
