@@ -96,6 +96,16 @@ def test_questions_with_other_values_are_found(spark):
     assert {(r["doc_id"], r["item_id"], r["changed_values"] > 0) for r in found} == {(0, 1, True), (2, 1, False)}
 
 
+def test_questions_are_found_beside_other_copies_of_them(spark):
+    ask = "In total {0} has {1} apples and buys {2} km more so how many apples does {3} have after {1} days".format
+    twice = "On Monday {} ate {} of the red apples from his basket and on Tuesday {} ate {} of the red apples from his basket".format
+    items = spark.createDataFrame([(1, ask("Anna", 12, 5, "Anna")), (2, twice("Tom", 3, "Tom", 4))], "item_id long, text string")
+    copy, variant, other, wrong = ask("Anna", 12, 5, "Anna"), ask("Bob", 7, 9, "Bob"), ask("Carl", "1,500", 8, "Carl"), ask("Bob", 7, 9, "Carl")
+    texts = [f"{copy}. {variant}", f"{variant}. And {ask('Carl', 3, 8, 'Carl')}", f"{variant}. Then {other}", twice("Tom", 3, "Tom", 4), f"{wrong}. {wrong}"]
+    found = decontamination.leaked_questions(documents(spark, texts), items).collect()
+    assert {(r["doc_id"], r["item_id"], r["changed_values"] > 0) for r in found} == {(0, 1, False), (1, 1, True), (2, 1, True), (3, 2, False)}
+
+
 def test_packing_gives_the_ids_back(spark, odd_texts):
     from tokenizers import Tokenizer
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.line_frequency import window_hashes
@@ -17,6 +17,8 @@ NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
 WINDOW = 8
 #: A document holds a question if so many windows match in a row of words, or all windows of a shorter one.
 LEAST_WINDOWS = 6
+#: Alignments of one copy differ by at most so many words, as when "5" becomes "1,500" halfway.
+MOST_SHIFT = 3
 
 
 def plain_words(text: Column) -> Column:
@@ -48,6 +50,21 @@ def slots(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key, plain_words(text).alias(f"{key}_words"), F.transform(template_words(text), lambda w: F.regexp_like(w, F.lit("[\x01-\x03]"))).alias(f"{key}_slots"))
 
 
+def copies(matches: DataFrame) -> DataFrame:
+    """Each match once for every copy of the item that it may belong to, named by ``copy``.
+
+    ``start`` is where the item would begin in the document. Matches of one copy
+    have one start, or near ones if it has more or fewer words in places, or any
+    if it is torn apart. All three are tried, as an item that repeats itself also
+    matches at wrong starts, and copies may follow each other closely.
+    """
+    order = Window.partitionBy("doc_id", "item_id").orderBy("start")
+    apart = F.coalesce((F.col("start") - F.lag("start").over(order) > MOST_SHIFT).cast("int"), F.lit(0))
+    near = matches.withColumn("apart", apart).withColumn("near", F.sum("apart").over(order))
+    copy = F.array(*(F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at")) for kind, at in enumerate((F.col("start"), F.col("near"), F.lit(0)))))
+    return near.withColumn("copy", F.explode(copy)).drop("apart", "near", "start")
+
+
 def leaked_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item that the document holds.
 
@@ -55,8 +72,10 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     placeholders, and equal windows of ``WINDOW`` template words are joined by
     hash. A question with other values is the same question only if the values
     change consistently: each value of the item must stand for one value in the
-    document. Returns doc_id, item_id, windows (matched), item_windows and
-    changed_values (0 for a literal copy).
+    copy. A document may hold several copies with different values, so this is
+    judged for each of its :func:`copies`, and one consistent copy is enough.
+    Returns doc_id, item_id, windows (matched), item_windows and changed_values
+    (0 for a literal copy), both of the copy with the most windows.
 
     Needs doc_id and text, item_id and text; other columns are ignored. Null
     and empty texts match nothing, nor do items of under ``WINDOW`` words.
@@ -76,8 +95,10 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     values = matches.join(held, ["doc_id", "item_id"], "left_semi").join(slots(texts, "doc_id"), "doc_id").join(slots(known, "item_id"), "item_id")
     filled = F.filter(F.sequence(F.lit(0), F.lit(WINDOW - 1)), lambda k: F.get("item_id_slots", F.col("item_place") + k))
     pair = F.transform(filled, lambda k: F.struct(F.lower(F.get("item_id_words", F.col("item_place") + k)).alias("asked"), F.lower(F.get("doc_id_words", F.col("place") + k)).alias("given")))
-    pairs = values.select("doc_id", "item_id", F.explode(pair).alias("p")).select("doc_id", "item_id", "p.*").distinct()
-    by_value = pairs.groupBy("doc_id", "item_id", "asked").agg(F.count("*").alias("meanings"), F.max((F.col("asked") != F.col("given")).cast("long")).alias("changed"))
-    consistent = by_value.groupBy("doc_id", "item_id").agg(F.max("meanings").alias("meanings"), F.sum("changed").alias("changed_values"))
-    out = held.join(consistent, ["doc_id", "item_id"], "left").where("coalesce(meanings, 1) = 1")
-    return out.select("doc_id", "item_id", "windows", "item_windows", F.coalesce("changed_values", F.lit(0)).alias("changed_values"))
+    found = copies(values.select("doc_id", "item_id", "window", (F.col("place") - F.col("item_place")).alias("start"), pair.alias("pair")))
+    found = found.groupBy("doc_id", "item_id", "copy").agg(F.size(F.collect_set("window")).cast("long").alias("windows"), F.array_distinct(F.flatten(F.collect_set("pair"))).alias("pairs")).join(sizes, "item_id")
+    consistent = F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"]))) == F.size("pairs")
+    changed = F.size(F.filter("pairs", lambda p: p["asked"] != p["given"])).cast("long")
+    found = found.where(consistent & (F.col("windows") >= F.least(F.lit(LEAST_WINDOWS), F.col("item_windows"))))
+    best = found.groupBy("doc_id", "item_id").agg(F.min(F.struct((-F.col("windows")).alias("less"), changed.alias("changed_values"), "windows", "item_windows")).alias("best"))
+    return best.select("doc_id", "item_id", "best.windows", "best.item_windows", "best.changed_values")
