@@ -43,12 +43,21 @@ def test_quality_measures_equal_brute_force(spark, odd_texts):
         assert row["base_failed"] == (len(words) < 20 or 100 * len(covered) > 30 * len(words))
 
 
-def test_documents_of_frequent_lines_are_rejected(spark):
+def test_documents_of_frequent_lines_are_rejected_but_for_the_first(spark):
     rng = random.Random(1)
     common = sentence(rng, 30)
     texts = [common + "\n" + sentence(rng, 5) for _ in range(30)] + [sentence(rng, 40) for _ in range(30)]
     kept = {r["doc_id"] for r in line_frequency.judged(documents(spark, texts)).where("kept").collect()}
-    assert kept == set(range(30, 60))
+    assert kept == {0, *range(30, 60)}
+
+
+def test_one_of_many_near_copies_is_kept(spark):
+    rng = random.Random(6)
+    lines = [sentence(rng, 10) for _ in range(12)]
+    copies = ["\n".join([*lines[:i % 12], sentence(rng, 10), *lines[i % 12 + 1 :]]) for i in range(40)]
+    texts = ["\n".join(lines * 2), *copies, *(sentence(rng, 40) for _ in range(30))]
+    kept = {r["doc_id"] for r in line_frequency.judged(documents(spark, texts)).where("kept").collect()}
+    assert kept == {1, *range(41, 71)}
 
 
 def test_near_copies_share_a_class_and_others_do_not(spark, odd_texts):

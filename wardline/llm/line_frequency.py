@@ -76,22 +76,30 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"[0-9]+", "0"), r"\s+", " "))
 
 
-def frequent_words(docs: DataFrame, host: str, share: float, least: int) -> DataFrame:
-    """Per document, how many of its words lie in lines that are frequent on its host.
+def frequent_words(docs: DataFrame, failed: DataFrame, host: str, share: float, least: int) -> DataFrame:
+    """Per document, how many of its words lie in lines that are frequent on its host and that an earlier document holds.
 
     A line is frequent when more than ``least`` distinct texts of the host, and
     more than ``share`` of them, hold it. Exact copies of a text count once, so
-    a document isn't taken for boilerplate because it was copied. Lines travel
-    as hashes; counting them starts before the shuffle.
+    a document isn't taken for boilerplate because it was copied. The document
+    with the smallest id that holds a frequent line, those in ``failed`` aside,
+    keeps it, so the first of many near copies isn't lost with the others.
+    Lines travel as hashes; counting them starts before the shuffle.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    lines = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64(text, F.length(text)).alias("copy"), F.explode(F.split(text, "\n")).alias("line"))
+    # Rows are numbered before they are split: in one select, each line would get a number of its own.
+    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64(text, F.length(text)).alias("copy"), text.alias("text"))
+    lines = rows.select("doc_id", "row", "host", "copy", F.explode(F.split("text", "\n")).alias("line"))
     lines = lines.withColumn("line", normalised(F.col("line"))).where("line <> ''")
     lines = stored(lines.select("doc_id", "row", "host", "copy", F.xxhash64("line").alias("line"), F.size(F.split("line", " ")).alias("words")), "lines")
     held = lines.groupBy("host", "line").agg(F.countDistinct("copy").alias("texts")).where(F.col("texts") > least)
     sizes = lines.groupBy("host").agg(F.countDistinct("copy").alias("all_texts"))
     frequent = held.join(sizes, "host").where(F.col("texts") > share * F.col("all_texts")).select("host", "line")
-    return lines.join(frequent, ["host", "line"]).groupBy("doc_id", "row").agg(F.sum("words").alias("frequent_words")).groupBy("doc_id").agg(F.max("frequent_words").alias("frequent_words"))
+    found = stored(lines.join(frequent, ["host", "line"]).select("doc_id", "row", "host", "line", "words"), "frequent-lines")
+    able = found.join(failed.select(F.col("doc_id").alias("_failed")), F.col("doc_id").eqNullSafe(F.col("_failed")), "left_anti")
+    first = able.groupBy("host", "line").agg(F.min("doc_id").alias("first"), F.lit(True).alias("held"))
+    lost = found.join(first, ["host", "line"], "left").where(F.col("held").isNull() | ~F.col("doc_id").eqNullSafe(F.col("first")))
+    return lost.groupBy("doc_id", "row").agg(F.sum("words").alias("frequent_words")).groupBy("doc_id").agg(F.max("frequent_words").alias("frequent_words"))
 
 
 def judged(docs: DataFrame, host: str = "source", share: float = 0.1, least: int = 20, least_left: float = 0.3) -> DataFrame:
@@ -100,15 +108,16 @@ def judged(docs: DataFrame, host: str = "source", share: float = 0.1, least: int
     ``base_failed``: fewer than 20 words, or more than 30 % of them in runs of
     eight words that the text repeats. Of the rest, a document goes when less
     than ``least_left`` of its words remains without the lines that are
-    frequent on its host (see :func:`frequent_words`).
+    frequent on its host and that an earlier document holds (see
+    :func:`frequent_words`).
 
     Needs ``doc_id``, ``text`` and the ``host`` column; others are ignored. A
     null or empty text has no words and fails. A null host is a host of its
     own. Repeated rows are judged alike. An empty table gives no rows.
     """
-    measures = measured(docs.select("doc_id", "text"))
-    lost = frequent_words(docs, host, share, least).withColumnRenamed("doc_id", "_id")
-    found = measures.join(lost, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id", "text")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    measures = stored(measured(docs.select("doc_id", "text")).drop("text").withColumn("base_failed", failed), "measures")
+    lost = frequent_words(docs, measures.where("base_failed"), host, share, least).withColumnRenamed("doc_id", "_id")
+    found = measures.join(lost, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
     left = F.col("n_words") - F.coalesce("frequent_words", F.lit(0))
-    return found.withColumn("base_failed", failed).withColumn("kept", ~failed & (left >= least_left * F.col("n_words")))
+    return found.select(*[c for c in found.columns if c != "base_failed"], "base_failed", (~F.col("base_failed") & (left >= least_left * F.col("n_words"))).alias("kept"))
