@@ -130,8 +130,12 @@ def test_packing_gives_the_ids_back(spark, odd_texts):
         assert np.frombuffer(own, "<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
-def test_repeated_bytes_equal_brute_force(spark, odd_texts):
-    texts = [*odd_texts, "ab" * 300 + "a" * 150, "\0" * 300]
+@pytest.mark.parametrize("most", [50_000, 6])
+def test_repeated_bytes_equal_brute_force(spark, odd_texts, most):
+    rng = random.Random(7)
+    passage = sentence(rng, 60)
+    around = [sentence(rng, 12) + passage + sentence(rng, 12) for _ in range(12)] + [passage + "end", "start" + passage]
+    texts = [*odd_texts, "ab" * 300 + "a" * 150, "\0" * 300, *around]
     seen, expected = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -140,10 +144,18 @@ def test_repeated_bytes_equal_brute_force(spark, odd_texts):
             gone[at : at + 100] |= data[at : at + 100] in seen
             seen.add(data[at : at + 100])
         expected[i] = np.frombuffer(data, np.uint8)[~gone].tobytes()
-    found = repeated_bytes.removed_repeats(documents(spark, texts)).collect()
+    found = repeated_bytes.removed_repeats(documents(spark, texts), most).collect()
     assert {r["doc_id"]: bytes(r["kept"]) for r in found} == expected
 
 
+def test_no_anchor_brings_too_many_contexts_to_one_task(spark):
+    rows = [(i, 200, a, (b"same" if a == 1 else b"%04d" % i) + bytes(range(172))) for i in range(20) for a in (1, 2)] + [(99, 5, 3, bytes(176))]
+    places = spark.createDataFrame([(d, p + a, a, c) for d, p, a, c in rows], "doc_id long, place int, anchor long, context binary")
+    few, found = repeated_bytes.spread(places, 10)
+    assert sorted((r["doc_id"], r["anchor"]) for r in few.collect()) == [(0, 1), (99, 3)]
+    assert {r["doc_id"] for r in found.collect()} == set(range(1, 20))
+
+
 def test_archives_round_trip_with_records_inside_payloads(spark, tmp_path):
     inner = web_archive.MAGIC + "Content-Length: 5\r\n\r\nabcde\r\n\r\n" + web_archive.MAGIC
     html = [inner, web_archive.MAGIC * 4, None, "x" * 200, "x" * 200, "é\r\n\r\n" + inner, ""]

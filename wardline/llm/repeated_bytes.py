@@ -136,7 +136,42 @@ def repeated_runs(places: DataFrame) -> DataFrame:
     return places.groupBy("part").applyInPandas(search, "doc_id long, first int, last int")
 
 
-def removed_repeats(docs: DataFrame) -> DataFrame:
+def spread(places: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None]:
+    """Contexts of which no anchor has more than ``most``, and the ranges (doc_id, first, last) already found for the rest.
+
+    An anchor in very many documents would bring all its contexts to one task.
+    Of its equal contexts only the first has to be compared, as every string in
+    the others occurs earlier. If too many differ, each string of ``LENGTH``
+    bytes is looked up by hash instead. First occurrences are matched by their
+    place, so no join has a frequent key. A range may end beyond its text.
+    """
+
+    def frequent(rows: DataFrame, name: str) -> DataFrame:
+        return stored(rows.groupBy("anchor").count().where(F.col("count") > most).select("anchor"), name)
+
+    many = frequent(places, "frequent-anchors")
+    if many.isEmpty():
+        return places, None
+    crowded = places.join(F.broadcast(many), "anchor")
+    firsts = crowded.groupBy("anchor", "context").agg(F.min(F.struct("doc_id", "place")).alias("at"))
+    firsts = stored(firsts.select("at.doc_id", "at.place", "anchor", "context"), "first-contexts")
+    later = crowded.select("doc_id", "place").join(firsts.select("doc_id", "place"), ["doc_id", "place"], "left_anti")
+    ranges = later.select("doc_id", F.greatest(F.col("place") - BEFORE, F.lit(0)).alias("first"), (F.col("place") + LENGTH).alias("last"))
+
+    still = frequent(firsts, "still-frequent-anchors")
+    starts = firsts.join(F.broadcast(still), "anchor").select("doc_id", "place", "context", F.explode(F.sequence(F.lit(0), F.lit(BEFORE))).alias("k"))
+    inside = [F.substring("context", F.col("k") + at, F.lit(1)) != F.lit(OUTSIDE) for at in (1, LENGTH)]
+    string = F.substring("context", F.col("k") + 1, F.lit(LENGTH))
+    strings = starts.where(inside[0] & inside[1]).select("doc_id", (F.col("place") - BEFORE + F.col("k")).alias("first"), F.xxhash64(string).alias("h"), F.xxhash64(F.lit(1), string).alias("g"))
+    strings = stored(strings, "strings")
+    earliest = strings.groupBy("h", "g").agg(F.min(F.struct("doc_id", "first")).alias("at")).select("at.*")
+    repeated = strings.select("doc_id", "first").join(earliest, ["doc_id", "first"], "left_anti").withColumn("last", F.col("first") + LENGTH)
+
+    few = places.join(F.broadcast(many), "anchor", "left_anti").unionByName(firsts.join(F.broadcast(still), "anchor", "left_anti"))
+    return few, ranges.unionByName(repeated)
+
+
+def removed_repeats(docs: DataFrame, most_contexts: int = 50_000) -> DataFrame:
     """Per document what remains when repeated strings of ``LENGTH`` bytes are removed.
 
     A byte goes if a string of ``LENGTH`` bytes that covers it also starts
@@ -147,6 +182,7 @@ def removed_repeats(docs: DataFrame) -> DataFrame:
     Needs ``doc_id`` and ``text``; other columns are ignored. A null text counts
     as empty. Of documents with the same text only the first is searched; the
     others go whole if they are long enough. Ids must be unique and not null.
+    One task compares about ``most_contexts`` places (see :func:`spread`).
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     digests = texts.where(F.octet_length("text") >= LENGTH).select("doc_id", F.sha2(F.col("text").cast("binary"), 256).alias("digest"))
@@ -157,8 +193,10 @@ def removed_repeats(docs: DataFrame) -> DataFrame:
     met = anchor_table(single).withColumn("met", F.count("*").over(Window.partitionBy("anchor"))).where("met > 1")
     shared = met.groupBy("doc_id").agg(F.collect_list(F.struct("place", "anchor")).alias("shared"))
     places = stored(contexts(single.join(shared, "doc_id")), "contexts")
-    parts = max(1, places.count() // 50_000)
-    runs = stored(repeated_runs(places.withColumn("part", F.pmod("anchor", F.lit(parts)))), "runs")
+    parts = max(1, places.count() // most_contexts)
+    few, found = spread(places, most_contexts)
+    runs = repeated_runs(few.withColumn("part", F.pmod("anchor", F.lit(parts))))
+    runs = stored(runs if found is None else runs.unionByName(found), "runs")
     ranges = runs.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
     whole = copies.select("doc_id", F.lit(True).alias("copy"))
     return removal(texts.join(ranges, "doc_id", "left").join(whole, "doc_id", "left"))
@@ -179,6 +217,8 @@ def removal(marked: DataFrame) -> DataFrame:
                             spans[-1]["last"] = max(spans[-1]["last"], r["last"])
                         else:
                             spans.append(dict(r))
+                    if spans:
+                        spans[-1]["last"] = min(spans[-1]["last"], len(data))
                     cuts = [0, *(x for s in spans for x in (s["first"], s["last"])), len(data)]
                     out.append((doc, len(data), spans, b"".join(data[a:b] for a, b in zip(cuts[::2], cuts[1::2]))))
                 columns = list(zip(*out)) or [[]] * 4
