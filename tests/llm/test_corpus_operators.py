@@ -84,14 +84,17 @@ def test_lines_within_one_word_of_an_earlier_one_go(spark):
         return " ".join(words)
 
     texts = ["\n".join(edited(rng.choice(lines)) for _ in range(rng.randrange(5))) for _ in range(60)]
-    seen, expected = [], {}
+    texts += ["Read  more\n\nread more\nread on", "READ MORE\n\nread"]
+    seen, short, expected = [], [], {}
     for i, text in enumerate(texts):
         keep = []
         for line in text.split("\n"):
             long = len(line.split()) >= near_lines.LEAST_WORDS
-            if not (long and any(near_lines.within_one_word(line, s) for s in seen)):
+            words = line.lower().split()
+            if not (any(near_lines.within_one_word(line, s) for s in seen) if long else words and words in short):
                 keep.append(line)
             seen += [line] * long
+            short.append(words)
         expected[i] = "\n".join(keep)
     found = near_lines.without_repeated_lines(documents(spark, texts))
     assert {r["doc_id"]: r["text"] for r in found.collect()} == expected

@@ -14,7 +14,7 @@ from wardline.llm.text_arrays import BASE, SPACE, Words, in_blocks, mix
 
 #: Kinds of keys: a line with a gap in place of one word, a whole line, a line without one word.
 GAP, WHOLE, WITHOUT = 0, 1, 2
-#: Lines of fewer words are left alone: one word would be too large a part of them.
+#: Lines of fewer words go only if they repeat an earlier one exactly: one word would be too large a part of them.
 LEAST_WORDS = 8
 
 
@@ -58,7 +58,7 @@ def neighbourhood(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hashed_lines(docs: DataFrame) -> DataFrame:
-    """Every line of ``LEAST_WORDS`` or more words: document, line number, hash of its words, keys of its halves."""
+    """Every line that has words: document, line number, hash of its words, keys of its halves if it has ``LEAST_WORDS`` or more."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,11 +69,11 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
                 values, bounds = words.hashes(), words.bounds
                 owner = np.repeat(np.arange(len(texts)), [len(t) for t in lines])
                 number = np.concatenate([np.arange(len(t)) for t in lines])
-                long = np.flatnonzero(np.diff(bounds) >= LEAST_WORDS)
-                packed = [values[bounds[i] : bounds[i + 1]] for i in long]
+                filled = np.flatnonzero(np.diff(bounds))
+                packed = [values[bounds[i] : bounds[i + 1]] for i in filled]
                 whole = mix(np.array([line_hash(w) for w in packed], np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[first + owner[long]], pa.int64()), pa.array(number[long], pa.int32()), pa.array(whole.view(np.int64)), pa.array([halves(w) for w in packed], pa.list_(pa.int64()))],
+                    [pa.array(ids[first + owner[filled]], pa.int64()), pa.array(number[filled], pa.int32()), pa.array(whole.view(np.int64)), pa.array([halves(w) if len(w) >= LEAST_WORDS else [] for w in packed], pa.list_(pa.int64()))],
                     ["doc_id", "line", "hash", "halves"],
                 )
 
@@ -119,7 +119,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     "Earlier" means a smaller document id, or a smaller line number in the same
     document. Lines are judged on the input, case and white space aside; lines
-    of under ``LEAST_WORDS`` words stay. Two columns are added: ``n_lines`` and
+    of under ``LEAST_WORDS`` words go only if all their words are equal, and
+    lines without words stay. Two columns are added: ``n_lines`` and
     ``n_removed_lines``.
 
     Equal lines count as one from the start. Only a line that shares its first
