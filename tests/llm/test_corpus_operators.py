@@ -195,6 +195,12 @@ def test_main_text_is_found_in_unseen_pages(spark):
     assert right >= 54 and found[60] == found[61] == ""
 
 
+@pytest.mark.parametrize("body", ["<body><p>shown</p>", "<p>shown</p>", "shown", "</head><body>shown"])
+def test_a_head_may_lack_its_closing_tag(body):
+    html = f"<html><head><meta charset='utf-8'><title>hidden</title><noscript><img src='x'>hidden</noscript>{body}</html>"
+    assert [text for text, _, _ in page_text.blocks(html)] == ["shown"]
+
+
 def test_empty_tables_give_no_rows(spark):
     none = documents(spark, [])
     for operator in (line_frequency.judged, near_duplicates.near_duplicate_classes, near_lines.without_repeated_lines, repeated_bytes.removed_repeats):

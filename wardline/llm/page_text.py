@@ -18,6 +18,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd lab
 #: Elements without a closing tag, and those whose content is never shown as text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head script style noscript template svg iframe object select option textarea button title".split())
+#: Elements that can stand in a head. Any other one, or text, ends a head without a closing tag.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 TAG_SLOTS, WORD_SLOTS, MEASURES = 96, 32, 6
 STATE = 24
 
@@ -41,6 +43,8 @@ class Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
+        if tag == "body" or tag not in IN_HEAD and self.path and self.path[-1][0] == "head":
+            self.leave("head")
         if tag in VOID:
             return
         if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and tag in [t for t, _ in self.path[-3:]]:
@@ -60,6 +64,8 @@ class Blocks(HTMLParser):
         self.leave(tag)
 
     def handle_data(self, data: str) -> None:
+        if data.strip() and self.path and self.path[-1][0] == "head":
+            self.leave("head")
         if not any(t in HIDDEN for t, _ in self.path):
             self.text.append(data)
             self.linked += len(data) * any(t == "a" for t, _ in self.path[-4:])
