@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from wardline.llm import decontamination, line_frequency, near_duplicates, near_lines, packing, page_text, quality_model, repeated_bytes, toxicity, web_archive
+from wardline.llm.storage import labelled_sample
 
 DOCS = "doc_id long, text string, source string, n_chars long"
 
@@ -185,6 +186,16 @@ def test_classifiers_tell_held_out_documents_apart(spark):
         assert all((scores[i] >= 0.5) == bool(truth[i]) for i in range(110, 160))
 
 
+def test_toxicity_follows_the_share_of_all_labels(spark):
+    rng = random.Random(5)
+    # Made-up texts: "idiot" stands for toxic ones.
+    docs = documents(spark, [sentence(rng, 20) + " idiot" * (i < 20) for i in range(100)])
+    labels = spark.createDataFrame([(i, int(i < 20)) for i in range(100)], "doc_id long, label int")
+    even = spark.createDataFrame(labelled_sample(docs, labels, "label", 20).select("doc_id", "label").collect(), labels.schema)
+    odds = [{r["doc_id"]: r["score"] / (1 - r["score"]) for r in toxicity.scored(docs, given, "label", 20).collect()} for given in (labels, even)]
+    assert all(odds[0][i] == pytest.approx(odds[1][i] / 4, rel=1e-3) for i in range(20, 100))
+
+
 def test_main_text_is_found_in_unseen_pages(spark):
     rng = random.Random(8)
     made = [page_text.training_page([sentence(rng, 50)], rng) for _ in range(60)]

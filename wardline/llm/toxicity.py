@@ -111,7 +111,9 @@ def scored(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class:
 
     At most ``per_class`` documents of each label value serve to choose the
     voters. What the classifier learns from are the posterior labels that the
-    generative model gives to those documents.
+    generative model gives to those documents. The shares of the label values
+    in all of ``labels`` then correct the scores, so they don't depend on how
+    many documents the sample takes of each.
 
     Needs ``doc_id`` and ``text``; others are ignored. A null text counts as
     empty and gets no votes. Without labels the lexicon votes alone.
@@ -123,7 +125,9 @@ def scored(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class:
     weights = np.append(np.full(len(voters), 5.0), -3.0)
     if used.any() and len(set(truth.tolist())) == 2:
         learned = linear_classifier(cast[:, used], label_model(cast[:, used], prior=float(truth.mean())))
+        counts = {r[label]: r["count"] for r in labels.where(F.col(label).isin(0, 1)).groupBy(label).count().collect()}
         weights[np.flatnonzero(used)], weights[-1] = learned[:-1], learned[-1]
+        weights[-1] += np.log(counts[1] / counts[0]) - np.log(truth.sum() / (len(truth) - truth.sum()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
