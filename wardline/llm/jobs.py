@@ -7,21 +7,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import decontamination, line_frequency, near_duplicates, near_lines, page_text, quality_model, repeated_bytes, toxicity
+from wardline.llm import decontamination, line_frequency, near_duplicates, near_lines, page_text, quality_model, repeated_bytes, token_alignment, toxicity
 from wardline.llm.packing import pack
 from wardline.llm.storage import table
 from wardline.llm.web_archive import read_archives, write_archives
 from wardline.sources.workspace import run_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_TOKENIZER_FILE = "piece_bpe_32k.model"
 
 
-def tokenizer_json(folder: str | None = None) -> str:
-    """The tokenizer's definition, read on the driver so that executors need no copy of the file."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's definition, read on the driver so that executors need no copy of the file."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def tokenizer_json(folder: str | None = None) -> str:
+    """The definition of the tokenizer that documents are packed with."""
+    return tokenizer_file(TOKENIZER_FILE, folder).decode()
+
+
 def packed_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document packed into sequences of 4096 tokens: one row per piece, with a checksum of its ids."""
     pieces = pack(table(spark, input_dir, "documents"), tokenizer_json())
@@ -96,3 +103,8 @@ def repeated_byte_removal(spark: SparkSession, input_dir: str) -> DataFrame:
 def extracted_pages(spark: SparkSession, input_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.main_text(table(spark, input_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def aligned_tokens(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    return token_alignment.alignment(table(spark, input_dir, "documents"), tokenizer_file(BYTE_TOKENIZER_FILE).decode(), tokenizer_file(PIECE_TOKENIZER_FILE))
