@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import decontamination, line_frequency, near_duplicates, near_lines, page_text, quality_model, repeated_bytes, token_alignment, toxicity
+from wardline.llm import decontamination, line_frequency, near_duplicates, near_lines, page_text, quality_model, repeated_bytes, token_alignment, toxicity, url_filter
 from wardline.llm.packing import pack
 from wardline.llm.storage import table
 from wardline.llm.web_archive import read_archives, write_archives
@@ -108,3 +108,8 @@ def extracted_pages(spark: SparkSession, input_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, input_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a piece tokenizer line up in every document."""
     return token_alignment.alignment(table(spark, input_dir, "documents"), tokenizer_file(BYTE_TOKENIZER_FILE).decode(), tokenizer_file(PIECE_TOKENIZER_FILE))
+
+
+def judged_urls(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether the URL of every page is accepted, by host rules or else by two language models."""
+    return url_filter.judged_urls(table(spark, input_dir, "pages"))
