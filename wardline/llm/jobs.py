@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import decontamination, line_frequency, near_duplicates, near_lines, page_text, quality_model, repeated_bytes, token_alignment, toxicity, url_filter
+from wardline.llm import decontamination, line_frequency, near_duplicates, near_lines, page_text, quality_model, ranked_search, repeated_bytes, token_alignment, toxicity, url_filter
 from wardline.llm.packing import pack
 from wardline.llm.storage import table
 from wardline.llm.web_archive import read_archives, write_archives
@@ -113,3 +113,8 @@ def aligned_tokens(spark: SparkSession, input_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether the URL of every page is accepted, by host rules or else by two language models."""
     return url_filter.judged_urls(table(spark, input_dir, "pages"))
+
+
+def ranked_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item's words best."""
+    return ranked_search.ranked_documents(table(spark, input_dir, "documents"), table(spark, input_dir, "benchmark"))
