@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 
@@ -14,9 +13,8 @@ from pyspark.sql import functions as F
 
 from wardline.llm.storage import stored
 
-#: Python workers serve many tasks, so what one has encoded is kept for the next.
-KNOWN: dict[str, dict[str, bytes]] = {}
-MAX_KNOWN = 900_000
+#: An encoder forgets its words beyond so many, which bounds its memory to about 75 MB.
+MAX_KNOWN = 500_000
 #: These separate words for str.split, but not for the tokenizers served here.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -24,6 +22,8 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 class WordEncoder:
     """Token ids of texts as little-endian unsigned 32-bit values, encoding each distinct word once.
 
+    Each task has an encoder of its own, so no words outlive it in a Python worker.
+
     Only for tokenizers that fold case, drop white space and never merge across
     it: the ids of a text are then those of its words, one after the other, and
     a full stop or comma after a letter stands for itself.
@@ -34,7 +34,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
-        self.known = KNOWN.setdefault(hashlib.sha256(tokenizer_json.encode()).hexdigest(), {})
+        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         if SEPARATORS.search(text):
