@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from wardline.ml import er_wait, features, metrics, smote
+from wardline.operators.neighbours import nearest_rows
 
 
 def _adm(spark, rows):
@@ -117,7 +118,7 @@ def test_smote_neighbours_are_exact_and_samples_between_parents(spark):
     rows = [(i, *map(float, p), 1) for i, p in enumerate(pts)] + [(100 + i, 0.0, 0.0, 0.0, 0) for i in range(200)]
     df = spark.createDataFrame(rows, "id long, f0 double, f1 double, f2 double, y int")
     minority = df.where("y = 1")
-    nn = smote.nearest_neighbours(minority, "id", ["f0", "f1", "f2"], "f0", 5).collect()
+    nn = nearest_rows(minority, "id", ["f0", "f1", "f2"], 5).collect()
     got = {}
     for r in nn:
         got.setdefault(r.x_key, set()).add(r.y_key)
@@ -125,7 +126,7 @@ def test_smote_neighbours_are_exact_and_samples_between_parents(spark):
         d = np.linalg.norm(pts - pts[i], axis=1)
         d[i] = np.inf
         assert got[i] == set(np.argsort(d, kind="stable")[:5].tolist())
-    out = smote.oversample(df, "id", "y", ["f0", "f1", "f2"], "f0")
+    out = smote.oversample(df, "id", "y", ["f0", "f1", "f2"])
     counts = {r.y: r.n for r in out.groupBy("y").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert counts[0] == counts[1] == 200
     synth = np.array([[r.f0, r.f1, r.f2] for r in out.where("row_kind = 'synthetic'").collect()])
@@ -146,7 +147,7 @@ def test_smote_neighbours_with_many_duplicates(spark):
     # Made-up minority rows: forty identical copies plus a few distinct rows.
     rows = [(i, 100.0, 1.0) for i in range(40)] + [(100 + i, 100.0 + 7 * i, 2.0) for i in range(1, 6)]
     df = spark.createDataFrame(rows, "id long, b double, c double")
-    nn = smote.nearest_neighbours(df, "id", ["b", "c"], "b", 5).collect()
+    nn = nearest_rows(df, "id", ["b", "c"], 5).collect()
     by_x = {}
     for r in nn:
         by_x.setdefault(r.x_key, []).append(r.distance)
@@ -180,7 +181,7 @@ def test_smote_keeps_training_rows_with_missing_numbers(spark):
     rows = [(i, float(i), 1.0, 1) for i in range(8)] + [(50, None, 2.0, 1), (51, 3.0, None, 0)]
     rows += [(100 + i, float(i), 0.0, 0) for i in range(30)]
     df = spark.createDataFrame(rows, "id long, f0 double, f1 double, y int")
-    out = smote.oversample(df, "id", "y", ["f0", "f1"], "f0")
+    out = smote.oversample(df, "id", "y", ["f0", "f1"])
     assert out.where("row_kind = 'original'").count() == len(rows)
     assert out.where("y = 1").count() == out.where("y = 0").count() == 31
     assert out.where("row_kind = 'synthetic' and (f0 is null or f1 is null)").count() == 0

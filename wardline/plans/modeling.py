@@ -81,7 +81,7 @@ def explanation_sample(inputs: CleanInputs) -> DataFrame:
 
 
 def _smote_rows(train: DataFrame) -> DataFrame:
-    return smote.oversample(train, "admission_id", LABEL, READMISSION_FEATURES, "billing_amount")
+    return smote.oversample(train, "admission_id", LABEL, READMISSION_FEATURES)
 
 
 def readmission_smote_oversample(inputs: CleanInputs) -> DataFrame:
