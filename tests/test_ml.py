@@ -10,7 +10,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from wardline.ml import er_wait, features, metrics, smote
+from wardline.operators import keys
 from wardline.operators.neighbours import nearest_rows
+from wardline.operators.sampling import hash_select
 
 
 def _adm(spark, rows):
@@ -199,3 +201,43 @@ def test_leaking_features_are_named(spark):
     # Made-up waits: one feature is the target in other units, one only hints at it.
     rows = spark.createDataFrame([(float(i), -2.0 * i, float(i % 7)) for i in range(50)], "wait double, units double, hint double")
     assert leaking_features(rows, ["units", "hint"], "wait") == ["units"]
+
+
+def test_a_very_frequent_patient_is_spread_over_tasks(spark):
+    # Made-up admissions: one name holds a third of all rows, half of them undated.
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(3000):
+        day = dt.date(2020, 1, 1) + dt.timedelta(days=int(rng.integers(0, 900)))
+        name = "Frequent" if i % 3 == 0 else f"P{rng.integers(0, 500)}"
+        rows.append((i, name, None if i % 6 == 0 else day, day + dt.timedelta(days=int(rng.integers(0, 9)))))
+    df = _adm(spark, rows)
+    expected = {}
+    for name in {r[1] for r in rows}:
+        own = sorted((r for r in rows if r[1] == name), key=lambda r: (r[2] is None, r[2] or dt.date.min, r[0]))
+        expected |= {r[0]: following[2] for r, following in zip(own, [*own[1:], (0, 0, None)])}
+    assert {r.admission_id: r.next_admission_date for r in features.readmission_labels(df).collect()} == expected
+
+    order = [F.col("date_of_admission").asc_nulls_last(), F.col("admission_id").asc()]
+    pieces = keys._ranged(df, [F.col("name"), *order], 12).groupBy("_pid", "name").count().where("name = 'Frequent'").collect()
+    assert len(pieces) >= 4 and max(r["count"] for r in pieces) <= 2 * 3000 / 12
+
+
+def test_readmissions_by_patient_identity(spark):
+    d = dt.date
+    # Made-up patients: two people share the name A, and one row has no gender.
+    rows = [(1, "A", "F", d(2020, 1, 1), d(2020, 1, 2)), (2, "A", "M", d(2020, 1, 5), d(2020, 1, 6)), (3, "A", "F", d(2020, 1, 9), d(2020, 1, 9)),
+            (4, "B", None, d(2020, 1, 1), d(2020, 1, 2)), (5, "B", "F", d(2020, 1, 3), d(2020, 1, 4)), (6, None, "F", d(2020, 1, 3), d(2020, 1, 4))]
+    df = spark.createDataFrame(rows, "admission_id long, name string, gender string, date_of_admission date, discharge_date date")
+    got = [tuple(r) for r in features.identity_comparison(df, [("name",), ("name", "gender")]).collect()]
+    assert got == [("name", 2, 5, 3), ("name, gender", 3, 4, 1)]
+
+
+def test_samples_draw_evenly_from_what_a_split_leaves(spark):
+    # 900 classes of three rows: the split takes one of each, the sample one of the other two.
+    rows = spark.range(2700).selectExpr("id as k", "id div 3 as g")
+    chosen = lambda df, n, **purpose: hash_select(df, "k", 42, rows.select("g").distinct().withColumn("quota", F.lit(n)), ["g"], **purpose).where("selected").select("k")
+    rest = rows.join(chosen(rows, 1), "k", "left_anti")
+    sample = chosen(rest, 1, purpose="sample")
+    assert sample.count() == 900
+    assert 400 < sample.join(chosen(rows, 2), "k").count() < 500

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import normalise
 from wardline.plans import refresh, warehouse
@@ -33,14 +35,10 @@ def test_refresh_publishes_all_or_nothing(spark, tiny_dir, tmp_path):
 
     class Broken(warehouse.Star):
         @property
-        def fact_er_visits(self):
+        def er_visits_build(self):
             # A fact row pointing at a hospital key no dimension holds.
-            return super().fact_er_visits.withColumn("hospital_id", super().fact_er_visits["hospital_id"] + 10**9)
-
-        def tables(self):
-            out = super().tables()
-            out["fact_er_visits"] = self.fact_er_visits
-            return out
+            build = warehouse.Star.er_visits_build.func(self)
+            return replace(build, load=lambda rows: build.load(rows).withColumn("hospital_id", F.col("hospital_id") + 10**9))
 
     broken = Broken(inputs.admissions, inputs.er_visits, inputs.wait_times)
     with pytest.raises(refresh.ForeignKeyViolation):
@@ -51,6 +49,28 @@ def test_refresh_publishes_all_or_nothing(spark, tiny_dir, tmp_path):
     assert os.path.isdir(os.path.join(target, "versions"))
 
 
+def test_reports_share_one_stored_warehouse(spark, tiny_dir, tmp_path, monkeypatch):
+    target = str(tmp_path / "wh")
+    tables = refresh.published_warehouse(CleanInputs(spark, tiny_dir, reuse=True), target)
+    version = refresh.current_version(spark, target)
+    missing = spark.read.parquet(f"{target}/versions/{version}/unresolved_keys")
+    expected = warehouse.unmatched_foreign_keys(warehouse.looked_up_names(*[getattr(CleanInputs(spark, tiny_dir), n) for n in ("admissions", "er_visits", "wait_times")]))
+    assert normalise(missing.collect()) == normalise(expected.select(*missing.columns).collect())
+    quarantined = spark.read.parquet(f"{target}/versions/{version}/quarantine_fact_admissions")
+    assert quarantined.count() + tables["fact_admissions"].count() == CleanInputs(spark, tiny_dir).admissions.count()
+
+    with monkeypatch.context() as m:
+        m.setattr(warehouse, "number_by_order", None)  # no dimension can be built now
+        again = refresh.published_warehouse(CleanInputs(spark, tiny_dir), target)
+    assert refresh.current_version(spark, target) == version
+    assert again["dim_patient"].count() == tables["dim_patient"].count()
+
+    monkeypatch.setattr(refresh, "code_tag", lambda: "other code")
+    monkeypatch.setattr(refresh, "KEPT_VERSIONS", 1)
+    refresh.published_warehouse(CleanInputs(spark, tiny_dir, reuse=True), target)
+    assert os.listdir(f"{target}/versions") == [refresh.current_version(spark, target)] != [version]
+
+
 def test_csv_export_reader_maps_null_tokens(spark, tmp_path):
     from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 

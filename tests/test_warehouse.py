@@ -101,3 +101,24 @@ def test_constraint_audit_counts_and_null_checks(spark):
     assert got["PK_fact_admissions"] == 1
     assert got["FK_fact_admissions_patient"] == 1
     assert got["CHK_fact_er_visits_hour"] == 0
+
+
+def test_most_common_medication_of_a_condition(spark):
+    rows = [("Asthma", "B"), ("Asthma", "A"), ("Asthma", None), ("Asthma", None), ("Asthma", None), ("Cancer", None), (None, "A"), ("Flu", "Z"), ("Flu", "Z"), ("Flu", "A")]
+    df = spark.createDataFrame(rows, "medical_condition string, medication string")
+    got = sorted(tuple(r) for r in warehouse.common_medication(df).collect())
+    assert got == [("Asthma", "A", 1), ("Cancer", None, 0), ("Flu", "Z", 2)]
+
+
+def test_rows_without_a_dimension_row_are_counted_by_name(spark):
+    adm = spark.createDataFrame([("A", "H", "C"), ("A", "H", None), ("B", None, "C")], "name string, hospital string, medical_condition string")
+    adm = adm.withColumns({c: F.lit("2020-01-01").cast("date") for c in ("date_of_admission", "discharge_date")})
+    visits = spark.createDataFrame([("H", "Urban"), ("I", None)], "hospital_name string, region string").withColumn("visit_date", F.lit(None).cast("date"))
+    names = warehouse.looked_up_names(adm, visits, spark.createDataFrame([], "indicator string, province string"))
+    counts = lambda *known: {tuple(r)[:2]: r.unmatched_rows for r in warehouse.unmatched_foreign_keys(names, *known).collect()}
+    expected = {(fact, key): 0 for fact, keys in warehouse.LOOKUPS.items() for key in keys}
+    expected |= {("fact_admissions", "hospital_id"): 1, ("fact_admissions", "condition_id"): 1, ("fact_er_visits", "region_id"): 1, ("fact_er_visits", "visit_date_id"): 2}
+    assert counts() == expected
+    # An older hospital dimension that lacks H.
+    older = names.select("dimension", "name").where("not (dimension = 'hospital' and name <=> 'H')")
+    assert counts(older) == expected | {("fact_admissions", "hospital_id"): 3, ("fact_er_visits", "hospital_id"): 1}

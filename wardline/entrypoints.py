@@ -27,6 +27,11 @@ def _star(spark: SparkSession, input_dir: str) -> warehouse.Star:
     return warehouse.Star.over(CleanInputs(spark, input_dir, reuse=True))
 
 
+def _warehouse(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    """The stored star tables of this input, built on first use."""
+    return refresh.published_warehouse(CleanInputs(spark, input_dir, reuse=True), dataset_folder(spark, input_dir, "warehouse"))
+
+
 # ------------------------------------------------------------------ ingest
 
 
@@ -113,6 +118,11 @@ def dim_condition(spark: SparkSession, input_dir: str) -> DataFrame:
     return warehouse.dim_condition(_inputs(spark, input_dir).admissions)
 
 
+def condition_common_medication(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The most common medication of each medical condition."""
+    return warehouse.common_medication(_inputs(spark, input_dir).admissions)
+
+
 def dim_region(spark: SparkSession, input_dir: str) -> DataFrame:
     i = _inputs(spark, input_dir)
     return warehouse.dim_region(i.er_visits, i.wait_times)
@@ -123,10 +133,11 @@ def dim_procedure(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _fact(spark: SparkSession, input_dir: str, build: warehouse.FactBuild) -> DataFrame:
-    """A fact table; clean rows whose keys did not resolve are written to ``quarantine`` and counted in the log."""
-    path = dataset_folder(spark, input_dir, "quarantine", build.name)
-    write_parquet(build.unresolved, path)
-    log.info("%s: %d rows with unresolved keys in %s", build.name, spark.read.parquet(path).count(), path)
+    """A fact table. Clean rows whose keys did not resolve are written apart, with their number per key column."""
+    path = dataset_folder(spark, input_dir, "facts", build.name)
+    build, counts = build.stored(f"{path}/looked_up")
+    write_parquet(build.unresolved, f"{path}/quarantine")
+    write_parquet(counts, f"{path}/unresolved_keys")
     return build.fact
 
 
@@ -148,7 +159,8 @@ def warehouse_row_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def unmatched_foreign_keys(spark: SparkSession, input_dir: str) -> DataFrame:
-    return warehouse.unmatched_foreign_keys(_star(spark, input_dir))
+    i = _inputs(spark, input_dir)
+    return warehouse.unmatched_foreign_keys(warehouse.looked_up_names(i.admissions, i.er_visits, i.wait_times))
 
 
 def shared_hospital_names(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -158,7 +170,8 @@ def shared_hospital_names(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def warehouse_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rebuild and atomically replace the stored star schema; returns table row counts."""
-    return refresh.refresh_warehouse(_star(spark, input_dir), dataset_folder(spark, input_dir, "warehouse"))
+    i = CleanInputs(spark, input_dir, reuse=True)
+    return refresh.refresh_warehouse(warehouse.Star.over(i), dataset_folder(spark, input_dir, "warehouse"), refresh.input_tag(i))
 
 
 def quarantine_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -175,28 +188,28 @@ def full_refresh_run(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    s = _star(spark, input_dir)
-    return reports.kpi_summary(s.fact_admissions, s.dim_date)
+    t = _warehouse(spark, input_dir)
+    return reports.kpi_summary(t["fact_admissions"], t["dim_date"])
 
 
 def er_performance_by_region(spark: SparkSession, input_dir: str) -> DataFrame:
-    s = _star(spark, input_dir)
-    return reports.er_performance_by_region(s.fact_er_visits, s.dim_region)
+    t = _warehouse(spark, input_dir)
+    return reports.er_performance_by_region(t["fact_er_visits"], t["dim_region"])
 
 
 def billing_by_condition(spark: SparkSession, input_dir: str) -> DataFrame:
-    s = _star(spark, input_dir)
-    return reports.billing_by_condition(s.fact_admissions, s.dim_condition)
+    t = _warehouse(spark, input_dir)
+    return reports.billing_by_condition(t["fact_admissions"], t["dim_condition"])
 
 
 def provincial_wait_trends(spark: SparkSession, input_dir: str) -> DataFrame:
-    s = _star(spark, input_dir)
-    return reports.provincial_wait_trends(s.fact_provincial_wait_times, s.dim_region, s.dim_procedure)
+    t = _warehouse(spark, input_dir)
+    return reports.provincial_wait_trends(t["fact_provincial_wait_times"], t["dim_region"], t["dim_procedure"])
 
 
 def patient_risk_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    s = _star(spark, input_dir)
-    return reports.patient_risk_profile(s.fact_admissions, s.dim_patient)
+    t = _warehouse(spark, input_dir)
+    return reports.patient_risk_profile(t["fact_admissions"], t["dim_patient"])
 
 
 # ---------------------------------------------------------------- analysis
@@ -259,6 +272,7 @@ def _modeling(fn):
 
 
 readmission_labels = _modeling(modeling.readmission_labels)
+readmission_identity_comparison = _modeling(modeling.readmission_identity_comparison)
 readmission_rate = _modeling(modeling.readmission_rate)
 label_encoding_maps = _modeling(modeling.label_encoding_maps)
 readmission_split = _modeling(modeling.readmission_split)
@@ -289,7 +303,7 @@ def wait_trend_line_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def warehouse_constraint_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Audit the nine star tables against their declared constraints; one row per constraint."""
-    return audit.constraint_audit(_star(spark, input_dir).tables())
+    return audit.constraint_audit(_warehouse(spark, input_dir))
 
 
 def wait_trend_changepoint_forecast(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators import stats
+from wardline.operators.keys import with_next_row
 
 READMISSION_WINDOW_DAYS = 30
+# The admissions extract has no patient number, so the name stands for the patient.
+PATIENT_IDENTITY = ("name",)
 
 # Readmission model features, in model order; the text ones are coded.
 READMISSION_FEATURES = [
@@ -41,55 +48,49 @@ ER_TEXT = ["urgency_level", "time_of_day", "day_of_week", "season"]
 ER_FEATURES = ER_TEXT + ["facility_beds", "nurse_patient_ratio", "specialist_count", "visit_hour", "visit_month"]
 ER_TARGET = "total_wait_time_min"
 
-# Sentinel month bucket that sorts rows with no admission date after all dated rows.
-_UNDATED = 1 << 30
-
 
-def readmission_labels(admissions: DataFrame, days: int = READMISSION_WINDOW_DAYS) -> DataFrame:
-    """Next admission of the same name and whether it starts within ``days`` of discharge.
+def patient_admissions(admissions: DataFrame, identity: Sequence[str] = PATIENT_IDENTITY, days: int = READMISSION_WINDOW_DAYS) -> DataFrame:
+    """The admissions that belong to a patient, with the patient's next admission and the readmission label.
 
-    Within a name, rows are ordered by admission date (nulls last), then
-    ``admission_id``. To keep a very frequent name from landing in one task,
-    the order is split by admission month: the next row is found within the
-    (name, month) piece, and the last row of a piece takes the first row of
-    the name's next non-empty month, found on a table with one row per
-    (name, month).
+    Admissions that agree in all columns of ``identity`` are one patient's; with
+    a null in any of them an admission belongs to nobody and is left out. A
+    patient's rows are ordered by admission date (nulls last), then
+    ``admission_id``.
     """
-    named = admissions.where(F.col("name").isNotNull()).select(
-        "admission_id", "name", "date_of_admission", "discharge_date"
-    )
-    month = F.coalesce(F.year("date_of_admission") * 12 + F.month("date_of_admission") - 1, F.lit(_UNDATED))
-    named = named.withColumn("_m", month)
-    piece = Window.partitionBy("name", "_m").orderBy("date_of_admission", "admission_id")
-    named = named.withColumn("_next_id", F.lead("admission_id").over(piece)).withColumn(
-        "_next_in_piece", F.lead("date_of_admission").over(piece)
-    )
-    firsts = named.groupBy("name", "_m").agg(
-        F.min_by("date_of_admission", F.struct("date_of_admission", "admission_id")).alias("_first")
-    )
-    by_month = Window.partitionBy("name").orderBy("_m")
-    firsts = firsts.withColumn("_next_piece_first", F.lead("_first").over(by_month)).select(
-        "name", "_m", "_next_piece_first"
-    )
-    joined = named.join(firsts, ["name", "_m"], "left")
-    nxt = F.when(F.col("_next_id").isNotNull(), F.col("_next_in_piece")).otherwise(F.col("_next_piece_first"))
-    labelled = joined.withColumn("next_admission_date", nxt).drop("_m", "_next_id", "_next_in_piece", "_next_piece_first")
-    unnamed = admissions.where(F.col("name").isNull()).select(
-        "admission_id", "name", "date_of_admission", "discharge_date", F.lit(None).cast("date").alias("next_admission_date")
-    )
-    out = labelled.unionByName(unnamed)
+    known = reduce(and_, [F.col(c).isNotNull() for c in identity])
+    columns = dict.fromkeys(["admission_id", "name", *identity, "date_of_admission", "discharge_date"])
+    rows = admissions.where(known).select(*columns)
+    order = [F.col("date_of_admission").asc_nulls_last(), F.col("admission_id").asc()]
+    rows = with_next_row(rows, list(identity), order, {"next_admission_date": "date_of_admission"})
     gap = F.datediff("next_admission_date", "discharge_date").cast("int")
-    out = out.withColumn("days_to_readmission", gap)
     label = F.coalesce(gap.between(0, days), F.lit(False)).cast("int")
-    return out.withColumn(LABEL, label).select(
-        "admission_id",
-        "name",
-        "date_of_admission",
-        "discharge_date",
-        "next_admission_date",
-        "days_to_readmission",
-        LABEL,
-    )
+    return rows.withColumn("days_to_readmission", gap).withColumn(LABEL, label)
+
+
+def readmission_labels(admissions: DataFrame, days: int = READMISSION_WINDOW_DAYS, identity: Sequence[str] = PATIENT_IDENTITY) -> DataFrame:
+    """Every admission with its patient's next one and whether that starts within ``days`` of discharge.
+
+    An admission without a patient has no next one and the label 0.
+    """
+    labelled = patient_admissions(admissions, identity, days)
+    unknown = admissions.where(reduce(or_, [F.col(c).isNull() for c in identity]))
+    nobody = {"next_admission_date": F.lit(None).cast("date"), "days_to_readmission": F.lit(None).cast("int"), LABEL: F.lit(0)}
+    columns = ["admission_id", "name", "date_of_admission", "discharge_date", *nobody]
+    return labelled.select(*columns).unionByName(unknown.withColumns(nobody).select(*columns))
+
+
+def identity_comparison(admissions: DataFrame, identities: list[Sequence[str]]) -> DataFrame:
+    """Patients, their admissions and readmissions under each choice of identifying columns."""
+    found = None
+    for identity in identities:
+        patients = patient_admissions(admissions, identity).groupBy(*identity).agg(F.count(F.lit(1)).alias("n"), F.sum(LABEL).alias("again"))
+        row = patients.agg(
+            F.count(F.lit(1)).alias("patients"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("admissions"),
+            F.coalesce(F.sum("again"), F.lit(0)).alias("readmissions"),
+        ).select(F.lit(", ".join(identity)).alias("identity"), "*")
+        found = row if found is None else found.unionByName(row)
+    return found
 
 
 def labelled_admissions(admissions: DataFrame) -> DataFrame:

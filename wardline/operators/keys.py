@@ -92,3 +92,26 @@ def running_totals(
     for v in values:
         out = out.withColumn(f"cum_{v}", F.col(f"_o_{v}") + F.sum(v).over(upto))
     return out.drop("_pid", "_pos", *[f"_o_{v}" for v in values])
+
+
+def with_next_row(
+    df: DataFrame, keys: list[str], order: list[Column], values: dict[str, str], partitions: int | None = None
+) -> DataFrame:
+    """Add columns of the row that follows within the same ``keys``: ``values`` maps each new name to its source.
+
+    ``order`` must be a total order within the keys; no key is null. The rows are
+    sorted into pieces of about equal size, which cut a very frequent key
+    anywhere. Each piece finds its next rows by itself and hands its first row to
+    the piece before. So no key's rows meet in one task.
+    """
+    cols = [F.col(k) for k in keys]
+    staged = _ranged(df, [*cols, *order], partitions)
+    row = F.struct(*[F.col(source).alias(name) for name, source in values.items()])
+    first = staged.groupBy("_pid").agg(F.min_by(F.struct(F.struct(*cols).alias("keys"), row.alias("row")), "_pos").alias("_first"))
+    # One row per piece.
+    handed = first.select("_pid", F.lead("_first").over(Window.orderBy("_pid")).alias("_handed"))
+    within = Window.partitionBy(*keys, "_pid").orderBy("_pos")
+    out = staged.withColumn("_next", F.lead(row).over(within)).join(F.broadcast(handed), "_pid", "left")
+    follows = F.when(F.col("_handed.keys") == F.struct(*cols), F.col("_handed.row"))
+    out = out.withColumn("_next", F.coalesce("_next", follows))
+    return out.withColumns({name: F.col(f"_next.{name}") for name in values}).drop("_pid", "_pos", "_next", "_handed")

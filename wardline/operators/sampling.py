@@ -13,7 +13,6 @@ ranked.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from fractions import Fraction
 
@@ -59,6 +58,7 @@ def hash_select(
     group_cols: list[str] | None = None,
     flag: str = "selected",
     bits: int = DEFAULT_BITS,
+    purpose: str | None = None,
 ) -> DataFrame:
     """Add boolean ``flag``: the row is among its group's ``quota`` lowest-hash rows.
 
@@ -66,11 +66,12 @@ def hash_select(
     function from per-group counts (``group_cols`` and ``n``) to such a
     table. ``key`` must be unique within a group. The keys, groups and
     hashes are materialised once in the checkpoint folder, since both the
-    bucket counts and the selection read them.
+    bucket counts and the selection read them. Selections with another
+    ``purpose`` draw independently, even with the same seed.
     """
     groups = list(group_cols or [])
     checkpoint_root(df.sparkSession)
-    h = F.xxhash64(F.lit(seed), F.col(key))
+    h = F.xxhash64(F.lit(seed), *([] if purpose is None else [F.lit(purpose)]), F.col(key))
     hashed = (
         df.select(key, *groups)
         .withColumn("_h", h)
@@ -109,11 +110,10 @@ def hash_select(
 
 
 def sample_exact(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
-    """Exactly ``min(n, rows)`` rows chosen uniformly by hash, the same for any partitioning."""
-    quota = df.sparkSession.range(1).select(F.lit(n).cast("long").alias("quota"))
-    return hash_select(df, key, seed, quota).filter("selected").drop("selected")
-
+    """Exactly ``min(n, rows)`` rows chosen uniformly by hash, the same for any partitioning.
 
-def bits_for(rows_hint: int) -> int:
-    """Bucket bits that keep the boundary bucket near a million rows for ``rows_hint`` rows."""
-    return max(DEFAULT_BITS, min(30, int(math.ceil(math.log2(max(1, rows_hint) / 1e6))) + 1))
+    A sample is drawn independently of a split with the same seed: the rows of a
+    split's part are equally likely too.
+    """
+    quota = df.sparkSession.range(1).select(F.lit(n).cast("long").alias("quota"))
+    return hash_select(df, key, seed, quota, purpose="sample").filter("selected").drop("selected")

@@ -31,6 +31,7 @@ SAMPLE_SIZE = 500
 # A feature that follows the target this closely gives the answer away.
 LEAK_CORRELATION = 0.95
 CLASS_NAMES = {"0": "Not Readmitted", "1": "Readmitted"}
+COMPARED_IDENTITIES = [("name",), ("name", "gender"), ("name", "gender", "blood_type")]
 AUDITED_GROUPS = ["gender", "age_group", "insurance_provider"]
 
 
@@ -46,6 +47,11 @@ def readmission_labels(inputs: CleanInputs) -> DataFrame:
     return features.readmission_labels(inputs.admissions)
 
 
+def readmission_identity_comparison(inputs: CleanInputs) -> DataFrame:
+    """How far readmission counts depend on what identifies a patient, since different people can share a name."""
+    return features.identity_comparison(inputs.admissions, COMPARED_IDENTITIES)
+
+
 def readmission_rate(inputs: CleanInputs) -> DataFrame:
     """Admissions, readmissions within 30 days, and the rate in percent."""
     labels = readmission_labels(inputs)

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from wardline.operators.quality import with_broken_rules
 from wardline.plans import cleaning, quality, reports, warehouse
 from wardline.plans.inputs import CleanInputs
-from wardline.sources.tables import path_exists, read_csv, read_text, write_csv, write_parquet, write_text
+from wardline.sources.tables import fingerprint, path_exists, read_csv, read_text, remove_folder, table_path, write_csv, write_parquet, write_text
+from wardline.sources.workspace import code_tag
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +39,11 @@ FOREIGN_KEYS = [
 ]
 
 
+# How many of its own versions of a warehouse a run leaves, and the versions it has written by warehouse folder.
+KEPT_VERSIONS = 3
+_WRITTEN: dict[str, list[str]] = {}
+
+
 class ForeignKeyViolation(RuntimeError):
     """A fact row references a key that its dimension lacks."""
 
@@ -103,30 +109,65 @@ def read_warehouse(spark: SparkSession, target: str, register: bool = True) -> d
     return tables
 
 
-def refresh_warehouse(star: warehouse.Star, target: str) -> DataFrame:
+def _retire(spark: SparkSession, target: str, version: str) -> None:
+    """Remove versions that this run wrote before its last ``KEPT_VERSIONS`` ones.
+
+    A reader of an older version has as many refreshes' time to finish. Versions
+    of other runs stay, as a reader elsewhere may have been given one.
+    """
+    written = _WRITTEN.setdefault(target, [])
+    written.append(version)
+    while len(written) > KEPT_VERSIONS:
+        remove_folder(spark, f"{target}/versions/{written.pop(0)}")
+
+
+def refresh_warehouse(star: warehouse.Star, target: str, built_from: str = "") -> DataFrame:
     """Write all nine tables to a new version, validate foreign keys, then publish atomically.
 
-    Returns one row per table with its row count. Rows whose keys did not
-    resolve are written beside the version as ``quarantine_<fact>``.
+    Returns one row per table with its row count. Facts look their keys up in the
+    written dimensions, once. Rows whose keys did not resolve are written beside
+    the version's tables as ``quarantine_<fact>``, and their number per key
+    column as ``unresolved_keys``. ``built_from`` names the input.
     """
     spark = star.dim_date.sparkSession
     version = uuid.uuid4().hex
     base = f"{target}/versions/{version}"
-    for name, df in star.tables().items():
+    for name, df in star.dimensions().items():
         write_parquet(df, f"{base}/{name}")
+    star = star.with_dimensions({n: spark.read.parquet(f"{base}/{n}") for n in warehouse.DIMENSIONS})
     for build in star.fact_builds():
+        build, counts = build.stored(f"{base}/looked_up")
+        write_parquet(build.fact, f"{base}/{build.name}")
         write_parquet(build.unresolved, f"{base}/quarantine_{build.name}")
+        write_parquet(counts.coalesce(1), f"{base}/unresolved_keys", mode="append")
     staged = {n: spark.read.parquet(f"{base}/{n}") for n in warehouse.DIMENSIONS + warehouse.FACTS}
     bad = [(f, c, n) for f, c, n in orphan_counts(staged) if n]
     if bad:
         raise ForeignKeyViolation("; ".join(f"{f}.{c}: {n} orphan rows" for f, c, n in bad))
+    write_text(spark, f"{base}/BUILT_FROM", built_from)
     write_text(spark, _marker(target), version)
+    _retire(spark, target, version)
     for n, df in staged.items():
         df.createOrReplaceTempView(n)
     counts = [(r.table_name, r.row_count) for r in row_counts(staged).collect()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def input_tag(inputs: CleanInputs) -> str:
+    """Names the state of the three raw extracts and of the code that loads them."""
+    paths = [table_path(inputs.input_dir, name) for name in ("admissions", "er_visits", "wait_times")]
+    return f"{fingerprint(inputs.spark, paths)}-{code_tag()}"
+
+
+def published_warehouse(inputs: CleanInputs, target: str) -> dict[str, DataFrame]:
+    """The nine stored tables for ``inputs``, refreshing the warehouse only if it was built from something else."""
+    spark, tag = inputs.spark, input_tag(inputs)
+    version = current_version(spark, target)
+    if version is None or read_text(spark, f"{target}/versions/{version}/BUILT_FROM") != tag:
+        refresh_warehouse(warehouse.Star.over(inputs), target, tag)
+    return read_warehouse(spark, target, register=False)
+
+
 def quarantine_refresh(inputs: CleanInputs, out_root: str) -> DataFrame:
     """Set aside the clean rows that violate a quality check and load the warehouse from the others.
 

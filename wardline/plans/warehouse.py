@@ -12,17 +12,25 @@ keeps a sort-merge join whose skewed partitions it splits.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
+from operator import and_
 from types import SimpleNamespace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardline.functions.dates import calendar_columns
 from wardline.operators.keys import number_by_order
 from wardline.operators.relational import keep_first, lookup_key, source_label
 from wardline.plans import cleaning
+from wardline.sources.tables import write_parquet
+
+log = logging.getLogger(__name__)
+
+UNMATCHED_SCHEMA = "fact string, key_column string, unmatched_rows long"
 
 COUNTRY = "Canada"
 
@@ -94,6 +102,19 @@ def dim_condition(admissions: DataFrame) -> DataFrame:
     )
 
 
+def common_medication(admissions: DataFrame) -> DataFrame:
+    """Each condition's most common medication and how many of its admissions have it.
+
+    A tie goes to the first in code-point order. Without any medication the
+    count is 0.
+    """
+    counts = admissions.where(F.col("medical_condition").isNotNull()).groupBy("medical_condition", "medication").agg(F.count("medication").alias("n"))
+    # Null is the greatest here, so it wins only when a condition has nothing else.
+    rank = F.struct(-F.col("n"), F.col("medication").isNull(), "medication")
+    best = counts.groupBy("medical_condition").agg(F.min_by(F.struct("medication", "n"), rank).alias("best"))
+    return best.select(F.col("medical_condition").alias("condition_name"), F.col("best.medication").alias("typical_medication"), F.col("best.n").alias("admissions"))
+
+
 def dim_region(er_visits: DataFrame, wait_times: DataFrame) -> DataFrame:
     """ER regions (province null) and provinces (province = name) in one table."""
     er = er_visits.select(F.col("region").alias("region_name")).where(F.col("region_name").isNotNull()).distinct()
@@ -125,29 +146,40 @@ def dim_procedure(wait_times: DataFrame) -> DataFrame:
 
 @dataclass
 class FactBuild:
-    """A fact table, the clean rows whose keys did not resolve, and the unresolved counts."""
+    """Clean rows with their looked-up keys, and how the fact is made of those whose keys were all found."""
 
     name: str
-    fact: DataFrame
-    unresolved: DataFrame
+    looked_up: DataFrame
     key_columns: list[str]
+    load: Callable[[DataFrame], DataFrame]
 
-    def unmatched_counts(self) -> DataFrame:
-        """One row per key column with the number of rows whose lookup found nothing."""
-        counts = self.unresolved.agg(*[F.count_if(F.col(k).isNull()).alias(k) for k in self.key_columns])
-        stack = ", ".join(f"'{k}', `{k}`" for k in self.key_columns)
-        return counts.selectExpr(
-            f"stack({len(self.key_columns)}, {stack}) as (key_column, unmatched_rows)"
-        ).select(F.lit(self.name).alias("fact"), "key_column", F.col("unmatched_rows").cast("long"))
+    @property
+    def _resolved(self) -> F.Column:
+        return reduce(and_, [F.col(k).isNotNull() for k in self.key_columns])
 
+    @property
+    def fact(self) -> DataFrame:
+        return self.load(self.looked_up.where(self._resolved))
 
-def _split(name: str, resolved: DataFrame, keys: list[str], columns: list[str]) -> FactBuild:
-    all_found = F.lit(True)
-    for k in keys:
-        all_found = all_found & F.col(k).isNotNull()
-    fact = resolved.where(all_found).select(*columns)
-    unresolved = resolved.where(~all_found)
-    return FactBuild(name, fact, unresolved, keys)
+    @property
+    def unresolved(self) -> DataFrame:
+        """The clean rows that lack a key."""
+        return self.looked_up.where(~self._resolved)
+
+    def stored(self, folder: str) -> tuple[FactBuild, DataFrame]:
+        """Write the looked-up rows, so that fact and quarantine read them instead of looking up again.
+
+        The job that writes them also counts, for each key column, the rows
+        whose lookup found nothing. Returns the build over the written rows and
+        these counts, one row per key column.
+        """
+        spark, path, seen = self.looked_up.sparkSession, f"{folder}/{self.name}", Observation()
+        missing = [F.count_if(F.col(k).isNull()).alias(k) for k in self.key_columns]
+        write_parquet(self.looked_up.observe(seen, *missing), path)
+        counts = [(self.name, k, int(seen.get.get(k) or 0)) for k in self.key_columns]
+        for _, key, n in counts:
+            log.info("%s: %d rows without %s", self.name, n, key)
+        return replace(self, looked_up=spark.read.parquet(path)), spark.createDataFrame(counts, UNMATCHED_SCHEMA)
 
 
 FACT_ADMISSION_COLUMNS = [
@@ -179,7 +211,7 @@ def fact_admissions(
     df = lookup_key(df, dates, "discharge_date", "full_date", "date_id", "discharge_date_id")
     df = df.withColumn("billing_amount", F.col("billing_amount").try_cast("decimal(10,2)"))
     keys = ["patient_id", "hospital_id", "condition_id", "admission_date_id", "discharge_date_id"]
-    return _split("fact_admissions", df, keys, FACT_ADMISSION_COLUMNS)
+    return FactBuild("fact_admissions", df, keys, lambda rows: rows.select(*FACT_ADMISSION_COLUMNS))
 
 
 FACT_ER_COLUMNS = [
@@ -217,7 +249,7 @@ def fact_er_visits(er_visits: DataFrame, hospitals: DataFrame, regions: DataFram
     df = lookup_key(df, hospitals, "hospital_name", "hospital_name", "hospital_id")
     df = lookup_key(df, er_regions, "region", "region_name", "region_id")
     df = lookup_key(df, dates, "visit_date", "full_date", "date_id", "visit_date_id")
-    return _split("fact_er_visits", df, ["hospital_id", "region_id", "visit_date_id"], FACT_ER_COLUMNS)
+    return FactBuild("fact_er_visits", df, ["hospital_id", "region_id", "visit_date_id"], lambda rows: rows.select(*FACT_ER_COLUMNS))
 
 
 FACT_WAIT_COLUMNS = [
@@ -245,19 +277,20 @@ def fact_provincial_wait_times(wait_times: DataFrame, procedures: DataFrame, reg
     provinces = regions.where(F.col("province").isNotNull())
     df = lookup_key(wait_times, procedures, "indicator", "procedure_name", "procedure_id")
     df = lookup_key(df, provinces, "province", "region_name", "region_id")
-    keys = ["procedure_id", "region_id"]
-    resolved = df.where(F.col("procedure_id").isNotNull() & F.col("region_id").isNotNull())
-    unresolved = df.where(F.col("procedure_id").isNull() | F.col("region_id").isNull())
-    ranked = resolved.withColumn("_rank", level_rank())
+    return FactBuild("fact_provincial_wait_times", df, ["procedure_id", "region_id"], _preferred_results)
+
+
+def _preferred_results(rows: DataFrame) -> DataFrame:
+    """One of the rows that share a procedure, province, year and metric; renumbered."""
+    ranked = rows.withColumn("_rank", level_rank())
     grain = ["procedure_id", "region_id", "data_year", "metric"]
     values = ["reporting_level", "unit_of_measurement", "indicator_result", "_rank", "wait_time_id"]
     best = keep_first(ranked, grain, F.struct("_rank", "wait_time_id"), values)
     best = best.withColumnRenamed("wait_time_id", "_old_id")
     renumbered = number_by_order(best, ["_rank", "_old_id"], "wait_time_id")
-    fact = renumbered.withColumn(
+    return renumbered.withColumn(
         "indicator_result", F.col("indicator_result").try_cast("decimal(10,2)")
     ).select(*FACT_WAIT_COLUMNS)
-    return FactBuild("fact_provincial_wait_times", fact, unresolved, keys)
 
 
 # ------------------------------------------------------------------ the star
@@ -284,6 +317,12 @@ class Star:
         star._inputs = inputs
         return star
 
+    def with_dimensions(self, dimensions: dict[str, DataFrame]) -> Star:
+        """The same star, whose facts look their keys up in the given dimension tables."""
+        star = self.over(self._inputs)
+        star.__dict__ |= dimensions
+        return star
+
     @property
     def _adm(self) -> DataFrame:
         return self._inputs.admissions
@@ -374,10 +413,44 @@ def dimension_row_counts(dims: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def unmatched_foreign_keys(star: Star) -> DataFrame:
-    """Per fact and key column, the clean rows whose natural key found no dimension row."""
-    parts = [b.unmatched_counts() for b in star.fact_builds()]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+# Per fact and key column: the clean column that is looked up, and the names it is looked up in.
+LOOKUPS = {
+    "fact_admissions": {
+        "patient_id": ("name", "patient"),
+        "hospital_id": ("hospital", "hospital"),
+        "condition_id": ("medical_condition", "condition"),
+        "admission_date_id": ("date_of_admission", "date"),
+        "discharge_date_id": ("discharge_date", "date"),
+    },
+    "fact_er_visits": {"hospital_id": ("hospital_name", "hospital"), "region_id": ("region", "er_region"), "visit_date_id": ("visit_date", "date")},
+    "fact_provincial_wait_times": {"procedure_id": ("indicator", "procedure"), "region_id": ("province", "province")},
+}
+
+
+def looked_up_names(admissions: DataFrame, er_visits: DataFrame, wait_times: DataFrame) -> DataFrame:
+    """How many clean rows look each name up: (fact, key_column, dimension, name, n), with a null name of 0 rows per key column."""
+    declared = [(fact, key, dimension, None, 0) for fact, keys in LOOKUPS.items() for key, (_, dimension) in keys.items()]
+    found = admissions.sparkSession.createDataFrame(declared, "fact string, key_column string, dimension string, name string, n long")
+    for (fact, keys), rows in zip(LOOKUPS.items(), (admissions, er_visits, wait_times)):
+        pairs = [F.struct(F.lit(key).alias("key_column"), F.lit(dim).alias("dimension"), F.col(column).cast("string").alias("name")) for key, (column, dim) in keys.items()]
+        names = rows.select(F.explode(F.array(*pairs)).alias("x")).select(F.lit(fact).alias("fact"), "x.*")
+        found = found.unionByName(names.groupBy(*names.columns).agg(F.count(F.lit(1)).alias("n")))
+    return found
+
+
+def unmatched_foreign_keys(names: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Per fact and key column, the clean rows whose name is null or in no dimension.
+
+    ``names`` comes from ``looked_up_names``. ``known`` holds the dimensions'
+    names (dimension, name); by default they are those of the clean rows, which
+    the dimensions are built from. Only distinct names are joined, and no
+    dimension is numbered.
+    """
+    if known is None:
+        known = names.select("dimension", "name")
+    known = known.where(F.col("name").isNotNull()).distinct().withColumn("known", F.lit(True))
+    missing = F.sum(F.when(F.col("known").isNull(), F.col("n")).otherwise(0)).cast("long")
+    return names.join(known, ["dimension", "name"], "left").groupBy("fact", "key_column").agg(missing.alias("unmatched_rows"))
 
 
 def shared_hospital_names(admissions: DataFrame, er_visits: DataFrame) -> DataFrame:

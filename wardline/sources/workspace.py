@@ -11,6 +11,8 @@ import hashlib
 import os
 import tempfile
 import uuid
+from functools import cache
+from importlib import resources
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +62,19 @@ def dataset_folder(spark: SparkSession, input_dir: str, *parts: str) -> str:
 def run_folder(spark: SparkSession, *parts: str) -> str:
     """A fresh folder for one run, never shared with another run."""
     return "/".join([output_root(spark), "runs", uuid.uuid4().hex, *parts])
+
+
+@cache
+def code_tag() -> str:
+    """A short tag that changes with the library's code, for results that are kept from run to run."""
+    digest = hashlib.sha1()
+
+    def add(folder) -> None:
+        for item in sorted(folder.iterdir(), key=lambda i: i.name):
+            if item.is_dir():
+                add(item)
+            elif item.name.endswith(".py"):
+                digest.update(item.read_bytes())
+
+    add(resources.files("wardline"))
+    return digest.hexdigest()[:12]
