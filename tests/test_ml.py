@@ -7,12 +7,15 @@ import itertools
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from wardline.ml import er_wait, features, metrics, smote
 from wardline.operators import keys
 from wardline.operators.neighbours import nearest_rows
 from wardline.operators.sampling import hash_select
+from wardline.plans import modeling
+from wardline.plans.inputs import CleanInputs
 
 
 def _adm(spark, rows):
@@ -241,3 +244,43 @@ def test_samples_draw_evenly_from_what_a_split_leaves(spark):
     sample = chosen(rest, 1, purpose="sample")
     assert sample.count() == 900
     assert 400 < sample.join(chosen(rows, 2), "k").count() < 500
+
+
+@pytest.fixture(scope="module")
+def few_trees(spark, tiny_dir):
+    """Both training jobs with three trees."""
+    inputs = CleanInputs(spark, tiny_dir, reuse=True)
+    return inputs, modeling.readmission_model_training(inputs, trees=3), modeling.er_wait_model_training(inputs, trees=3)
+
+
+def test_readmission_models_are_compared_on_the_same_rows(few_trees):
+    inputs, comparison, _ = few_trees
+    rows = {r.model: r for r in comparison.collect()}
+    assert list(sorted(rows)) == ["boosted_trees", "boosted_trees_smote", "boosted_trees_tuned", "logistic_regression", "random_forest"]
+    assert rows["boosted_trees"].roc_auc == rows["boosted_trees_tuned"].roc_auc
+    confusion = modeling._trained(inputs, "confusion", trees=3).collect()
+    assert len({r.tp + r.fp + r.fn + r.tn for r in confusion}) == 1
+    for r in confusion:
+        assert rows[r.model].recall == pytest.approx(r.tp / max(r.tp + r.fn, 1), abs=6e-4)
+
+
+def test_models_are_kept_by_their_parameters(few_trees, monkeypatch):
+    inputs, _, errors = few_trees
+    assert {r.model for r in errors.collect()} == {"linear_regression", "boosted_trees"}
+    predicted = modeling.er_wait_test_predictions(inputs, trees=3)
+    mean_error = predicted.agg(F.avg(F.abs(F.col("boosted_trees_min") - F.col("total_wait_time_min")))).first()[0]
+    assert errors.where("model = 'boosted_trees'").first().mae == pytest.approx(mean_error, abs=0.06)
+    trained = []
+    monkeypatch.setattr(modeling, "er_wait_model_training", lambda inputs, trees: trained.append(trees))
+    modeling.er_wait_test_predictions(inputs, trees=3)
+    assert trained == []
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        modeling.er_wait_test_predictions(inputs, trees=4)
+    assert trained == [4]
+
+
+def test_calibration_counts_each_tenth(spark):
+    p = [0.0, 0.0999, 0.1, 0.3, 0.7, 0.9, 1.0, None]
+    got = metrics.calibration(spark.createDataFrame([(x, i % 2) for i, x in enumerate(p)], "p double, y int"), "y", "p").collect()
+    assert {r.tenth: (r.admissions, r.readmitted) for r in got} == {k: (0, 0) for k in range(10)} | {0: (2, 1), 1: (1, 0), 3: (1, 1), 7: (1, 0), 9: (2, 1)}
+    assert [(r.mean_probability, r.observed_share) for r in got if r.tenth in (2, 9)] == [(None, None), (0.95, 0.5)]

@@ -7,11 +7,12 @@ from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from helpers import normalise
 from wardline.plans import refresh, warehouse
 from wardline.plans.inputs import CleanInputs
-from wardline.sources.tables import read_csv
+from wardline.sources.tables import MissingInputError, read_csv, read_csv_export
 
 
 def test_csv_export_round_trip(spark, tiny_dir, tmp_path):
@@ -72,10 +73,6 @@ def test_reports_share_one_stored_warehouse(spark, tiny_dir, tmp_path, monkeypat
 
 
 def test_csv_export_reader_maps_null_tokens(spark, tmp_path):
-    from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
-
-    from wardline.sources.tables import MissingInputError, read_csv_export
-
     path = tmp_path / "export.csv"
     # A made-up export with suppression tokens in text and number columns.
     path.write_text("name,age,bill\nAnn,40,12.5\nn/a,nan,--\nBob,N/A,7\n")
@@ -87,3 +84,18 @@ def test_csv_export_reader_maps_null_tokens(spark, tmp_path):
         read_csv_export(spark, str(path), StructType(schema.fields + [StructField("ward", StringType())]))
     with pytest.raises(MissingInputError):
         read_csv_export(spark, str(tmp_path / "absent.csv"), schema)
+
+
+def test_csv_exports_with_the_source_headers(spark, tmp_path):
+    # Made-up exports: headers as the source writes them, in another order in each file.
+    (tmp_path / "a.csv").write_text('Name,Billing Amount,Note\nAnn,12.5,"x,y"\n')
+    (tmp_path / "b.csv").write_text('\ufeff BILLING amount , name\n7,"Bob\nJr"\n')
+    (tmp_path / "empty.csv").write_text("")
+    schema = StructType([StructField("name", StringType()), StructField("billing_amount", DoubleType())])
+    assert sorted(map(tuple, read_csv_export(spark, str(tmp_path), schema).collect())) == [("Ann", 12.5), ("Bob\nJr", 7.0)]
+    (tmp_path / "c.csv").write_text("Name,Bill\nCid,1\n")
+    with pytest.raises(MissingInputError, match="c.csv lacks required columns: billing_amount"):
+        read_csv_export(spark, str(tmp_path), schema)
+    (tmp_path / "c.csv").write_text("Name,Billing Amount,billing_amount\nCid,1,2\n")
+    with pytest.raises(ValueError, match="c.csv has several columns named billing_amount"):
+        read_csv_export(spark, str(tmp_path), schema)

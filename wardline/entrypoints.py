@@ -11,7 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.plans import analysis, audit, capacity, cleaning, drift, forecast, modeling, quality, refresh, reports, warehouse
+from wardline.plans import analysis, audit, capacity, cleaning, drift, er_flow, forecast, modeling, quality, refresh, reports, warehouse
 from wardline.plans.inputs import CleanInputs
 from wardline.sources.tables import write_parquet
 from wardline.sources.workspace import dataset_folder
@@ -259,6 +259,23 @@ def hospital_daily_census(spark: SparkSession, input_dir: str) -> DataFrame:
     return capacity.daily_census(_inputs(spark, input_dir).admissions)
 
 
+def er_visits_current(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Merge resent ER visits into one current record per visit and write the table."""
+    path = dataset_folder(spark, input_dir, "clean", "er_visits_current")
+    write_parquet(er_flow.current_visits(_inputs(spark, input_dir).er_visits), path)
+    return spark.read.parquet(path)
+
+
+def er_return_visits(spark: SparkSession, input_dir: str) -> DataFrame:
+    """ER patients who come back within 72 hours, to any hospital."""
+    return er_flow.return_visits(er_flow.current_visits(_inputs(spark, input_dir).er_visits))
+
+
+def er_waiting_room_peaks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The most patients waiting at the same time per hospital and day, to plan ER staff and seats."""
+    return er_flow.waiting_room_peaks(er_flow.current_visits(_inputs(spark, input_dir).er_visits))
+
+
 # ------------------------------------------------------------------- models
 
 
@@ -271,14 +288,15 @@ def _modeling(fn):
     return run
 
 
-readmission_labels = _modeling(modeling.readmission_labels)
-readmission_identity_comparison = _modeling(modeling.readmission_identity_comparison)
-readmission_rate = _modeling(modeling.readmission_rate)
-label_encoding_maps = _modeling(modeling.label_encoding_maps)
-readmission_split = _modeling(modeling.readmission_split)
-explanation_sample = _modeling(modeling.explanation_sample)
+readmission_labels = _analysis(modeling.readmission_labels)
+readmission_identity_comparison = _analysis(modeling.readmission_identity_comparison)
+readmission_rate = _analysis(modeling.readmission_rate)
+label_encoding_maps = _analysis(modeling.label_encoding_maps)
+readmission_split = _analysis(modeling.readmission_split)
+explanation_sample = _analysis(modeling.explanation_sample)
 readmission_smote_oversample = _modeling(modeling.readmission_smote_oversample)
 readmission_model_training = _modeling(modeling.readmission_model_training)
+readmission_calibration = _modeling(modeling.readmission_calibration)
 readmission_confusion_matrix = _modeling(modeling.readmission_confusion_matrix)
 readmission_classification_report = _modeling(modeling.readmission_classification_report)
 readmission_fairness_audit = _modeling(modeling.readmission_fairness_audit)

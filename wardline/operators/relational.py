@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.sources.tables import column_name
+
 
 def keep_first(df: DataFrame, keys: list[str], order: str | Column, values: list[str]) -> DataFrame:
     """One row per ``keys`` with ``values`` taken from the row with the lowest ``order``.
@@ -65,9 +67,7 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
 
     Raises if two columns would get the same name.
     """
-    import re
-
-    names = [re.sub(r"[^a-z0-9_]", "", c.strip().lower().replace(" ", "_")) for c in df.columns]
+    names = [column_name(c) for c in df.columns]
     seen: dict[str, str] = {}
     for old, new in zip(df.columns, names):
         if new in seen:

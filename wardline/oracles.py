@@ -1,6 +1,6 @@
 """Independent DuckDB statements stating what a job returns, by job name."""
 
-from wardline.plans import analysis, audit, cleaning, modeling, quality, reports, warehouse
+from wardline.plans import analysis, audit, cleaning, er_flow, modeling, quality, reports, warehouse
 
 ORACLE_SQL: dict[str, str] = {
     "admissions_ingest": cleaning.CLEAN_ADMISSIONS_SQL,
@@ -49,6 +49,10 @@ ORACLE_SQL: dict[str, str] = {
     "national_trend_slopes": analysis.NATIONAL_TREND_SLOPES_SQL,
     "er_wait_heatmap": analysis.ER_WAIT_HEATMAP_SQL,
     "er_feature_correlation": analysis.ER_FEATURE_CORRELATION_SQL,
+    "er_visits_current": er_flow.CURRENT_VISITS_SQL,
+    "er_return_visits": er_flow.RETURN_VISITS_SQL,
+    "er_waiting_room_peaks": er_flow.WAITING_ROOM_PEAKS_SQL,
+    "condition_common_medication": warehouse.COMMON_MEDICATION_SQL,
     "readmission_labels": modeling.READMISSION_LABELS_SQL,
     "readmission_rate": modeling.READMISSION_RATE_SQL,
     "label_encoding_maps": modeling.LABEL_ENCODING_MAPS_SQL,

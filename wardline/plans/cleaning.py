@@ -358,6 +358,16 @@ def ingest_csv_exports(spark: SparkSession, admissions_csv: str, er_visits_csv:
     )
 
 
+def ingest_admission_exports(spark: SparkSession, exports: str, out_dir: str) -> IngestResult:
+    """Clean a delivery of admissions exports, headed as the source system heads them, into one table.
+
+    Every file's header is checked before anything is written.
+    """
+    write_parquet(read_csv_export(spark, exports, RAW_ADMISSIONS), f"{out_dir}/raw")
+    raw = spark.read.parquet(f"{out_dir}/raw")
+    return _ingest(spark, "admissions", clean_admissions(raw), admissions_drop_counts(raw), f"{out_dir}/admissions")
+
+
 # ------------------------------------------------- check SQL (DuckDB)
 
 

@@ -1,8 +1,8 @@
 """Model jobs: labels, encodings, splits, oversampling, training, scoring and explanations.
 
-Fitted models are stored under the working folder, keyed by a fingerprint
-of the input files, so scoring and explanation jobs reuse the deployed
-model instead of refitting it; a changed input gets a fresh fit.
+Fitted models are stored under the working folder by a fingerprint of the
+input files, the library's code and the model's parameters. Scoring and
+explanation jobs reuse them; a change to any of the three gets a fresh fit.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from wardline.plans import cleaning
 from wardline.operators.stats import apply_codes, pearson_with
 from wardline.plans.inputs import CleanInputs
 from wardline.sources.tables import fingerprint, path_exists, table_path, write_parquet
-from wardline.sources.workspace import dataset_folder
+from wardline.sources.workspace import code_tag, dataset_folder
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +35,11 @@ COMPARED_IDENTITIES = [("name",), ("name", "gender"), ("name", "gender", "blood_
 AUDITED_GROUPS = ["gender", "age_group", "insurance_provider"]
 
 
-def _model_dir(inputs: CleanInputs, *parts: str) -> str:
-    tag = fingerprint(inputs.spark, [table_path(inputs.input_dir, t) for t in ("admissions", "er_visits")])
-    return dataset_folder(inputs.spark, inputs.input_dir, "models", tag, *parts)
+def _model_dir(inputs: CleanInputs, model: str, *parts: str, **parameters) -> str:
+    """Where a model and its results are kept for this input, code and set of parameters."""
+    data = fingerprint(inputs.spark, [table_path(inputs.input_dir, t) for t in ("admissions", "er_visits")])
+    chosen = [f"{name}-{value}" for name, value in sorted(parameters.items())]
+    return dataset_folder(inputs.spark, inputs.input_dir, "models", data, code_tag(), "-".join([model, *chosen]), *parts)
 
 
 # --------------------------------------------------------------- readmission
@@ -112,9 +114,10 @@ def readmission_model_training(inputs: CleanInputs, trees: int = readmission.TRE
     usable, train, test, codes = _train_test(inputs)
     smote_train = _smote_rows(train)
     result = readmission.compare_models(train, test, smote_train, codes, trees)
-    path = _model_dir(inputs, "readmission")
-    result.bundle.save(path)
-    readmission.verify_reload(spark, result.bundle, path, test)
+    deployed = _model_dir(inputs, "readmission_deployed")
+    result.bundle.save(deployed)
+    readmission.verify_reload(spark, result.bundle, deployed, test)
+    path = _model_dir(inputs, "readmission", trees=trees)
     write_parquet(result.sweep, f"{path}/threshold_sweep")
     write_parquet(result.confusion, f"{path}/confusion")
     write_parquet(metrics.classification_report(spark.read.parquet(f"{path}/confusion")), f"{path}/classification_report")
@@ -123,11 +126,11 @@ def readmission_model_training(inputs: CleanInputs, trees: int = readmission.TRE
     return spark.read.parquet(f"{path}/comparison")
 
 
-def _trained(inputs: CleanInputs, table: str) -> DataFrame:
+def _trained(inputs: CleanInputs, table: str, trees: int = readmission.TREES) -> DataFrame:
     """A table that the readmission training job writes, training first when it is missing."""
-    path = f"{_model_dir(inputs, 'readmission')}/{table}"
+    path = _model_dir(inputs, "readmission", table, trees=trees)
     if not path_exists(inputs.spark, f"{path}/_SUCCESS"):
-        readmission_model_training(inputs)
+        readmission_model_training(inputs, trees)
     return inputs.spark.read.parquet(path)
 
 
@@ -154,13 +157,22 @@ def readmission_classification_report(inputs: CleanInputs) -> DataFrame:
     )
 
 
+def _scored_test_rows(inputs: CleanInputs) -> DataFrame:
+    """The complete test admissions with the deployed model's probability."""
+    bundle = deployed_bundle(inputs)
+    encoded, _ = _readmission_frame(inputs)
+    return readmission.score_rows(bundle, readmission.complete(encoded.where(F.col("split") == "test")))
+
+
+def readmission_calibration(inputs: CleanInputs) -> DataFrame:
+    """Predicted and observed readmissions of the test admissions, per tenth of the probability scale."""
+    return metrics.calibration(_scored_test_rows(inputs), LABEL, "readmission_probability")
+
+
 def readmission_fairness_audit(inputs: CleanInputs) -> DataFrame:
     """Errors of the deployed model on the test admissions of each patient group."""
-    bundle = deployed_bundle(inputs)
     groups = inputs.admissions.select("admission_id", *[F.col(a).alias(f"_{a}") for a in AUDITED_GROUPS])
-    encoded, _ = _readmission_frame(inputs)
-    test = readmission.complete(encoded.where(F.col("split") == "test"))
-    scored = readmission.score_rows(bundle, test).join(groups, "admission_id")
+    scored = _scored_test_rows(inputs).join(groups, "admission_id")
     attribute = F.explode(
         F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(f"_{a}").alias("value")) for a in AUDITED_GROUPS])
     )
@@ -181,7 +193,7 @@ def readmission_fairness_audit(inputs: CleanInputs) -> DataFrame:
 
 def readmission_threshold_sweep(inputs: CleanInputs, trees: int = readmission.TREES) -> DataFrame:
     """Precision, recall and F1 of the boosted model at the five thresholds."""
-    path = _model_dir(inputs, "readmission")
+    path = _model_dir(inputs, "readmission", trees=trees)
     if path_exists(inputs.spark, f"{path}/threshold_sweep/_SUCCESS"):
         return inputs.spark.read.parquet(f"{path}/threshold_sweep")
     usable, train, test, _ = _train_test(inputs)
@@ -195,7 +207,7 @@ def readmission_threshold_sweep(inputs: CleanInputs, trees: int = readmission.TR
 
 def deployed_bundle_path(inputs: CleanInputs) -> str:
     """Folder of the saved readmission bundle for this input, fitting the logistic model when none exists."""
-    path = _model_dir(inputs, "readmission")
+    path = _model_dir(inputs, "readmission_deployed")
     if not readmission.bundle_exists(inputs.spark, path):
         usable, train, _, codes = _train_test(inputs)
         readmission.fit_logistic(train, codes).save(path)
@@ -258,7 +270,7 @@ def er_wait_model_training(inputs: CleanInputs, trees: int = er_wait.TREES) -> D
         linear_job = pool.submit(er_wait.fit_linear, train)
         boosted_job = pool.submit(er_wait.fit_boosted, train, ER_FEATURES, trees)
         (lin, means, stds), gbt = linear_job.result(), boosted_job.result()
-    path = _model_dir(inputs, "er_wait")
+    path = _model_dir(inputs, "er_wait", trees=trees)
     gbt.write().overwrite().save(f"{path}/boosted")
     lin_scored = er_wait.predict_linear(lin, means, stds, test)
     gbt_scored = er_wait.predict_boosted(gbt, test)
@@ -278,20 +290,20 @@ def er_wait_model_training(inputs: CleanInputs, trees: int = er_wait.TREES) -> D
     return spark.read.parquet(f"{path}/comparison")
 
 
-def er_wait_test_predictions(inputs: CleanInputs) -> DataFrame:
+def er_wait_test_predictions(inputs: CleanInputs, trees: int = er_wait.TREES) -> DataFrame:
     """Actual wait and both models' predictions for every test visit, training first when there are none."""
-    path = _model_dir(inputs, "er_wait", "test_predictions")
+    path = _model_dir(inputs, "er_wait", "test_predictions", trees=trees)
     if not path_exists(inputs.spark, f"{path}/_SUCCESS"):
-        er_wait_model_training(inputs)
+        er_wait_model_training(inputs, trees)
     return inputs.spark.read.parquet(path)
 
 
-def _boosted_path(inputs: CleanInputs) -> str:
+def _boosted_path(inputs: CleanInputs, trees: int = er_wait.TREES) -> str:
     spark = inputs.spark
-    path = _model_dir(inputs, "er_wait", "boosted")
+    path = _model_dir(inputs, "er_wait", "boosted", trees=trees)
     if not path_exists(spark, f"{path}/data"):
         data = _er_frame(inputs)
-        er_wait.fit_boosted(data.where(F.col("split") == "train")).write().overwrite().save(path)
+        er_wait.fit_boosted(data.where(F.col("split") == "train"), trees=trees).write().overwrite().save(path)
     return path
 
 

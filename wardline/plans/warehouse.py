@@ -604,6 +604,13 @@ SELECT 'fact_provincial_wait_times', k, CAST(n AS BIGINT) FROM (
   UNION ALL SELECT 'region_id', count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dim_region r WHERE r.region_name = w.province AND r.province IS NOT NULL)) FROM clean_wait_times w)
 """)
 
+COMMON_MEDICATION_SQL = f"""
+SELECT medical_condition AS condition_name, medication AS typical_medication, n AS admissions FROM (
+  SELECT medical_condition, medication, count(medication) AS n FROM ({cleaning.CLEAN_ADMISSIONS_SQL})
+  WHERE medical_condition IS NOT NULL GROUP BY ALL)
+QUALIFY row_number() OVER (PARTITION BY medical_condition ORDER BY n DESC, medication NULLS LAST) = 1
+"""
+
 SHARED_HOSPITAL_NAMES_SQL = _star_sql("""
 SELECT hospital AS hospital_name FROM clean_admissions WHERE hospital IS NOT NULL
 INTERSECT SELECT hospital_name FROM clean_er_visits WHERE hospital_name IS NOT NULL

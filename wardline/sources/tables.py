@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import csv
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wardline.sources.schemas import RAW_SCHEMAS
 
@@ -154,25 +158,74 @@ NULL_TOKENS = [
 ]
 
 
+def column_name(header: str) -> str:
+    """A header's text as a column name: trimmed, lower case, spaces as ``_``, without characters outside ``[a-z0-9_]``."""
+    return re.sub(r"[^a-z0-9_]", "", header.strip().lower().replace(" ", "_"))
+
+
+def _csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The data files of a CSV file or folder by the column names in their headers."""
+    fs, root = _hadoop_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration())
+    files, found = [], fs.listFiles(root, True)
+    while found.hasNext():
+        status = found.next()
+        if status.getLen() and not status.getPath().getName().startswith(("_", ".")):
+            files.append(status.getPath())
+
+    def names(file) -> tuple[str, ...]:
+        stream, codec = fs.open(file), codecs.getCodec(file)
+        try:
+            text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+            line = jvm.java.io.BufferedReader(text).readLine() or ""
+            line = line.removeprefix("\ufeff")
+        finally:
+            stream.close()
+        return tuple(map(column_name, next(csv.reader([line]), [])))
+
+    grouped: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for file, header in zip(files, pool.map(names, files)):
+            grouped.setdefault(header, []).append(file.toString())
+    return grouped
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: StructType, null_tokens: list[str] | None = None) -> DataFrame:
     """Read a headed CSV export with a declared schema, treating empty fields and ``null_tokens`` as missing.
 
+    ``path`` is a file or a folder of files. Each file names its columns in its
+    own header, as the source system writes them (``Billing Amount``) or as
+    declared, in any order; other columns are ignored. Fails clearly, naming the
+    file, when the path is absent, a declared column is missing or two headers
+    give the same one.
+
     Every column is first read as text so that a token such as ``n/a`` in a
     numeric column becomes null instead of failing the row; the text is then
-    cast to the declared type with ``try_cast``. Fails clearly when the path
-    is absent or a declared column is missing from the header.
+    cast to the declared type with ``try_cast``.
     """
     if not path_exists(spark, path):
         raise MissingInputError(f"input file not found: {path}")
-    header = spark.read.options(**_CSV_OPTIONS).csv(path).columns
-    missing = [f.name for f in schema.fields if f.name not in header]
-    if missing:
-        raise MissingInputError(f"{path} lacks required columns: {', '.join(missing)}")
-    tokens = ["", *(NULL_TOKENS if null_tokens is None else null_tokens)]
-    text = spark.read.options(**_CSV_OPTIONS).option("nullValue", "\u0000").csv(path)
-    cols = []
-    for f in schema.fields:
-        raw = F.col(f.name)
-        value = F.when(~raw.isin(*tokens), raw)
-        cols.append(value.try_cast(f.dataType).alias(f.name) if f.dataType.simpleString() != "string" else value.alias(f.name))
-    return text.select(*cols)
+    grouped = _csv_headers(spark, path)
+    if not grouped:
+        raise MissingInputError(f"no CSV file with a header in {path}")
+    for header, files in grouped.items():
+        missing = [c for c in schema.names if c not in header]
+        if missing:
+            raise MissingInputError(f"{files[0]} lacks required columns: {', '.join(missing)}")
+        repeated = [c for c in schema.names if header.count(c) > 1]
+        if repeated:
+            raise ValueError(f"{files[0]} has several columns named {', '.join(repeated)}")
+
+    tokens, found = ["", *(NULL_TOKENS if null_tokens is None else null_tokens)], None
+    for header, files in grouped.items():
+        places = StructType([StructField(f"_{i}", StringType()) for i in range(len(header))])
+        text = spark.read.schema(places).options(**_CSV_OPTIONS).option("nullValue", "\u0000").csv(files)
+        columns = []
+        for f in schema.fields:
+            raw = F.col(f"_{header.index(f.name)}")
+            value = F.when(~raw.isin(*tokens), raw)
+            columns.append((value if f.dataType == StringType() else value.try_cast(f.dataType)).alias(f.name))
+        part = text.select(*columns)
+        found = part if found is None else found.unionByName(part)
+    return found
