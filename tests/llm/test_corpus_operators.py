@@ -216,3 +216,25 @@ def test_empty_tables_give_no_rows(spark):
     none = documents(spark, [])
     for operator in (line_frequency.judged, near_duplicates.near_duplicate_classes, near_lines.without_repeated_lines, repeated_bytes.removed_repeats):
         assert operator(none).count() == 0
+
+
+def test_nearly_all_links_between_near_copies_are_found(spark):
+    rng = random.Random(12)
+    texts = []
+    for i in range(120):
+        words = sentence(rng, 150).split()
+        copy = list(words)
+        for at in rng.sample(range(150), i % 6):
+            copy[at] = "changed"
+        texts += [" ".join(words), " ".join(copy)]
+    runs = [Counter(tuple(w[i : i + 5]) for i in range(len(w) - 4)) for w in map(str.split, texts)]
+    held = Counter(r for runs_of_text in runs for r in runs_of_text)
+    weight = lambda run, n: n * (1 + np.log(len(texts) / held[run]) / 10)
+    likeness = lambda a, b: sum(min(weight(r, a[r]), weight(r, b[r])) for r in a & b) / sum(max(weight(r, a[r]), weight(r, b[r])) for r in a | b)
+    similar = {i: likeness(runs[i], runs[i + 1]) for i in range(0, len(texts), 2)}
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()}
+    links = [i for i, s in similar.items() if s >= 0.805]
+    assert len(links) > 50 and any(s < 0.83 for s in similar.values() if s >= 0.805)
+    assert sum(found[i] == found[i + 1] for i in links) >= 0.95 * len(links)
+    assert all(found[i] != found[i + 1] for i, s in similar.items() if s < 0.795)
+    assert len({found[i] for i in similar}) == len(similar)

@@ -155,12 +155,13 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "s", "v", "t", "w").mapInArrow(compare, "a long, b long, similarity double")
 
 
-def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, size: int = 5, bands: int = 15, rows: int = 4) -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, size: int = 5, bands: int = 28, rows: int = 8) -> DataFrame:
     """One row per document: ``doc_id`` and ``class_id``, the smallest id among its exact and near copies.
 
     Two texts are linked if their runs of ``size`` words, weighted by TF-IDF,
     have a weighted Jaccard similarity of ``threshold`` or more. At the
-    defaults a link of similarity 0.8 shares a band with probability 0.999.
+    defaults texts of similarity 0.8 share a band with probability 0.994, those of
+    0.85 with 0.9998, and those of 0.6, which are only compared in vain, with 0.38.
 
     Exact copies are one text from the start. Within a band's bucket each text
     is compared with the smallest id. Those that turn out unlike it are then
