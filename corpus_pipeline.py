@@ -22,10 +22,16 @@ def quality_rules(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataF
 
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat an earlier line; ``n_chars`` follows the text."""
-    left = near_lines.without_repeated_lines(docs)
-    columns = {"n_chars": F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
-    return left.withColumns(columns).select(*docs.columns)
+    """Remove lines that nearly repeat an earlier line; ``n_chars`` follows the text.
+
+    Other columns travel as one, so their names can't clash with working columns.
+    """
+    others = [F.col(c) for c in docs.columns if c not in ("doc_id", "text")]
+    left = near_lines.without_repeated_lines(docs.select("doc_id", "text", F.struct(F.lit(0).alias("packed"), *others).alias("other_columns")))
+    columns = {c: F.col(c) if c in ("doc_id", "text") else F.col("other_columns")[c] for c in docs.columns}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(columns["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return left.select(*[value.alias(c) for c, value in columns.items()])
 
 
 def near_deduplication(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
