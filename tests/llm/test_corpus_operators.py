@@ -186,6 +186,19 @@ def test_classifiers_tell_held_out_documents_apart(spark):
         assert all((scores[i] >= 0.5) == bool(truth[i]) for i in range(110, 160))
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_label_model_recovers_the_accuracies_of_voters(seed):
+    # Made-up votes: every third voter is often wrong, and the last one repeats the first.
+    rng = np.random.default_rng(seed)
+    truth = rng.random(4000) < 0.15
+    hit, slip = rng.uniform(0.15, 0.5, 14), np.where(np.arange(14) % 3 == 0, rng.uniform(0.03, 0.1, 14), rng.uniform(0, 0.01, 14))
+    cast = rng.random((4000, 14)) < np.where(truth[:, None], hit, slip)
+    cast = np.column_stack([cast, cast[:, 0]])
+    posterior, accuracy = toxicity.label_model(cast, truth.astype(int))
+    known = np.array([truth[votes].mean() for votes in cast.T])
+    assert np.abs(accuracy - known).max() < 0.08 and ((posterior >= 0.5) == truth).mean() > 0.95
+
+
 def test_toxicity_follows_the_share_of_all_labels(spark):
     rng = random.Random(5)
     # Made-up texts: "idiot" stands for toxic ones.

@@ -20,8 +20,10 @@ LEXICON = (
 #: Word beginnings of so many bytes are patterns that can vote; None stands for the whole word.
 BEGINNINGS = (None, 4, 5, 6, 7)
 MAX_VOTERS = 400
-#: Least log odds of a vote, enough to outweigh the silence of the others. It keeps the model from taking one language's voters for signs of clean text.
-LEAST_TRUST = 6.0
+#: How often a voter is taken to be right before its votes are seen; counts like two votes.
+TRUST = 0.9
+#: More independent votes than this say no more than this many.
+MOST_COUNTED = 6
 
 
 def marks(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -68,31 +70,39 @@ def votes(documents: list[np.ndarray], voters: np.ndarray) -> np.ndarray:
     return np.array([np.isin(voters, d) for d in documents]).reshape(len(documents), len(voters))
 
 
-def label_model(cast: np.ndarray, prior: float, rounds: int = 25) -> np.ndarray:
-    """Posterior chance that each document is toxic, from votes alone.
+def label_model(cast: np.ndarray, truth: np.ndarray, rounds: int = 40) -> tuple[np.ndarray, np.ndarray]:
+    """Posterior chance that each document is toxic, and how often each voter is right.
 
-    Each voter has a hit rate in toxic and in other documents, which
-    expectation maximisation estimates. Voters that agree more than their rates
-    explain are not independent evidence: each one's log odds are divided by
-    the sum of its correlations with all voters, given the current posterior.
-    A silent voter abstains; what tells is that all are silent.
+    Expectation maximisation estimates from the votes how often a document that
+    a voter marks is toxic, and how far voters agree beyond what that explains.
+    Votes of one document that so correlate share one vote. The odds of a
+    document follow from its number of independent votes and from how much
+    better or worse than an average vote its voters are. A silent voter says
+    nothing by itself, as it may speak another language.
+
+    ``truth`` holds known labels. They only tell how many independent votes
+    toxic and other documents get, without which a lone vote could mean either.
     """
     seen = cast.astype(np.float64)
-    posterior = np.where(cast.any(1), 0.9, 0.02)
+    posterior = np.where(cast.any(1), TRUST, 0.0)
+    accuracy = np.full(cast.shape[1], TRUST)
+    chance = 0.5 ** np.arange(MOST_COUNTED + 1)  # each further mistake in one document is rarer
     for _ in range(rounds):
-        hit = (posterior @ seen + 0.5) / (posterior.sum() + 1 / max(prior, 1e-3))
-        slip = ((1 - posterior) @ seen + 0.01) / ((1 - posterior).sum() + 1)
-        expected = np.outer(posterior, hit) + np.outer(1 - posterior, slip)
-        rest = seen - expected
+        hit, slip = posterior @ seen / max(posterior.sum(), 1e-9), (1 - posterior) @ seen / max((1 - posterior).sum(), 1e-9)
+        rest = seen - np.outer(posterior, hit) - np.outer(1 - posterior, slip)
         spread = np.sqrt((rest**2).sum(0)) + 1e-9
         shared = (rest.T @ rest) / np.outer(spread, spread)
         shared = np.where(shared > 0.3, np.minimum(shared, 1), 0)  # less is chance
         np.fill_diagonal(shared, 1)
-        weight = 1 / shared.sum(0)
-        silent = prior * np.clip((posterior * ~cast.any(1)).sum() / max(posterior.sum(), 1e-9), 0.05, 1)
-        odds = np.log(silent / (1 - prior)) + seen @ (weight * np.maximum(np.log(hit / slip), LEAST_TRUST))
-        posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-    return posterior
+        share = seen / np.maximum(seen @ shared, 1)
+        number = np.minimum(np.ceil(share.sum(1) - 1e-9), MOST_COUNTED).astype(np.int64)
+        toxic = np.bincount(number, truth, MOST_COUNTED + 1) + 0.5
+        other = np.bincount(number, 1 - truth, MOST_COUNTED + 1) + chance
+        accuracy = (posterior @ seen + 2 * TRUST) / (seen.sum(0) + 2)
+        average = (posterior @ share.sum(1) + 2 * TRUST) / (share.sum() + 2)
+        worth = np.log(accuracy / (1 - accuracy)) - np.log(average / (1 - average))
+        posterior = 1 / (1 + np.exp(-np.clip(np.log(toxic / other)[number] + share @ worth, -30, 30)))
+    return posterior, accuracy
 
 
 def linear_classifier(cast: np.ndarray, targets: np.ndarray, penalty: float = 1e-6, steps: int = 3000, rate: float = 1.0) -> np.ndarray:
@@ -124,7 +134,7 @@ def scored(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class:
     used = cast.any(0) if len(cast) else np.zeros(len(voters), bool)
     weights = np.append(np.full(len(voters), 5.0), -3.0)
     if used.any() and len(set(truth.tolist())) == 2:
-        learned = linear_classifier(cast[:, used], label_model(cast[:, used], prior=float(truth.mean())))
+        learned = linear_classifier(cast[:, used], label_model(cast[:, used], truth)[0])
         counts = {r[label]: r["count"] for r in labels.where(F.col(label).isin(0, 1)).groupBy(label).count().collect()}
         weights[np.flatnonzero(used)], weights[-1] = learned[:-1], learned[-1]
         weights[-1] += np.log(counts[1] / counts[0]) - np.log(truth.sum() / (len(truth) - truth.sum()))
