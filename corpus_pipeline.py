@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, input_dir) and returns a DataFrame. All but the
 last return documents with the columns they got. ``run`` writes each stage's
 result and reads it back for the next one, so a failed run repeats one stage.
+
+Documents may lack an id, a text or a source, repeat others, and have any further
+columns. An empty table passes every stage and gives no sequences.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from wardline.llm.storage import stored, table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Drop documents that the text-quality rules reject."""
+    """Drop documents that the text-quality rules reject, those without words among them."""
     rejected = line_frequency.judged(docs).where("not kept").select("doc_id").distinct()
     return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]), "left_anti")
 
@@ -35,9 +38,18 @@ def line_deduplication(spark: SparkSession, docs: DataFrame, input_dir: str) ->
 
 
 def near_deduplication(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Keep the first document of each class of exact and near copies."""
-    copies = near_duplicates.near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of each class of exact and near copies.
+
+    Of rows that repeat both id and text, one stays. Rows without an id all stay.
+    """
+    classes = stored(near_duplicates.near_duplicate_classes(docs).where("doc_id is not null"), "classes")
+    copies = classes.where("doc_id <> class_id").select("doc_id").distinct()
+    left = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = stored(classes.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return left
+    once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
