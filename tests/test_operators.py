@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from wardline.operators import keys, relational, sampling, stats
@@ -145,3 +146,15 @@ def test_exact_quantiles_of_heavily_tied_values(spark):
     out = stats.exact_quantiles(df, [], "v", probs)
     assert np.allclose([out.first()[f"q{i}"] for i in range(5)], np.quantile(vals, probs))
     assert "collect_list" not in out._jdf.queryExecution().toString()
+
+
+def test_numbered_rows_are_spread_over_tasks(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        numbered = keys.number_by_integer_key(spark.range(5, 200_005), "id", "n")
+        tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max(F.abs(F.col("n") - F.col("id") + 4)).alias("wrong")).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert len(tasks) >= 4 and max(r.rows for r in tasks) <= 100_000
+    assert sum(r.rows for r in tasks) == 200_000 and all(r.wrong == 0 for r in tasks)
