@@ -158,3 +158,10 @@ def test_numbered_rows_are_spread_over_tasks(spark):
         spark.conf.unset(setting)
     assert len(tasks) >= 4 and max(r.rows for r in tasks) <= 100_000
     assert sum(r.rows for r in tasks) == 200_000 and all(r.wrong == 0 for r in tasks)
+
+
+def test_quantiles_of_many_different_values_are_exact(spark):
+    values = spark.range(70_000).select(F.pmod(F.xxhash64("id"), F.lit(10**9)).cast("double").alias("v"))
+    found = stats.exact_quantiles(values, [], "v", [0.25, 0.5, 0.9]).first()
+    expected = np.quantile([r.v for r in values.collect()], [0.25, 0.5, 0.9])
+    assert [found.q0, found.q1, found.q2] == pytest.approx(list(expected), rel=1e-12)

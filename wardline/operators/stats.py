@@ -77,8 +77,9 @@ def value_counts(df: DataFrame, dataset: str, columns: list[str]) -> DataFrame:
 # ----------------------------------------------------------------- quantiles
 
 # Rank accuracy of the first, approximate pass: the bracket around each
-# wanted rank holds about 8 / QUANTILE_ACCURACY of a group's rows.
-QUANTILE_ACCURACY = 1_000_000
+# wanted rank holds about 8 / QUANTILE_ACCURACY of a group's rows. The pass
+# holds a number of values that grows with the accuracy, per group and task.
+QUANTILE_ACCURACY = 10_000
 
 
 def exact_quantiles(
