@@ -160,6 +160,20 @@ def test_numbered_rows_are_spread_over_tasks(spark):
     assert sum(r.rows for r in tasks) == 200_000 and all(r.wrong == 0 for r in tasks)
 
 
+def test_category_codes_are_attached_without_moving_the_rows(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    codes = spark.createDataFrame([("g", "F", 0), ("g", "M", 1), ("h", "x", 2)], "feature string, value string, code int")
+    spark.conf.set(setting, "-1")
+    try:
+        coded = stats.apply_codes(spark.createDataFrame([(1, "M", "x"), (2, None, "y")], "k int, g string, h string"), codes, ["g", "h"])
+        plan = coded._jdf.queryExecution().executedPlan().toString()
+        rows = sorted(map(tuple, coded.collect()))
+    finally:
+        spark.conf.unset(setting)
+    assert rows == [(1, 1.0, 2.0), (2, 0.0, 0.0)]
+    assert "hashpartitioning" not in plan
+
+
 def test_quantiles_of_many_different_values_are_exact(spark):
     values = spark.range(70_000).select(F.pmod(F.xxhash64("id"), F.lit(10**9)).cast("double").alias("v"))
     found = stats.exact_quantiles(values, [], "v", [0.25, 0.5, 0.9]).first()

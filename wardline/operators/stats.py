@@ -363,13 +363,14 @@ def ordinal_codes(df: DataFrame, columns: list[str]) -> DataFrame:
 def apply_codes(df: DataFrame, codes: DataFrame, columns: list[str], unseen: int = 0) -> DataFrame:
     """Replace each text column by its code from ``codes``; null and unseen values get ``unseen``.
 
-    Each column is one join, which adaptive execution turns into a broadcast
-    when the codes are measured small.
+    The codes belong to a model's categories, so they are broadcast and the rows
+    stay where they are: a shuffle by a column of few values would gather most
+    of them in a few tasks.
     """
     result = df
     for c in columns:
         m = codes.where(F.col("feature") == c).select(F.col("value").alias(f"_val_{c}"), F.col("code").alias(f"_code_{c}"))
-        result = result.join(m, result[c].cast("string") == m[f"_val_{c}"], "left")
+        result = result.join(F.broadcast(m), result[c].cast("string") == m[f"_val_{c}"], "left")
         result = result.withColumn(c, F.coalesce(F.col(f"_code_{c}"), F.lit(unseen)).cast("double")).drop(
             f"_val_{c}", f"_code_{c}"
         )
