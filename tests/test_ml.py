@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wardline.ml import er_wait, features, metrics, smote
+from wardline.ml import boosting, er_wait, features, metrics, smote
 from wardline.operators import keys
 from wardline.operators.neighbours import nearest_rows
 from wardline.operators.sampling import hash_select
@@ -284,3 +284,28 @@ def test_calibration_counts_each_tenth(spark):
     got = metrics.calibration(spark.createDataFrame([(x, i % 2) for i, x in enumerate(p)], "p double, y int"), "y", "p").collect()
     assert {r.tenth: (r.admissions, r.readmitted) for r in got} == {k: (0, 0) for k in range(10)} | {0: (2, 1), 1: (1, 0), 3: (1, 1), 7: (1, 0), 9: (2, 1)}
     assert [(r.mean_probability, r.observed_share) for r in got if r.tenth in (2, 9)] == [(None, None), (0.95, 0.5)]
+
+
+def test_boosting_keeps_every_row_in_few_jobs(spark):
+    # Made-up rows whose label needs two features together; the trees outlast one stretch of lineage.
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 9, size=(600, 3))
+    rows = [(float(a), float(b), float(c), int(a > 4 and b < 3)) for a, b, c in x]
+    df = spark.createDataFrame(rows, "a double, b double, c double, y int").repartition(4)
+    trees = boosting.TREES_PER_LINEAGE + 5
+    context = spark.sparkContext
+    context.setJobGroup("boosting", "boosting")
+    labels = boosting.fit(df, ["a", "b", "c"], "y", trees, 3, 0.3, logistic=True, positive_weight=2.0)
+    waits = boosting.fit(df, ["a", "b", "c"], "y", trees, 3, 0.3)
+    jobs = len(context.statusTracker().getJobIdsForGroup("boosting"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 2 * trees * 3 <= jobs <= 2 * (trees * 3 + 10)
+    assert all(t.cover[0] == t.cover[7:].sum() == 600 for t in waits.trees)
+    got = df.select("y", labels.margin("a", "b", "c").alias("m"), waits.margin("a", "b", "c").alias("p")).collect()
+    assert all((r.m > 0) == (r.y == 1) and abs(r.p - r.y) < 0.05 for r in got)
+
+
+def test_wait_model_rows_need_no_admissions(spark, tiny_dir, tmp_path):
+    spark.read.parquet(f"{tiny_dir}/er_visits.parquet").write.parquet(f"{tmp_path}/er_visits.parquet")
+    rows = modeling._er_frame(CleanInputs(spark, str(tmp_path), reuse=True))
+    assert {r.split for r in rows.select("split").distinct().collect()} == {"train", "test"}
