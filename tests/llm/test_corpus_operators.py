@@ -251,3 +251,13 @@ def test_nearly_all_links_between_near_copies_are_found(spark):
     assert sum(found[i] == found[i + 1] for i in links) >= 0.95 * len(links)
     assert all(found[i] != found[i + 1] for i, s in similar.items() if s < 0.795)
     assert len({found[i] for i in similar}) == len(similar)
+
+
+def test_samples_agree_as_often_as_weighted_sets_are_alike():
+    # Made-up sets: 400 of 500 elements in common; then the same elements, all held twice as often.
+    rng = np.random.default_rng(3)
+    elements, weights = rng.integers(0, 1 << 32, 600, np.uint64).astype(np.uint32), np.ones(600, np.float32)
+    sampler, start = near_duplicates.WeightedSampler(4000), np.array([0])
+    a, b = (sampler.samples(elements[part], weights[part], start) for part in (slice(0, 500), slice(100, 600)))
+    assert abs((a == b).mean() - 400 / 600) < 0.03
+    assert (a == sampler.samples(elements[:500], 2 * weights[:500], start)).mean() > 0.99
