@@ -305,6 +305,15 @@ def test_boosting_keeps_every_row_in_few_jobs(spark):
     assert all((r.m > 0) == (r.y == 1) and abs(r.p - r.y) < 0.05 for r in got)
 
 
+def test_many_rows_are_boosted_in_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(boosting, "MOST_ROWS_PER_TASK", 100)
+    rows = spark.range(600).selectExpr("double(id % 9) as a", "int(id % 2) as y").repartition(40)
+    edges = boosting.cut_points(rows, ["a"])
+    blocks = boosting.blocks_of(rows, ["a"], F.col("y"), F.lit(1.0), edges, 600)
+    assert blocks.getNumPartitions() <= 6 and blocks.map(lambda b: len(b[1])).sum() == 600
+
+
 def test_wait_model_rows_need_no_admissions(spark, tiny_dir, tmp_path):
     spark.read.parquet(f"{tiny_dir}/er_visits.parquet").write.parquet(f"{tmp_path}/er_visits.parquet")
     rows = modeling._er_frame(CleanInputs(spark, str(tmp_path), reuse=True))
