@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wardline.ml import boosting, er_wait, features, metrics, smote
+from wardline.ml import boosting, er_wait, features, forest, metrics, smote
 from wardline.operators import keys
 from wardline.operators.neighbours import nearest_rows
 from wardline.operators.sampling import hash_select
@@ -305,6 +305,23 @@ def test_boosting_keeps_every_row_in_few_jobs(spark):
     assert all((r.m > 0) == (r.y == 1) and abs(r.p - r.y) < 0.05 for r in got)
 
 
+def test_forest_grows_all_trees_in_few_jobs(spark):
+    # Made-up rows whose label needs two features together.
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 9, size=(600, 3))
+    df = spark.createDataFrame([(float(a), float(b), float(c), int(a > 4 and b < 3)) for a, b, c in x], "a double, b double, c double, y int").repartition(4)
+    context = spark.sparkContext
+    context.setJobGroup("forest", "forest")
+    model = forest.fit(df, ["a", "b", "c"], "y", 30, 4, (1.0, 3.0), 42)
+    jobs = len(context.statusTracker().getJobIdsForGroup("forest"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs <= 4 + 10
+    assert len({t.cover[0] for t in model.trees}) > 20, "each tree has its own sample"
+    got = df.select("y", model.margin("a", "b", "c").alias("p")).collect()
+    assert all(0 <= r.p <= 1 + 1e-9 for r in got)
+    assert np.mean([(r.p > 0.5) == (r.y == 1) for r in got]) > 0.97
+
+
 def test_many_rows_are_boosted_in_few_tasks(spark, monkeypatch):
     monkeypatch.setattr(boosting, "ROWS_PER_TASK", 10)
     monkeypatch.setattr(boosting, "MOST_ROWS_PER_TASK", 100)
