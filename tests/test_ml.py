@@ -299,12 +299,30 @@ def test_boosting_keeps_every_row_in_few_jobs(spark):
     waits = boosting.fit(df, ["a", "b", "c"], "y", trees, 3, 0.3)
     jobs = len(context.statusTracker().getJobIdsForGroup("boosting"))
     context.setLocalProperty("spark.jobGroup.id", None)
-    assert 2 * trees * 3 <= jobs <= 2 * (trees * 3 + 10)
+    assert jobs <= 2 * 10, "one task holds the rows, so a model needs a single job for its trees"
     assert all(t.cover[0] == t.cover[7:].sum() == 600 for t in waits.trees)
     got = df.select("y", labels.margin("a", "b", "c").alias("m"), waits.margin("a", "b", "c").alias("p")).collect()
     assert all((r.m > 0) == (r.y == 1) and abs(r.p - r.y) < 0.05 for r in got)
 
 
+def test_trees_boosted_over_many_tasks_equal_those_of_one_task(spark, monkeypatch):
+    # Made-up rows; the trees outlast one stretch of lineage.
+    df = spark.range(600).selectExpr("double(id % 9) as a", "double(id % 7) as b", "int(id % 9 > 4 and id % 7 < 3) as y").repartition(4)
+    trees = boosting.TREES_PER_LINEAGE + 5
+    one = boosting.fit(df, ["a", "b"], "y", trees, 3, 0.3)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(boosting, "MOST_ROWS_PER_TASK", 200)
+    context = spark.sparkContext
+    context.setJobGroup("many-tasks", "many-tasks")
+    many = boosting.fit(df, ["a", "b"], "y", trees, 3, 0.3)
+    jobs = len(context.statusTracker().getJobIdsForGroup("many-tasks"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert trees * 3 <= jobs <= trees * 3 + 10
+    assert all(t.cover[0] == t.cover[7:].sum() == 600 for t in many.trees)
+    first, second = (df.select(m.margin("a", "b").alias("p"), "a", "b").distinct().orderBy("a", "b").collect() for m in (one, many))
+    assert [r.p for r in first] == pytest.approx([r.p for r in second], abs=1e-4)
+
+
 def test_forest_grows_all_trees_in_few_jobs(spark):
     # Made-up rows whose label needs two features together.
     rng = np.random.default_rng(5)
